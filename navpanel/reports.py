@@ -263,3 +263,55 @@ def fund_panel_left(spark: SparkSession, folder: str) -> DataFrame:
 
 def fund_panel_drop_partial_quarter(spark: SparkSession, folder: str) -> DataFrame:
     return _plan(spark, folder, drop_partial_quarter=True).panel()
+
+
+# Loads ----------------------------------------------------------------------------------
+
+def _warehouse(spark: SparkSession, folder: str, label: str):
+    from navpanel.plans.jobs import warehouse_for
+    from navpanel.session import fresh_folder
+
+    inputs = FundInputs.from_folder(spark, folder)
+    return inputs, warehouse_for(inputs, fresh_folder(spark, label))
+
+
+def holdings_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Holdings table after loading index files at or past the holdings mark."""
+    from navpanel.plans import jobs
+
+    inputs, wh = _warehouse(spark, folder, "holdings-load")
+    return jobs.holdings_load(inputs, wh)
+
+
+def prospectus_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Prospectus table after loading archives at or past the prospectus mark."""
+    from navpanel.plans import jobs
+
+    inputs, wh = _warehouse(spark, folder, "prospectus-load")
+    return jobs.prospectus_load(inputs, wh)
+
+
+def full_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole program: both loads since their marks, tables published, panel written."""
+    from navpanel.plans import jobs
+
+    inputs, wh = _warehouse(spark, folder, "full-run")
+    return jobs.full_run(inputs, wh)
+
+
+def incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Two runs split at the end of 2018; equal to one full run."""
+    from navpanel.plans import jobs
+
+    inputs, wh = _warehouse(spark, folder, "incremental-refresh")
+    return jobs.incremental_refresh(inputs, wh)
+
+
+def panel_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the fund panel as CSV and return the files read back."""
+    from navpanel.plans import jobs
+    from navpanel.session import fresh_folder
+
+    path = fresh_folder(spark, "panel-csv")
+    jobs.write_panel_csv(fund_panel(spark, folder), path)
+    return jobs.read_panel_csv(spark, path).orderBy("series_id", "quarter_end_date")
