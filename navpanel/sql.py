@@ -1,468 +1,19 @@
-"""Reference SQL (DuckDB dialect) stating what each query returns.
+"""Reference SQL (DuckDB dialect) stating what each report returns.
 
-The statements run over the input tables registered as views under their own
-names.  They are written independently of the DataFrame jobs, often in another
-shape (token rows and windows where the jobs use per-filing arrays), so that the
-tests comparing the two check the jobs' logic rather than repeat it.
+Each report's statement is its own ``<report>.sql`` file beside the module that
+computes it.  The statements run over the input tables registered as views under
+their own names.  They were written independently of the DataFrame jobs, often
+in another shape (token rows and windows where the jobs use per-filing arrays),
+so the tests comparing the two check the jobs' logic rather than repeat it.
 """
 
 from __future__ import annotations
 
-import re
+from pathlib import Path
 
-MISSING = "('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', '-NaN', '-nan', 'None', '<NA>', '#N/A', '#NA')"
-HOLDINGS = "('N-Q', 'N-Q/A', 'NPORT-P', 'NPORT-P/A')"
-TAGS = ("ExpensesOverAssets", "NetExpensesOverAssets", "AverageAnnualReturnYear01",
-        "AverageAnnualReturnYear05", "AverageAnnualReturnYear10", "AverageAnnualReturnSinceInception")
-
-
-def _nul(c: str) -> str:
-    return f"CASE WHEN {c} IN {MISSING} THEN NULL ELSE {c} END"
-
-
-def _iso(c: str) -> str:
-    return (f"CASE WHEN regexp_matches({c}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$') "
-            f"THEN CAST(try_strptime({c}, '%Y-%m-%d') AS DATE) END")
-
-
-def _compact(c: str) -> str:
-    return f"CASE WHEN regexp_matches({c}, '^[0-9]{{8}}$') THEN CAST(try_strptime({c}, '%Y%m%d') AS DATE) END"
-
-
-def _archive(c: str) -> str:
-    return (f"CASE WHEN regexp_matches({c}, '(^|/)[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}\\.zip$') THEN "
-            f"CAST(try_strptime(regexp_extract({c}, '([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})\\.zip$', 1), '%Y-%m-%d') AS DATE) END")
-
-
-def _index_quarter(c: str) -> str:
-    pat = "([0-9]{4})-QTR([1-4])\\.tsv$"
-    return (f"CASE WHEN regexp_matches({c}, '(^|/){pat}') THEN last_day(make_date("
-            f"CAST(regexp_extract({c}, '{pat}', 1) AS INTEGER), CAST(regexp_extract({c}, '{pat}', 2) AS INTEGER) * 3, 1)) END")
-
-
-def _qend(c: str) -> str:
-    return f"last_day(date_trunc('quarter', {c}) + INTERVAL 2 MONTH)::DATE"
-
-
-DECIMAL = "'^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?$'"
-
-# Entities decoded in filing bodies, '&amp;' last.
-_ENTITIES = (
-    ("&nbsp;", " "), ("&reg;", "®"), ("&copy;", "©"), ("&trade;", "™"), ("&mdash;", "—"),
-    ("&ndash;", "–"), ("&lsquo;", "‘"), ("&rsquo;", "’"), ("&ldquo;", "“"), ("&rdquo;", "”"),
-    ("&hellip;", "…"), ("&bull;", "•"), ("&middot;", "·"), ("&sect;", "§"), ("&para;", "¶"),
-    ("&deg;", "°"), ("&cent;", "¢"), ("&pound;", "£"), ("&euro;", "€"), ("&yen;", "¥"),
-    ("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&apos;", "''"), ("&#38;", "&"),
-    ("&#160;", " "), ("&#8212;", "—"), ("&#174;", "®"), ("&amp;", "&"),
-)
-
-
-def _decode(c: str) -> str:
-    out = c
-    for ent, ch in _ENTITIES:
-        out = f"replace({out}, '{ent}', '{ch}')"
-    return out
-
-
-CTES = {
-    "index_rows": f"""
-  SELECT cik, filing_type, {_iso('filing_date')} AS filing_date, txt_endpoint,
-         {_index_quarter('source_file')} AS source_quarter
-  FROM filing_index""",
-    "watched": "SELECT DISTINCT regexp_replace(cik, '^0+', '') AS cik FROM watch_ciks",
-    "selected": f"""
-  SELECT * FROM index_rows
-  WHERE filing_type IN {HOLDINGS} AND regexp_replace(cik, '^0+', '') IN (SELECT cik FROM watched)""",
-    "sub_rows": f"""
-  SELECT {_nul('adsh')} AS adsh,
-         CASE WHEN cik IN {MISSING} THEN NULL WHEN regexp_matches(cik, '^[0-9]+$') THEN TRY_CAST(cik AS BIGINT) END AS cik,
-         {_nul('name')} AS name, {_nul('form')} AS form,
-         coalesce({_compact(_nul('filed'))}, {_iso(_nul('filed'))}) AS filed,
-         coalesce({_compact(_nul('effdate'))}, {_iso(_nul('effdate'))}) AS effdate,
-         {_archive('archive')} AS source_quarter
-  FROM submissions""",
-    "num_rows": f"""
-  SELECT {_nul('adsh')} AS adsh, {_nul('tag')} AS tag, {_nul('series')} AS series, {_nul('"class"')} AS "class",
-         CASE WHEN regexp_matches(value, {DECIMAL}) AND NOT isinf(TRY_CAST(value AS DOUBLE))
-              AND NOT isnan(TRY_CAST(value AS DOUBLE)) THEN TRY_CAST(value AS DOUBLE) END AS value,
-         {_archive('archive')} AS source_quarter
-  FROM num_facts""",
-    "sub_kept": "SELECT * FROM sub_rows WHERE effdate IS NOT NULL",
-    "num_kept": f"""
-  SELECT * FROM num_rows
-  WHERE tag IN {tuple(TAGS)} AND "class" IS NOT NULL
-    AND series IN (SELECT series_id FROM watch_series)""",
-    "joined": """
-  SELECT n.adsh, n.tag, n.series, n."class", n.value, n.source_quarter, s.cik, s.name, s.effdate, s.filed, s.form
-  FROM num_kept n JOIN sub_kept s ON n.source_quarter = s.source_quarter AND n.adsh = s.adsh""",
-    "pivoted": f"""
-  SELECT * FROM (
-    SELECT source_quarter, adsh, "class", series, cik, name, effdate, filed, form,
-           {', '.join(f"avg(CASE WHEN tag = '{t}' THEN value END) AS m{i}" for i, t in enumerate(TAGS))}
-    FROM joined
-    WHERE adsh IS NOT NULL AND "class" IS NOT NULL AND series IS NOT NULL AND cik IS NOT NULL
-      AND name IS NOT NULL AND effdate IS NOT NULL AND filed IS NOT NULL AND form IS NOT NULL
-    GROUP BY ALL)
-  WHERE coalesce(m0, m1, m2, m3, m4, m5) IS NOT NULL""",
-    "pros_rows": """
-  SELECT adsh, form AS filing_type, filed AS filing_date, effdate AS effective_date, "class" AS class_id,
-         m0 AS expense_ratio, m1 AS net_expense_ratio, m2 AS avg_ann_1yr_return, m3 AS avg_ann_5yr_return,
-         m4 AS avg_ann_10yr_return, m5 AS avg_ann_return_since_inception, series AS series_id, source_quarter
-  FROM pivoted""",
-    "prospectus": """
-  SELECT * EXCLUDE (rn) FROM (
-    SELECT adsh, filing_type, filing_date, effective_date, class_id, expense_ratio, net_expense_ratio,
-           avg_ann_1yr_return, avg_ann_5yr_return, avg_ann_10yr_return, avg_ann_return_since_inception,
-           source_quarter,
-           row_number() OVER (PARTITION BY class_id, effective_date
-             ORDER BY source_quarter DESC NULLS LAST, adsh DESC NULLS LAST, ld DESC, series_id DESC NULLS LAST) AS rn
-    FROM (SELECT *, NULL::VARCHAR AS series_id, load_id AS ld FROM stored_prospectus
-          UNION ALL BY NAME
-          SELECT *, 9223372036854775807 AS ld FROM pros_rows)
-    WHERE class_id IS NOT NULL AND effective_date IS NOT NULL)
-  WHERE rn = 1""",
-    "entities": """
-  SELECT class_id, series_id, cik, company FROM (
-    SELECT "class" AS class_id, series AS series_id, cik, name AS company,
-           row_number() OVER (PARTITION BY "class" ORDER BY source_quarter DESC NULLS LAST, adsh DESC NULLS LAST,
-                              series DESC NULLS LAST, cik DESC NULLS LAST, name DESC NULLS LAST) AS rn
-    FROM pivoted)
-  WHERE rn = 1""",
-    # Filing texts -----------------------------------------------------------
-    "headers": """
-  SELECT txt_endpoint,
-         CASE WHEN regexp_matches(h, '(?s)ACCESSION NUMBER:.*?CONFORMED')
-              THEN regexp_replace(regexp_extract(h, '(?s)ACCESSION NUMBER:(.*?)CONFORMED', 1), '^[ \\t\\r\\n]+|[ \\t\\r\\n]+$', '', 'g') END AS adsh,
-         CASE WHEN strpos(h, 'FILED AS OF DATE:') > 0 THEN CAST(try_strptime(nullif(regexp_extract(
-              substr(h, strpos(h, 'FILED AS OF DATE:') + 17, 256), '^\\s*([0-9]{8})', 1), ''), '%Y%m%d') AS DATE) END AS filing_date,
-         CASE WHEN strpos(h, 'PERIOD OF REPORT:') > 0 THEN CAST(try_strptime(nullif(regexp_extract(
-              substr(h, strpos(h, 'PERIOD OF REPORT:') + 17, 256), '^\\s*([0-9]{8})', 1), ''), '%Y%m%d') AS DATE) END AS period_end_date
-  FROM (SELECT txt_endpoint, CASE WHEN strpos(content, '<ACCEPTANCE-DATETIME>') > 0
-                                  THEN substr(content, strpos(content, '<ACCEPTANCE-DATETIME>') + 21) END AS h
-        FROM filings)""",
-    "series_pieces": """
-  SELECT txt_endpoint, unnest(p) AS piece, generate_subscripts(p, 1) AS k
-  FROM (SELECT txt_endpoint, list_slice(string_split_regex(content, '(?i)<series-id>'), 2, len(string_split_regex(content, '(?i)<series-id>'))) AS p FROM filings)""",
-    "series_named": """
-  SELECT txt_endpoint, series_id, series_name FROM (
-    SELECT txt_endpoint, series_id, series_name,
-           row_number() OVER (PARTITION BY txt_endpoint, series_id ORDER BY k) AS rn
-    FROM (SELECT txt_endpoint, k, substr(piece, 1, 10) AS series_id, length(piece) >= 10 AS ok,
-                 first(nm IGNORE NULLS) OVER (PARTITION BY txt_endpoint ORDER BY k
-                   ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS series_name
-          FROM (SELECT *, CASE WHEN regexp_matches(piece, '(?i)<series-name>') THEN regexp_replace(
-                        regexp_extract(piece, '(?i)<series-name>([^<\\r\\n]*)', 1), '^\\s+|\\s+$', '', 'g') END AS nm
-                FROM series_pieces))
-    WHERE ok)
-  WHERE rn = 1""",
-    "nport": """
-  SELECT txt_endpoint,
-         CASE WHEN regexp_matches(content, '(?i)<netassets(\\s[^>]*)?>') THEN (
-           SELECT CASE WHEN regexp_matches(t, """ + DECIMAL + """) AND NOT isinf(TRY_CAST(t AS DOUBLE))
-                       THEN TRY_CAST(t AS DOUBLE) END
-           FROM (SELECT regexp_replace(regexp_extract(content, '(?i)<netassets(\\s[^>]*)?>([^<]*)', 2),
-                                       '^\\s+|\\s+$', '', 'g') AS t)) END AS net_assets
-  FROM filings""",
-    # N-Q search, written over token rows and windows ------------------------
-    "nq_docs": """
-  SELECT txt_endpoint, content FROM filings
-  WHERE txt_endpoint IN (SELECT txt_endpoint FROM index_rows WHERE filing_type IN ('N-Q', 'N-Q/A'))""",
-    "nq_tokens": """
-  SELECT txt_endpoint, pos,
-         CASE WHEN pos = 1 THEN NULL WHEN regexp_matches(tok, '^[A-Za-z/!?]')
-              THEN lower(regexp_extract(tok, '^(/?[A-Za-z][A-Za-z0-9]*)', 1)) END AS tag,
-         CASE WHEN pos = 1 THEN tok
-              WHEN regexp_matches(tok, '^[A-Za-z/!?]') THEN CASE WHEN strpos(tok, '>') > 0
-                   THEN substr(tok, strpos(tok, '>') + 1) ELSE '' END
-              ELSE '<' || tok END AS raw_text
-  FROM (SELECT txt_endpoint, unnest(t) AS tok, generate_subscripts(t, 1) AS pos
-        FROM (SELECT txt_endpoint, string_split(content, '<') AS t FROM nq_docs))""",
-    "nq_nodes": f"""
-  SELECT txt_endpoint, pos, {_decode('raw_text')} AS text,
-         sum(CASE WHEN tag = 'td' THEN 1 ELSE 0 END) OVER w AS cell_no,
-         coalesce(last_value(CASE WHEN tag = 'td' THEN TRUE
-                                  WHEN tag IN ('/td', 'tr', '/tr', 'table', '/table', 'th', '/th') THEN FALSE END
-                             IGNORE NULLS) OVER w, FALSE) AS in_cell,
-         tag = 'td' AS opens
-  FROM nq_tokens
-  WINDOW w AS (PARTITION BY txt_endpoint ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)""",
-    "nq_cells": """
-  SELECT txt_endpoint, cell_no, string_agg(text, '' ORDER BY pos) AS cell_text
-  FROM nq_nodes WHERE in_cell GROUP BY txt_endpoint, cell_no""",
-    "nq_text_nodes": "SELECT txt_endpoint, pos, text, cell_no FROM nq_nodes WHERE text <> ''",
-    "nq_series": f"""
-  SELECT s.txt_endpoint, s.series_id, {_decode('s.series_name')} AS name,
-         CASE WHEN strpos({_decode('s.series_name')}, ' ') > 0
-              THEN regexp_replace({_decode('s.series_name')}, '^[^ ]* ', '') ELSE {_decode('s.series_name')} END AS skey,
-         CASE WHEN EXISTS (SELECT 1 FROM nq_text_nodes n WHERE n.txt_endpoint = s.txt_endpoint
-                           AND contains(n.text, 'Name of Fund')) THEN 3 ELSE 2 END AS anchor_rank
-  FROM series_named s
-  WHERE s.txt_endpoint IN (SELECT txt_endpoint FROM nq_docs)
-    AND s.series_id IN (SELECT series_id FROM watch_series)""",
-    "nq_anchor": """
-  SELECT txt_endpoint, series_id, pos AS anchor_pos FROM (
-    SELECT s.txt_endpoint, s.series_id, n.pos, s.anchor_rank,
-           row_number() OVER (PARTITION BY s.txt_endpoint, s.series_id ORDER BY n.pos) AS hit
-    FROM nq_series s JOIN nq_text_nodes n ON n.txt_endpoint = s.txt_endpoint AND contains(n.text, s.skey))
-  WHERE hit = anchor_rank""",
-    "nq_labels": """
-  SELECT * FROM (
-    SELECT a.txt_endpoint, a.series_id, n.pos, n.cell_no, n.text,
-           row_number() OVER (PARTITION BY a.txt_endpoint, a.series_id ORDER BY n.pos) AS label_rank
-    FROM nq_anchor a JOIN nq_text_nodes n
-      ON n.txt_endpoint = a.txt_endpoint AND n.pos > a.anchor_pos AND contains(lower(n.text), 'net assets'))
-  WHERE label_rank <= 10
-    AND NOT contains(lower(text), 'percentage of net assets')
-    AND NOT contains(lower(text), 'percentages shown are based on net assets')""",
-    "nq_found": """
-  SELECT txt_endpoint, series_id, cell_text FROM (
-    SELECT l.txt_endpoint, l.series_id, c.cell_text,
-           row_number() OVER (PARTITION BY l.txt_endpoint, l.series_id ORDER BY l.label_rank, c.cell_no) AS rn
-    FROM nq_labels l JOIN nq_cells c
-      ON c.txt_endpoint = l.txt_endpoint AND c.cell_no BETWEEN l.cell_no + 1 AND l.cell_no + 10
-    WHERE regexp_matches(c.cell_text, ',[0-9]{3}'))
-  WHERE rn = 1""",
-    "nq_values": """
-  SELECT s.txt_endpoint, s.series_id,
-         TRY_CAST(nullif(regexp_replace(f.cell_text, '[^0-9]', '', 'g'), '') AS DOUBLE) AS net_assets,
-         f.cell_text AS raw_cell
-  FROM nq_series s LEFT JOIN nq_found f ON f.txt_endpoint = s.txt_endpoint AND f.series_id = s.series_id""",
-    # Holdings -----------------------------------------------------------------
-    "watched_decl": """
-  SELECT * FROM series_named WHERE series_id IN (SELECT series_id FROM watch_series)""",
-    "candidates": f"""
-  SELECT c.txt_endpoint, c.filing_type,
-         CASE WHEN h.adsh IS NULL OR h.adsh = '' THEN 'no_accession'
-              WHEN h.filing_date IS NULL THEN 'no_filing_date'
-              WHEN h.period_end_date IS NULL THEN 'no_period'
-              WHEN c.filing_type IN ('N-Q', 'N-Q/A') AND EXISTS (
-                   SELECT 1 FROM watched_decl w WHERE w.txt_endpoint = c.txt_endpoint
-                     AND (w.series_name IS NULL OR w.series_name = '')) THEN 'no_series_name'
-              WHEN c.filing_type IN ('NPORT-P', 'NPORT-P/A') AND p.net_assets IS NULL THEN 'no_net_assets'
-         END AS reason
-  FROM (SELECT DISTINCT txt_endpoint, filing_type FROM selected
-        WHERE txt_endpoint IN (SELECT txt_endpoint FROM filings)
-          AND txt_endpoint IN (SELECT txt_endpoint FROM watched_decl)) c
-  JOIN headers h USING (txt_endpoint) JOIN nport p USING (txt_endpoint)""",
-    "hold_rows": """
-  SELECT l.txt_endpoint, h.adsh, l.filing_type, h.filing_date, h.period_end_date, w.series_id,
-         CASE WHEN l.filing_type IN ('NPORT-P', 'NPORT-P/A') THEN p.net_assets ELSE q.net_assets END AS net_assets,
-         l.source_quarter
-  FROM (SELECT DISTINCT txt_endpoint, filing_type, source_quarter FROM selected) l
-  JOIN candidates c ON c.txt_endpoint = l.txt_endpoint AND c.filing_type = l.filing_type AND c.reason IS NULL
-  JOIN headers h ON h.txt_endpoint = l.txt_endpoint
-  JOIN nport p ON p.txt_endpoint = l.txt_endpoint
-  JOIN watched_decl w ON w.txt_endpoint = l.txt_endpoint
-  LEFT JOIN nq_values q ON q.txt_endpoint = l.txt_endpoint AND q.series_id = w.series_id""",
-    "holdings": """
-  SELECT adsh, filing_type, filing_date, period_end_date, series_id, net_assets, source_quarter FROM (
-    SELECT *, row_number() OVER (PARTITION BY series_id, period_end_date
-      ORDER BY source_quarter DESC NULLS LAST, filing_date DESC NULLS LAST, filing_type DESC NULLS LAST,
-               adsh DESC NULLS LAST, ld DESC, net_assets DESC NULLS LAST) AS rn
-    FROM (SELECT adsh, filing_type, filing_date, period_end_date, series_id, net_assets, source_quarter,
-                 load_id AS ld FROM stored_holdings
-          UNION ALL
-          SELECT adsh, filing_type, filing_date, period_end_date, series_id, net_assets, source_quarter,
-                 9223372036854775807 AS ld FROM hold_rows)
-    WHERE series_id IS NOT NULL AND period_end_date IS NOT NULL)
-  WHERE rn = 1""",
-    # Panel ---------------------------------------------------------------------
-    "qna": f"""
-  SELECT series_id, {_qend('period_end_date')} AS quarter_end_date, avg(net_assets) AS average_net_assets,
-         arg_max(filing_type, period_end_date) AS holdings_filing_type
-  FROM holdings GROUP BY 1, 2""",
-    "pbs": f"""
-  SELECT p.*, e.series_id, e.cik, e.company, {_qend('p.effective_date')} AS quarter_end_date
-  FROM prospectus p JOIN entities e USING (class_id)""",
-    "qfm": """
-  SELECT series_id, quarter_end_date,
-         arg_max(filing_type, (effective_date, adsh, class_id)) AS prospectus_filing_type,
-         arg_max(cik, (effective_date, adsh, class_id)) AS cik,
-         arg_max(company, (effective_date, adsh, class_id)) AS company,
-         avg(expense_ratio) AS average_expense_ratio, avg(net_expense_ratio) AS average_net_expense_ratio,
-         avg(avg_ann_1yr_return) AS average_annual_1yr_return, avg(avg_ann_5yr_return) AS average_annual_5yr_return,
-         avg(avg_ann_10yr_return) AS average_annual_10yr_return,
-         avg(avg_ann_return_since_inception) AS average_annual_return_since_inception
-  FROM pbs GROUP BY 1, 2""",
-    "calendar": f"""
-  SELECT {_qend('d')} AS quarter
-  FROM (SELECT min(effective_date) AS lo, max(effective_date) AS hi FROM prospectus) b,
-       LATERAL (SELECT unnest(generate_series(date_trunc('quarter', b.lo), date_trunc('quarter', b.hi),
-                INTERVAL 3 MONTH))::DATE AS d)
-  WHERE b.lo IS NOT NULL""",
-    "spine": """
-  SELECT s.series_id, c.quarter AS quarter_end_date
-  FROM (SELECT series_id, min(quarter_end_date) AS lo, max(quarter_end_date) AS hi FROM qfm GROUP BY 1) s
-  JOIN calendar c ON c.quarter BETWEEN s.lo AND s.hi""",
-    "gaps": """
-  SELECT s.series_id, s.quarter_end_date, q.series_id IS NOT NULL AS reported,
-         q.prospectus_filing_type, q.cik, q.company, q.average_expense_ratio, q.average_net_expense_ratio,
-         q.average_annual_1yr_return, q.average_annual_5yr_return, q.average_annual_10yr_return,
-         q.average_annual_return_since_inception
-  FROM spine s LEFT JOIN qfm q USING (series_id, quarter_end_date)""",
-    "imputed": """
-  SELECT g.series_id, g.quarter_end_date, g.prospectus_filing_type,
-         coalesce(g.cik, p.cik) AS cik_impute, coalesce(g.company, p.company) AS company_impute,
-         g.average_expense_ratio, coalesce(g.average_expense_ratio, p.average_expense_ratio) AS average_expense_ratio_impute,
-         g.average_net_expense_ratio,
-         coalesce(g.average_net_expense_ratio, p.average_net_expense_ratio) AS average_net_expense_ratio_impute,
-         g.average_annual_1yr_return, g.average_annual_5yr_return, g.average_annual_10yr_return,
-         g.average_annual_return_since_inception
-  FROM gaps g LEFT JOIN LATERAL (
-    SELECT * FROM gaps r WHERE r.series_id = g.series_id AND r.reported AND r.quarter_end_date < g.quarter_end_date
-    ORDER BY r.quarter_end_date DESC LIMIT 1) p ON TRUE""",
-}
-
-PANEL_SELECT = """
-SELECT h.holdings_filing_type, i.prospectus_filing_type, i.cik_impute, i.company_impute, h.series_id,
-       h.quarter_end_date, h.average_net_assets, i.average_expense_ratio, i.average_expense_ratio_impute,
-       i.average_net_expense_ratio, i.average_net_expense_ratio_impute, i.average_annual_1yr_return,
-       i.average_annual_5yr_return, i.average_annual_10yr_return, i.average_annual_return_since_inception
-FROM qna h {join} imputed i USING (series_id, quarter_end_date)
-ORDER BY h.series_id, h.quarter_end_date"""
-
-_ORDER = list(CTES)
-
-
-def _with(*needed: str, final: str) -> str:
-    """A statement with the named CTEs (and what they use) followed by ``final``."""
-    wanted: set[str] = set()
-
-    def visit(name: str) -> None:
-        if name in wanted:
-            return
-        wanted.add(name)
-        body = CTES[name]
-        for other in _ORDER:
-            if other != name and re.search(rf"\b{other}\b", body):
-                visit(other)
-
-    for n in needed:
-        visit(n)
-    ctes = ",\n".join(f"{n} AS ({CTES[n]}\n)" for n in _ORDER if n in wanted)
-    return f"WITH {ctes}\n{final}"
-
-
-def _panel(join: str, calendar_sql: str | None = None) -> str:
-    sql = _with("qna", "imputed", final=PANEL_SELECT.format(join=join))
-    if calendar_sql:
-        sql = sql.replace(CTES["calendar"], calendar_sql)
-    return sql
-
-
-_DROP_PARTIAL_CALENDAR = f"""
-  SELECT {_qend('d')} AS quarter
-  FROM (SELECT min(effective_date) AS lo,
-               CASE WHEN month(max(effective_date)) % 3 = 0 THEN max(effective_date)
-                    ELSE date_trunc('quarter', max(effective_date)) - INTERVAL 1 MONTH END AS hi
-        FROM prospectus) b,
-       LATERAL (SELECT unnest(generate_series(date_trunc('quarter', b.lo), date_trunc('quarter', b.hi),
-                INTERVAL 3 MONTH))::DATE AS d)
-  WHERE b.lo IS NOT NULL"""
+_PACKAGE = Path(__file__).resolve().parent
 
 
 def reference_sql() -> dict[str, str]:
-    """Reference SQL by query name."""
-    out = {
-        "index_scan": _with("index_rows", final="SELECT * FROM index_rows"),
-        "watched_ciks": "SELECT DISTINCT regexp_replace(cik, '^0+', '') AS cik FROM watch_ciks",
-        "form_filter": _with("index_rows", final=f"SELECT * FROM index_rows WHERE filing_type IN {HOLDINGS}"),
-        "cik_filter": _with("index_rows", "watched", final=(
-            "SELECT * FROM index_rows WHERE regexp_replace(cik, '^0+', '') IN (SELECT cik FROM watched)")),
-        "filing_manifest": _with("selected", final="""
-SELECT source_quarter,
-       CAST(row_number() OVER (PARTITION BY source_quarter ORDER BY filing_date ASC NULLS FIRST,
-            filing_type ASC NULLS FIRST, txt_endpoint ASC NULLS FIRST) AS INTEGER) AS replay_rank,
-       filing_type, filing_date, txt_endpoint, 'archives/' || txt_endpoint AS url
-FROM (SELECT DISTINCT source_quarter, txt_endpoint, filing_type, filing_date FROM selected)"""),
-        "filing_scan": _with("index_rows", final=f"""
-SELECT l.txt_endpoint, l.filing_type, l.filing_date, l.source_quarter, f.content
-FROM (SELECT DISTINCT txt_endpoint, filing_type, filing_date, source_quarter FROM index_rows
-      WHERE filing_type IN {HOLDINGS}) l JOIN filings f USING (txt_endpoint)"""),
-        "missing_filings": _with("selected", final="""
-SELECT DISTINCT txt_endpoint, filing_type, filing_date, source_quarter FROM selected
-WHERE txt_endpoint NOT IN (SELECT txt_endpoint FROM filings)"""),
-        "source_quarter": f"""
-SELECT 'index' AS source_kind, source_file AS source_name, {_index_quarter('source_file')} AS source_quarter
-FROM (SELECT DISTINCT source_file FROM filing_index)
-UNION ALL
-SELECT 'archive', archive, {_archive('archive')}
-FROM (SELECT archive FROM submissions UNION SELECT archive FROM num_facts)""",
-        "sub_scan": _with("sub_rows", final="SELECT * FROM sub_rows"),
-        "num_scan": _with("num_rows", final="SELECT * FROM num_rows"),
-        "sub_filter": _with("sub_kept", final="SELECT * FROM sub_kept"),
-        "num_filter": _with("num_kept", final="SELECT * FROM num_kept"),
-        "num_sub_join": _with("joined", final="SELECT * FROM joined"),
-        "prospectus_pivot": _with("pivoted", final="""
-SELECT source_quarter, adsh, "class", series, cik, name, effdate, filed, form,
-       m0 AS expenses_over_assets, m1 AS net_expenses_over_assets, m2 AS return_1yr, m3 AS return_5yr,
-       m4 AS return_10yr, m5 AS return_since_inception FROM pivoted"""),
-        "prospectus_rows": _with("pros_rows", final="SELECT * FROM pros_rows"),
-        "entity_rows": _with("pivoted", final="""
-SELECT "class" AS class_id, series AS series_id, cik, name AS company, source_quarter, adsh FROM pivoted"""),
-        "prospectus_upsert": _with("prospectus", final="SELECT * FROM prospectus"),
-        "entities_upsert": _with("entities", final="SELECT * FROM entities"),
-        "stored_prospectus_current": """
-SELECT * EXCLUDE (rn) FROM (
-  SELECT *, row_number() OVER (PARTITION BY class_id, effective_date
-    ORDER BY source_quarter DESC NULLS LAST, adsh DESC NULLS LAST, load_id DESC NULLS LAST) AS rn
-  FROM stored_prospectus WHERE class_id IS NOT NULL AND effective_date IS NOT NULL)
-WHERE rn = 1""",
-        "stored_holdings_current": """
-SELECT * EXCLUDE (rn) FROM (
-  SELECT *, row_number() OVER (PARTITION BY series_id, period_end_date
-    ORDER BY source_quarter DESC NULLS LAST, filing_date DESC NULLS LAST, filing_type DESC NULLS LAST,
-             adsh DESC NULLS LAST, load_id DESC NULLS LAST, net_assets DESC NULLS LAST) AS rn
-  FROM stored_holdings WHERE series_id IS NOT NULL AND period_end_date IS NOT NULL)
-WHERE rn = 1""",
-        "effective_date_bounds": _with("prospectus", final="""
-SELECT min(effective_date) AS earliest_effective_date, max(effective_date) AS latest_effective_date
-FROM prospectus"""),
-        "quarters_dimension": _with("calendar", final="SELECT quarter FROM calendar"),
-        "quarter_labels": _with("calendar", final="""
-SELECT quarter, strftime(quarter, '%Y') || 'q' || CAST(quarter(quarter) AS VARCHAR) AS label FROM calendar"""),
-        "filing_header": _with("headers", final="SELECT * FROM headers"),
-        "filing_series": _with("series_named", final="SELECT txt_endpoint, series_id FROM series_named"),
-        "series_names": _with("series_named", final="SELECT * FROM series_named"),
-        "series_filter": _with("watched_decl", final="SELECT txt_endpoint, series_id FROM watched_decl"),
-        "nport_net_assets": _with("index_rows", "nport", final="""
-SELECT DISTINCT l.txt_endpoint, l.filing_type, p.net_assets
-FROM index_rows l JOIN nport p USING (txt_endpoint)
-WHERE l.filing_type IN ('NPORT-P', 'NPORT-P/A')"""),
-        "nq_net_assets": _with("index_rows", "nq_values", final="""
-SELECT l.txt_endpoint, l.filing_type, v.series_id, v.net_assets, v.raw_cell
-FROM (SELECT DISTINCT txt_endpoint, filing_type FROM index_rows WHERE filing_type IN ('N-Q', 'N-Q/A')) l
-JOIN nq_values v USING (txt_endpoint)"""),
-        "filing_rejects": _with("candidates", final=(
-            "SELECT txt_endpoint, filing_type, reason FROM candidates WHERE reason IS NOT NULL")),
-        "holdings_rows": _with("hold_rows", final="SELECT * FROM hold_rows"),
-        "holdings_upsert": _with("holdings", final="SELECT * FROM holdings"),
-        "holdings_by_date": _with("holdings", final=f"""
-SELECT *, {_qend('period_end_date')} AS quarter_end_date FROM holdings"""),
-        "quarterly_net_assets": _with("qna", final="SELECT * FROM qna"),
-        "prospectus_by_series": _with("pbs", final="""
-SELECT class_id, series_id, cik, company, adsh, filing_type, effective_date, quarter_end_date, expense_ratio,
-       net_expense_ratio, avg_ann_1yr_return, avg_ann_5yr_return, avg_ann_10yr_return,
-       avg_ann_return_since_inception FROM pbs"""),
-        "quarterly_fund_metrics": _with("qfm", final="SELECT * FROM qfm"),
-        "series_span": _with("qfm", final="""
-SELECT series_id, min(quarter_end_date) AS first_quarter, max(quarter_end_date) AS last_quarter
-FROM qfm GROUP BY 1"""),
-        "series_quarter_spine": _with("spine", final="SELECT * FROM spine"),
-        "spine_with_gaps": _with("gaps", final="SELECT * FROM gaps"),
-        "asof_impute": _with("imputed", final="SELECT * FROM imputed"),
-        "fund_panel": _panel("JOIN"),
-        "fund_panel_left": _panel("LEFT JOIN"),
-        "fund_panel_drop_partial_quarter": _panel("JOIN", _DROP_PARTIAL_CALENDAR),
-    }
-    out["panel_csv"] = out["fund_panel"]
-    out["dates_dimension"] = _with("hold_rows", "pros_rows", final=f"""
-SELECT d AS date, {_qend('d')} AS quarter_end_date FROM (
-  SELECT DISTINCT d FROM (
-    SELECT period_end_date AS d FROM hold_rows UNION ALL SELECT period_end_date FROM stored_holdings
-    UNION ALL SELECT effective_date FROM pros_rows UNION ALL SELECT effective_date FROM stored_prospectus
-    UNION ALL SELECT DATE '2010-12-31') WHERE d IS NOT NULL)""")
-    out["latest_quarter"] = out["dates_dimension"].replace(
-        "SELECT d AS date,", "SELECT max(quarter_end_date) AS latest_quarter_end FROM (SELECT d AS date,", 1
-    ) + ")"
-    return out
+    """Reference SQL by report name, read from the package's ``.sql`` files."""
+    return {path.stem: path.read_text() for path in sorted(_PACKAGE.rglob("*.sql"))}
