@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from navpanel.constants import NPORT_FORMS, NQ_FORMS
 from navpanel.functions import filing_text as ft
 from navpanel.operators.selection import series_filter
-from navpanel.session import broadcast_if_small
+from navpanel.session import broadcast_if_small, spread_over_cores
 from navpanel.sources.filings import holdings_lines
 
 
@@ -54,13 +54,14 @@ def listed_documents(lines: DataFrame, filings: DataFrame) -> DataFrame:
     """One row per landed text that ``lines`` list, flagged by the forms listing it.
 
     Only the small table of listed paths is shuffled or broadcast; the texts
-    stay where they are read.
+    stay where they are read unless the scan has fewer partitions than cores.
     """
     flags = lines.groupBy("txt_endpoint").agg(
         F.max(F.col("filing_type").isin(*NQ_FORMS)).alias("listed_nq"),
         F.max(F.col("filing_type").isin(*NPORT_FORMS)).alias("listed_nport"),
     )
-    return filings.select("txt_endpoint", "content").join(broadcast_if_small(flags), "txt_endpoint")
+    docs = filings.select("txt_endpoint", "content").join(broadcast_if_small(flags), "txt_endpoint")
+    return spread_over_cores(docs, filings, "txt_endpoint")
 
 
 def parse_documents(docs: DataFrame) -> DataFrame:

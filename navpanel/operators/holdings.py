@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from navpanel.constants import NPORT_FORMS, NQ_FORMS
@@ -19,9 +19,10 @@ HOLDINGS_ROW_COLUMNS = (
 
 @dataclass
 class HoldingsExtract:
-    rows: DataFrame      # holdings_rows layout
-    rejects: DataFrame   # txt_endpoint, filing_type, reason
-    parsed: DataFrame    # per text and declared series (see parse_documents)
+    rows: DataFrame        # holdings_rows layout
+    rejects: DataFrame     # txt_endpoint, filing_type, reason
+    candidates: DataFrame  # per index line and watched series, with its reason or null
+    parsed: DataFrame      # per text and declared series (see parse_documents)
 
 
 def _reason() -> F.Column:
@@ -35,6 +36,41 @@ def _reason() -> F.Column:
     )
 
 
+def holdings_candidates(selected: DataFrame, filings: DataFrame, watch_series: DataFrame,
+                        all_series: bool = False, parsed: DataFrame | None = None) -> DataFrame:
+    """One row per distinct selected index line and watched series its text declares.
+
+    Each row carries the text's header fields, both net-assets readings and the
+    reject ``reason`` of its (text, form), null when it gives holdings.  The
+    filing texts are parsed once: the per-text flag is a window over the parsed
+    rows of that text, not an aggregate joined back.
+    """
+    lines = selected.select("txt_endpoint", "filing_type", "source_quarter").distinct()
+    if parsed is None:
+        parsed = parse_documents(listed_documents(selected, filings))
+    watched = series_filter(parsed, watch_series, all_series)
+    unnamed = F.col("series_name").isNull() | (F.col("series_name") == "")
+    flagged = watched.withColumn("name_missing", F.max(unnamed).over(Window.partitionBy("txt_endpoint")))
+    return lines.join(flagged, "txt_endpoint").withColumn("reason", _reason()).select(
+        "txt_endpoint", "filing_type", "source_quarter", "adsh", "filing_date", "period_end_date",
+        "series_id", "nport_net_assets", "nq_net_assets", "reason",
+    )
+
+
+def split_candidates(candidates: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(rows, rejects) of holdings candidates; the index's form picks the net assets."""
+    rejects = candidates.where(F.col("reason").isNotNull()).select(
+        "txt_endpoint", "filing_type", "reason"
+    ).distinct()
+    rows = candidates.where(F.col("reason").isNull()).select(
+        "txt_endpoint", "adsh", "filing_type", "filing_date", "period_end_date", "series_id",
+        F.when(F.col("filing_type").isin(*NPORT_FORMS), F.col("nport_net_assets"))
+        .otherwise(F.col("nq_net_assets")).alias("net_assets"),
+        "source_quarter",
+    )
+    return rows, rejects
+
+
 def extract_holdings(selected: DataFrame, filings: DataFrame, watch_series: DataFrame,
                      all_series: bool = False, parsed: DataFrame | None = None) -> HoldingsExtract:
     """Holdings rows and rejects for ``selected`` index lines (form and company filtered).
@@ -44,36 +80,11 @@ def extract_holdings(selected: DataFrame, filings: DataFrame, watch_series: Data
     number, no filing date, no report period, an N-Q watched series without a
     header name, an NPORT-P text without net assets.  Every other candidate gives
     one row per index quarter and watched series; the index's form picks the
-    NPORT-P value or the N-Q search.
+    NPORT-P value or the N-Q search.  A job that writes both rows and rejects
+    should stage ``candidates`` once and split the staged copy.
     """
-    lines = selected.select("txt_endpoint", "filing_type", "source_quarter").distinct()
     if parsed is None:
         parsed = parse_documents(listed_documents(selected, filings))
-    watched = series_filter(parsed, watch_series, all_series)
-    docs = watched.groupBy("txt_endpoint").agg(
-        F.max("adsh").alias("adsh"),
-        F.max("filing_date").alias("filing_date"),
-        F.max("period_end_date").alias("period_end_date"),
-        F.max("nport_net_assets").alias("nport_net_assets"),
-        F.max(F.col("series_name").isNull() | (F.col("series_name") == "")).alias("name_missing"),
-    )
-    candidates = (
-        lines.select("txt_endpoint", "filing_type").distinct()
-        .join(docs, "txt_endpoint")
-        .withColumn("reason", _reason())
-    )
-    rejects = candidates.where(F.col("reason").isNotNull()).select("txt_endpoint", "filing_type", "reason")
-    accepted = candidates.where(F.col("reason").isNull()).select(
-        "txt_endpoint", "filing_type", "adsh", "filing_date", "period_end_date", "nport_net_assets"
-    )
-    rows = (
-        lines.join(accepted, ["txt_endpoint", "filing_type"])
-        .join(watched.select("txt_endpoint", "series_id", "nq_net_assets"), "txt_endpoint")
-        .select(
-            "txt_endpoint", "adsh", "filing_type", "filing_date", "period_end_date", "series_id",
-            F.when(F.col("filing_type").isin(*NPORT_FORMS), F.col("nport_net_assets"))
-            .otherwise(F.col("nq_net_assets")).alias("net_assets"),
-            "source_quarter",
-        )
-    )
-    return HoldingsExtract(rows=rows, rejects=rejects, parsed=parsed)
+    candidates = holdings_candidates(selected, filings, watch_series, all_series, parsed)
+    rows, rejects = split_candidates(candidates)
+    return HoldingsExtract(rows=rows, rejects=rejects, candidates=candidates, parsed=parsed)

@@ -24,6 +24,7 @@ from navpanel.constants import (
 )
 from navpanel.functions.dates import archive_date, index_file_quarter
 from navpanel.operators import calendar, upsert
+from navpanel.operators.holdings import split_candidates
 from navpanel.plans.panel_plan import PanelPlan, build_panel
 from navpanel.plans.warehouse import Warehouse
 from navpanel.sources.filings import missing_filings
@@ -86,10 +87,11 @@ def holdings_load(inputs: FundInputs, wh: Warehouse, load_id: int | None = None,
     if not full_refresh:
         index = index.where(index_file_quarter(F.col("source_file")) >= F.lit(mark))
     plan = PanelPlan(inputs.replace(filing_index=index), start_year=start_year, **options)
-    extract = plan.holdings_extract
-    wh.append("rejects", extract.rejects, load_id)
+    staged = wh.stage("holdings_candidates", plan.holdings_extract.candidates, load_id)
+    rows, rejects = split_candidates(staged)
+    wh.append("rejects", rejects, load_id)
     wh.append("missing", missing_filings(plan.selected, inputs.filings), load_id)
-    wh.append("holdings", extract.rows.select(*HOLDINGS_COLUMNS), load_id)
+    wh.append("holdings", rows.select(*HOLDINGS_COLUMNS), load_id)
     wh.commit("log", ["holdings", "rejects", "missing"], load_id)
     wh.publish("holdings", upsert.stored_holdings_current(wh.log("holdings")).select(*HOLDINGS_COLUMNS),
                load_id)

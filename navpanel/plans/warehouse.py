@@ -3,6 +3,7 @@
 Layout below ``root``::
 
     logs/<name>/load_id=<n>/      rows a load appended (holdings, prospectus, rejects, missing)
+    staging/<name>/load_id=<n>/   intermediate results a load reuses (parsed candidates)
     tables/<name>/load_id=<n>/    a table version published by load n
     commits/                      one small row per (kind, name, load_id) made visible
 
@@ -76,6 +77,16 @@ class Warehouse:
     def append(self, name: str, df: DataFrame, load_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.root}/logs/{name}/load_id={load_id}")
 
+    def stage(self, name: str, df: DataFrame, load_id: int) -> DataFrame:
+        """Write an intermediate result of a load once and read it back.
+
+        Cuts the lineage where two outputs of a load share costly work, so the
+        work runs once and a lost executor recomputes from the staged files.
+        """
+        path = f"{self.root}/staging/{name}/load_id={load_id}"
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
+
     # Tables -----------------------------------------------------------------
     def publish(self, name: str, df: DataFrame, load_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.root}/tables/{name}/load_id={load_id}")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from navpanel.constants import ENTITY_COLUMNS, HOLDINGS_COLUMNS, PROSPECTUS_COLUMNS
 from navpanel.operators import prospectus as pros
 from navpanel.operators import upsert
-from navpanel.operators.holdings import extract_holdings
+from navpanel.operators.holdings import holdings_candidates, split_candidates
 from navpanel.operators.selection import num_filter, selected_lines, sub_filter
 from navpanel.plans.warehouse import Warehouse
 from navpanel.sources.archives import num_scan, sub_scan
@@ -40,11 +40,11 @@ def _holdings_merge(inputs: FundInputs, wh: Warehouse, first_id: int, options: d
         load_id = first_id + batch_id
         rows_in = selected_lines(index_scan(batch), inputs.watch_ciks,
                                  all_companies=options.get("all_companies", False))
-        extract = extract_holdings(rows_in, inputs.filings, inputs.watch_series,
-                                   options.get("all_series", False))
-        new = extract.rows.select(*HOLDINGS_COLUMNS).withColumn("load_id", F.lit(load_id).cast("bigint"))
-        wh.append("holdings", new.drop("load_id"), load_id)
-        wh.append("rejects", extract.rejects, load_id)
+        candidates = holdings_candidates(rows_in, inputs.filings, inputs.watch_series,
+                                         options.get("all_series", False))
+        rows, rejects = split_candidates(wh.stage("holdings_candidates", candidates, load_id))
+        wh.append("holdings", rows.select(*HOLDINGS_COLUMNS), load_id)
+        wh.append("rejects", rejects, load_id)
         wh.commit("log", ["holdings", "rejects"], load_id)
         previous = wh.table("holdings_stream")
         if previous is None:
