@@ -23,7 +23,7 @@ from navpanel.constants import (
     PROSPECTUS_START_YEAR,
 )
 from navpanel.functions.dates import archive_date, index_file_quarter
-from navpanel.operators import calendar, upsert
+from navpanel.operators import calendar, prospectus, upsert
 from navpanel.operators.holdings import split_candidates
 from navpanel.plans.panel_plan import PanelPlan, build_panel
 from navpanel.plans.warehouse import Warehouse
@@ -106,8 +106,11 @@ def prospectus_load(inputs: FundInputs, wh: Warehouse, load_id: int | None = Non
                     **options) -> DataFrame:
     """Load prospectus rows from archives at or past the mark; return the published table.
 
-    Entities are rebuilt from every archive, so each class shows its latest fund
-    and company however old the archives a run reads.
+    The new archives are pivoted once; the pivot feeds both the prospectus log
+    and an entities log, and the entities table is the latest row per class of
+    that log, so each class shows its latest fund and company however old the
+    archives a run reads.  Only the first load into a warehouse without an
+    entities log pivots every archive for it.
     """
     load_id = load_id or wh.next_load_id()
     if mark is None:
@@ -117,12 +120,17 @@ def prospectus_load(inputs: FundInputs, wh: Warehouse, load_id: int | None = Non
         subs = subs.where(archive_date(F.col("archive")) >= F.lit(mark))
         nums = nums.where(archive_date(F.col("archive")) >= F.lit(mark))
     new = PanelPlan(inputs.replace(submissions=subs, num_facts=nums), start_year=start_year, **options)
-    every = PanelPlan(inputs, start_year=start_year, **options)
-    wh.append("prospectus", new.prospectus_rows.select(*PROSPECTUS_COLUMNS, "series_id"), load_id)
-    wh.commit("log", ["prospectus"], load_id)
+    pivot = wh.stage("prospectus_pivot", new.pivot, load_id)
+    if full_refresh or not wh.committed("log", "entities"):
+        entity_rows = PanelPlan(inputs, start_year=start_year, **options).entity_rows
+    else:
+        entity_rows = prospectus.entity_rows(pivot)
+    wh.append("prospectus", prospectus.prospectus_rows(pivot).select(*PROSPECTUS_COLUMNS, "series_id"), load_id)
+    wh.append("entities", entity_rows, load_id)
+    wh.commit("log", ["prospectus", "entities"], load_id)
     table = wh.prospectus_current().select(*PROSPECTUS_COLUMNS)
     wh.publish("prospectus", table, load_id)
-    wh.publish("entities", every.entities, load_id)
+    wh.publish("entities", upsert.entities_upsert(wh.log("entities")), load_id)
     wh.publish("dates", _dates(wh, start_year), load_id)
     wh.commit("table", ["prospectus", "entities", "dates"], load_id)
     wh.publish("quarters", calendar.quarters_dimension(wh.table("prospectus"), drop_partial_quarter), load_id)

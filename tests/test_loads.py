@@ -52,8 +52,10 @@ def test_restart_after_stop_gives_same_panel(spark, inputs, tmp_path):
 def test_split_runs_equal_one_run(spark, inputs, tmp_path):
     one = jobs.full_run(inputs, jobs.warehouse_for(inputs, str(tmp_path / "one")))
     for split in (dt.date(2014, 6, 30), dt.date(2020, 12, 31)):
-        two = jobs.incremental_refresh(inputs, jobs.warehouse_for(inputs, str(tmp_path / f"two{split}")), split)
+        wh = jobs.warehouse_for(inputs, str(tmp_path / f"two{split}"))
+        two = jobs.incremental_refresh(inputs, wh, split)
         assert same(two, one)
+        assert same(wh.table("entities"), PanelPlan(inputs).entities)
 
 
 def test_panel_csv_round_trip(spark, tmp_path):
