@@ -175,10 +175,12 @@ def full_run(inputs: FundInputs, wh: Warehouse, full_refresh: bool = False,
     prospectus_load(inputs, wh, load_id, m.prospectus, full_refresh, start_year, drop_partial_quarter,
                     **options)
     panel = build_panel(wh.table("holdings"), wh.table("prospectus"), wh.table("entities"),
-                        drop_partial_quarter)
-    write_panel_csv(panel, wh.path("tables", "panel_csv", load_id))
-    wh.commit("table", ["panel_csv"], load_id)
-    return panel
+                        drop_partial_quarter, ordered=False)
+    wh.publish("panel", panel, load_id)
+    written = wh.table_version("panel", load_id).orderBy("series_id", "quarter_end_date")
+    write_panel_csv(written, wh.path("tables", "panel_csv", load_id))
+    wh.commit("table", ["panel", "panel_csv"], load_id)
+    return wh.table("panel").orderBy("series_id", "quarter_end_date")
 
 
 def through_quarter(inputs: FundInputs, split: dt.date) -> FundInputs:

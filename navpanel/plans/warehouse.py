@@ -28,23 +28,35 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.base_logs = dict(base_logs or {})
+        self._known: list[tuple[str, str, int]] | None = None
 
     # Commit records ---------------------------------------------------------
     def _commits(self) -> list[tuple[str, str, int]]:
-        try:
-            rows = self.spark.read.parquet(f"{self.root}/commits").collect()
-        except AnalysisException:
-            return []
-        return [(r["kind"], r["name"], r["load_id"]) for r in rows]
+        """Commit records, read once per warehouse object and kept current by :meth:`commit`.
+
+        One job writes to a warehouse at a time, so the records a run adds are
+        the only change after the first read.
+        """
+        if self._known is None:
+            try:
+                rows = self.spark.read.parquet(f"{self.root}/commits").collect()
+            except AnalysisException:
+                rows = []
+            self._known = [(r["kind"], r["name"], r["load_id"]) for r in rows]
+        return list(self._known)
 
     def committed(self, kind: str, name: str) -> list[int]:
         return sorted({n for k, t, n in self._commits() if k == kind and t == name})
 
     def commit(self, kind: str, names: list[str], load_id: int) -> None:
-        rows = [(kind, name, int(load_id)) for name in names]
-        self.spark.createDataFrame(rows, "kind string, name string, load_id bigint").coalesce(1).write.mode(
-            "append"
-        ).parquet(f"{self.root}/commits")
+        known = self._commits()
+        records = F.inline(F.array(*[
+            F.struct(F.lit(kind).alias("kind"), F.lit(name).alias("name"),
+                     F.lit(int(load_id)).cast("bigint").alias("load_id"))
+            for name in names
+        ]))
+        self.spark.range(1).select(records).coalesce(1).write.mode("append").parquet(f"{self.root}/commits")
+        self._known = known + [(kind, name, int(load_id)) for name in names]
 
     def next_load_id(self) -> int:
         """One past every committed load and every load id of the base logs."""
@@ -97,6 +109,10 @@ class Warehouse:
             return None
         return self.spark.read.parquet(f"{self.root}/tables/{name}/load_id={ids[-1]}")
 
+    def table_version(self, name: str, load_id: int) -> DataFrame:
+        """The version of a table that load ``load_id`` wrote, committed or not."""
+        return self.spark.read.parquet(self.path("tables", name, load_id))
+
     def path(self, kind: str, name: str, load_id: int) -> str:
         return f"{self.root}/{kind}/{name}/load_id={load_id}"
 

@@ -93,10 +93,10 @@ def _prospectus_merge(inputs: FundInputs, sub_landing: str, wh: Warehouse, first
         archives = batch.select("archive").distinct()
         subs = spark.read.schema(inputs.submissions.schema).parquet(sub_landing).join(
             archives, "archive", "left_semi")
-        pivot = pros.prospectus_pivot(pros.num_sub_join(
+        pivot = wh.stage("prospectus_pivot", pros.prospectus_pivot(pros.num_sub_join(
             num_filter(num_scan(batch), inputs.watch_series, all_series=options.get("all_series", False)),
             sub_filter(sub_scan(subs)),
-        ))
+        )), load_id)
         rows = pros.prospectus_rows(pivot)
         wh.append("prospectus", rows.select(*PROSPECTUS_COLUMNS, "series_id"), load_id)
         wh.append("entity_rows", pros.entity_rows(pivot), load_id)
