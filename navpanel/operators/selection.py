@@ -95,6 +95,17 @@ def sub_filter(sub_rows: DataFrame) -> DataFrame:
     return sub_rows.where(F.col("effdate").isNotNull())
 
 
+def measure_facts(num_facts: DataFrame, tags=PROSPECTUS_TAGS) -> DataFrame:
+    """Landed fact rows that :func:`num_filter` can keep, tested on the raw columns.
+
+    The same tag and class conditions, stated before the missing-token clean-up
+    so that the Parquet scan receives them as pushed filters and skips the many
+    fee and return tags no job reads.  No measure tag is a missing token, so the
+    exact filter after the clean-up keeps the same rows.
+    """
+    return num_facts.where(F.col("tag").isin(*tags) & F.col("class").isNotNull())
+
+
 def num_filter(num_rows: DataFrame, watch_series: DataFrame, tags=PROSPECTUS_TAGS,
                all_series: bool = False) -> DataFrame:
     """Facts of watched funds and of the measure tags that name a share class.

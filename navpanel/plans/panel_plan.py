@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame
 from navpanel.constants import HOLDINGS_FORMS, PROSPECTUS_START_YEAR, PROSPECTUS_TAGS
 from navpanel.operators import calendar, panel, prospectus, upsert
 from navpanel.operators.holdings import HoldingsExtract, extract_holdings
-from navpanel.operators.selection import num_filter, selected_lines, sub_filter
+from navpanel.operators.selection import measure_facts, num_filter, selected_lines, sub_filter
 from navpanel.sources.archives import num_scan, sub_scan
 from navpanel.sources.index import index_scan
+from navpanel.session import shared_root
 from navpanel.sources.tables import FundInputs
 
 
@@ -64,20 +65,31 @@ class PanelPlan:
 
     @cached_property
     def num_rows(self) -> DataFrame:
-        return num_filter(num_scan(self.inputs.num_facts), self.inputs.watch_series, self.tags,
-                          self.all_series)
+        facts = measure_facts(self.inputs.num_facts, self.tags)
+        return num_filter(num_scan(facts), self.inputs.watch_series, self.tags, self.all_series)
 
     @cached_property
     def pivot(self) -> DataFrame:
         return prospectus.prospectus_pivot(prospectus.num_sub_join(self.num_rows, self.sub_rows), self.tags)
 
+    @cached_property
+    def pivot_checkpoint(self) -> DataFrame:
+        """The pivot computed once and checkpointed to the shared folder.
+
+        The prospectus table, its calendar bounds and the entities all derive
+        from the pivot; reading a checkpoint of it (one row per filing and class)
+        avoids aggregating the fact table three times, and cuts the lineage.
+        """
+        shared_root(self.inputs.num_facts.sparkSession)
+        return self.pivot.checkpoint()
+
     @cached_property
     def prospectus_rows(self) -> DataFrame:
-        return prospectus.prospectus_rows(self.pivot)
+        return prospectus.prospectus_rows(self.pivot_checkpoint)
 
     @cached_property
     def entity_rows(self) -> DataFrame:
-        return prospectus.entity_rows(self.pivot)
+        return prospectus.entity_rows(self.pivot_checkpoint)
 
     @cached_property
     def prospectus(self) -> DataFrame:

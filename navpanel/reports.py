@@ -18,6 +18,7 @@ from navpanel.operators.selection import (
     filing_manifest as manifest,
     form_filter as keep_forms,
     index_incremental as choose_index_files,
+    measure_facts,
     num_filter as keep_facts,
     series_filter as keep_watched_series,
     sub_filter as keep_dated_submissions,
@@ -91,7 +92,7 @@ def sub_filter(spark: SparkSession, folder: str) -> DataFrame:
 
 def num_filter(spark: SparkSession, folder: str) -> DataFrame:
     i = FundInputs.from_folder(spark, folder)
-    return keep_facts(archives.num_scan(i.num_facts), i.watch_series)
+    return keep_facts(archives.num_scan(measure_facts(i.num_facts)), i.watch_series)
 
 
 def high_water_marks(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,7 +19,7 @@ from navpanel.constants import ENTITY_COLUMNS, HOLDINGS_COLUMNS, PROSPECTUS_COLU
 from navpanel.operators import prospectus as pros
 from navpanel.operators import upsert
 from navpanel.operators.holdings import holdings_candidates, split_candidates
-from navpanel.operators.selection import num_filter, selected_lines, sub_filter
+from navpanel.operators.selection import measure_facts, num_filter, selected_lines, sub_filter
 from navpanel.plans.warehouse import Warehouse
 from navpanel.sources.archives import num_scan, sub_scan
 from navpanel.sources.index import index_scan
@@ -94,7 +94,8 @@ def _prospectus_merge(inputs: FundInputs, sub_landing: str, wh: Warehouse, first
         subs = spark.read.schema(inputs.submissions.schema).parquet(sub_landing).join(
             archives, "archive", "left_semi")
         pivot = wh.stage("prospectus_pivot", pros.prospectus_pivot(pros.num_sub_join(
-            num_filter(num_scan(batch), inputs.watch_series, all_series=options.get("all_series", False)),
+            num_filter(num_scan(measure_facts(batch)), inputs.watch_series,
+                       all_series=options.get("all_series", False)),
             sub_filter(sub_scan(subs)),
         )), load_id)
         rows = pros.prospectus_rows(pivot)
