@@ -21,8 +21,46 @@ def test_index_scan_prunes_columns(spark, data_root):
     assert "PushedFilters" in text
 
 
-def test_holdings_rows_do_not_shuffle_filing_texts(spark, data_root):
+def formatted(df):
+    return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+
+
+def exchanges_carrying(df, column):
+    """Exchange nodes of the formatted plan whose input includes ``column``."""
+    sections = formatted(df).split("\n(")[1:]
+    found = []
+    for section in sections:
+        head, _, body = section.partition("\n")
+        if "Exchange" in head:
+            inputs = [line for line in body.split("\n") if line.startswith("Input [")]
+            if any(f"{column}#" in line for line in inputs):
+                found.append(head)
+    return found
+
+
+def _inputs_with_wide_filings(spark, data_root, tmp_path, parts):
+    from navpanel.sources.tables import FundInputs
+
+    inputs = FundInputs.from_folder(spark, os.path.join(data_root, "sf0.001"))
+    path = str(tmp_path / f"filings{parts}")
+    inputs.filings.repartition(parts).write.parquet(path)
+    return inputs.replace(filings=spark.read.parquet(path))
+
+
+def test_holdings_rows_do_not_shuffle_texts_of_a_wide_scan(spark, data_root, tmp_path):
+    from navpanel.plans.panel_plan import PanelPlan
+
+    cores = spark.sparkContext.defaultParallelism
+    plan = PanelPlan(_inputs_with_wide_filings(spark, data_root, tmp_path, cores * 2))
+    assert exchanges_carrying(plan.holdings_rows, "content") == []
+
+
+def test_texts_of_a_narrow_scan_are_spread_once(spark, data_root):
     df = reports.holdings_rows(spark, os.path.join(data_root, "sf0.001"))
-    text = plan_text(df)
-    for part in text.split("Exchange")[1:]:
-        assert "content" not in part.split("\n")[0]
+    assert len(exchanges_carrying(df, "content")) == 1
+
+
+def test_fact_scan_receives_the_tag_filter(spark, data_root):
+    text = formatted(reports.num_filter(spark, os.path.join(data_root, "sf0.001")))
+    scan = text.split("num_facts.parquet")[1].split("ReadSchema")[0]
+    assert "In(tag, [" in scan and "IsNotNull(class)" in scan
