@@ -52,9 +52,10 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
     """Mark ``df`` for broadcast only after counting it below ``max_rows``.
 
     Beyond the bound the join falls back to a shuffle join that the adaptive
-    executor can still split where keys are skewed.
+    executor can still split where keys are skewed.  The count stops after
+    ``max_rows + 1`` rows, so a large side is not counted in full.
     """
-    return F.broadcast(df) if df.count() <= max_rows else df
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
 def spread_over_cores(df: DataFrame, source: DataFrame, key: str) -> DataFrame:
