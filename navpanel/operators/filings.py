@@ -1,8 +1,9 @@
 """Per-filing extraction: header fields, declared series and their names, net assets.
 
-Each job maps filing texts to fact rows with column expressions evaluated where
-the text is read (see :mod:`navpanel.functions.filing_text`), so no filing text
-is shuffled.
+Each job maps filing texts to fact rows with column expressions evaluated on the
+row holding the text (see :mod:`navpanel.functions.filing_text`), so texts are
+never grouped or joined by key; only a scan narrower than the cluster is spread
+before parsing (see :func:`listed_documents`).
 """
 
 from __future__ import annotations
