@@ -174,31 +174,17 @@ def nq_net_assets(content: Column, series: Column) -> Column:
     * for each label in order, the first of the next 10 cells whose text holds a
       comma and three digits wins; its digits joined are the value.
     """
-    def per_series(nodes: Column, cells: Column, rank: Column, s: Column) -> Column:
+    def per_series(nodes: Column, labels: Column, amounts: Column, rank: Column, s: Column) -> Column:
         name = decode_entities(s["series_name"])
         key = F.when(F.instr(name, " ") > 0, F.regexp_replace(name, r"^[^ ]* ", "")).otherwise(name)
 
         def from_anchor(anchor: Column) -> Column:
-            labels = F.slice(
-                F.filter(
-                    nodes,
-                    lambda n: (n["pos"] > anchor["pos"]) & F.lower(n["text"]).contains("net assets"),
-                ),
-                1,
-                10,
-            )
-            wanted = F.filter(
-                labels,
-                lambda n: ~(
-                    F.lower(n["text"]).contains(_SKIPPED_LABELS[0])
-                    | F.lower(n["text"]).contains(_SKIPPED_LABELS[1])
-                ),
-            )
+            first_ten = F.slice(F.filter(labels, lambda n: n["pos"] > anchor["pos"]), 1, 10)
+            wanted = F.filter(first_ten, lambda n: ~n["skipped"])
             found = F.transform(
                 wanted,
                 lambda n: F.try_element_at(
-                    F.filter(F.slice(cells, n["cell"] + 2, 10), lambda c: c.rlike(r",[0-9]{3}")),
-                    F.lit(1),
+                    F.filter(F.slice(amounts, n["cell"] + 2, 10), lambda c: c.isNotNull()), F.lit(1)
                 ),
             )
             winner = F.when(
@@ -231,16 +217,34 @@ def nq_net_assets(content: Column, series: Column) -> Column:
             ),
             lambda n: n["text"] != "",
         )
+        # Joined text of each cell by cell number; null before the first cell.
         cells = F.transform(segments, lambda seg, k: F.when(k > 0, _cell_text(seg)))
 
         def with_nodes(nodes: Column) -> Column:
             rank = F.when(
                 F.exists(nodes, lambda n: n["text"].contains("Name of Fund")), F.lit(3)
             ).otherwise(F.lit(2))
+            # Every node mentioning net assets, in order, flagged when it is about a percentage.
+            labels = F.transform(
+                F.filter(nodes, lambda n: F.lower(n["text"]).contains("net assets")),
+                lambda n: F.struct(
+                    n["pos"].alias("pos"),
+                    n["cell"].alias("cell"),
+                    (F.lower(n["text"]).contains(_SKIPPED_LABELS[0])
+                     | F.lower(n["text"]).contains(_SKIPPED_LABELS[1])).alias("skipped"),
+                ),
+            )
+            # The cells holding an amount (a comma and three digits); null for the others.
             return let(
-                cells,
-                lambda cells: let(
-                    rank, lambda rank: F.transform(series, lambda s: per_series(nodes, cells, rank, s))
+                F.transform(cells, lambda c: F.when(c.rlike(r",[0-9]{3}"), c)),
+                lambda amounts: let(
+                    labels,
+                    lambda labels: let(
+                        rank,
+                        lambda rank: F.transform(
+                            series, lambda s: per_series(nodes, labels, amounts, rank, s)
+                        ),
+                    ),
                 ),
             )
 
