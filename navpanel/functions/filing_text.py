@@ -128,8 +128,12 @@ def _tag_name(token: Column) -> Column:
     return F.lower(F.regexp_extract(token, r"^(/?[A-Za-z][A-Za-z0-9]*)", 1))
 
 
-def _segment_nodes(segment: Column, k: Column) -> Column:
-    """Text nodes of one cell segment, as ``struct<cell, text>`` in order."""
+def _segment_tokens(segment: Column, k: Column) -> Column:
+    """Tokens of one cell segment, as ``struct<cell, text, closes>`` in order.
+
+    ``text`` is the decoded text the token carries; ``closes`` marks a tag,
+    after the segment's first token, that ends the text of an open cell.
+    """
     tokens = F.split(segment, "<")
     return F.transform(
         tokens,
@@ -138,20 +142,16 @@ def _segment_nodes(segment: Column, k: Column) -> Column:
             decode_entities(
                 F.when((k == 0) & (j == 0), t).otherwise(_token_text(t, (k > 0) & (j == 0)))
             ).alias("text"),
+            ((j > 0) & _tag_name(t).isin(*_CELL_CLOSERS)).alias("closes"),
         ),
     )
 
 
-def _cell_text(segment: Column) -> Column:
-    """Joined text of the cell a segment opens: its nodes up to the first closing tag."""
-    tokens = F.split(segment, "<")
-    closes = F.transform(tokens, lambda t, j: (j > 0) & _tag_name(t).isin(*_CELL_CLOSERS))
-    stop = F.array_position(closes, True)
+def _cell_text(tokens: Column) -> Column:
+    """Joined text of the cell a segment opens: its tokens up to the first closing tag."""
+    stop = F.array_position(F.transform(tokens, lambda x: x["closes"]), True)
     kept = F.when(stop > 0, F.slice(tokens, 1, stop - 1)).otherwise(tokens)
-    texts = F.transform(
-        kept, lambda t, j: decode_entities(_token_text(t, j == 0))
-    )
-    return F.array_join(texts, "")
+    return F.array_join(F.transform(kept, lambda x: x["text"]), "")
 
 
 def nq_net_assets(content: Column, series: Column) -> Column:
@@ -208,17 +208,16 @@ def nq_net_assets(content: Column, series: Column) -> Column:
 
         return let(key, from_key)
 
-    def per_document(segments: Column) -> Column:
-        flat = F.flatten(F.transform(segments, lambda seg, k: _segment_nodes(seg, k)))
+    def per_document(tokens: Column) -> Column:
         nodes = F.filter(
             F.transform(
-                flat,
+                F.flatten(tokens),
                 lambda n, i: F.struct(i.alias("pos"), n["cell"].alias("cell"), n["text"].alias("text")),
             ),
             lambda n: n["text"] != "",
         )
         # Joined text of each cell by cell number; null before the first cell.
-        cells = F.transform(segments, lambda seg, k: F.when(k > 0, _cell_text(seg)))
+        cells = F.transform(tokens, lambda toks, k: F.when(k > 0, _cell_text(toks)))
 
         def with_nodes(nodes: Column) -> Column:
             rank = F.when(
@@ -250,4 +249,5 @@ def nq_net_assets(content: Column, series: Column) -> Column:
 
         return let(nodes, with_nodes)
 
-    return let(F.split(content, _CELL_OPEN), per_document)
+    segments = F.split(content, _CELL_OPEN)
+    return let(F.transform(segments, lambda seg, k: _segment_tokens(seg, k)), per_document)
