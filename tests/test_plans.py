@@ -64,3 +64,8 @@ def test_fact_scan_receives_the_tag_filter(spark, data_root):
     text = formatted(reports.num_filter(spark, os.path.join(data_root, "sf0.001")))
     scan = text.split("num_facts.parquet")[1].split("ReadSchema")[0]
     assert "In(tag, [" in scan and "IsNotNull(class)" in scan
+
+
+def test_panel_reads_the_checkpointed_pivot_not_the_facts(spark, data_root):
+    text = formatted(reports.fund_panel(spark, os.path.join(data_root, "sf0.001")))
+    assert "num_facts.parquet" not in text
