@@ -24,6 +24,8 @@ _NET_ASSETS_TAG = r"(?i)<netassets(?:\s[^>]*)?>"
 _CELL_OPEN = r"(?i)<td(?=[\s>/])"
 # Tags that end the text of an open cell.
 _CELL_CLOSERS = ("/td", "tr", "/tr", "table", "/table", "th", "/th")
+# A token opening with one of those tag names, in any letter case, and no longer name.
+_CLOSER_TOKEN = "(?i)^(?:" + "|".join(_CELL_CLOSERS) + ")(?![A-Za-z0-9])"
 _SKIPPED_LABELS = ("percentage of net assets", "percentages shown are based on net assets")
 
 
@@ -124,10 +126,6 @@ def _token_text(token: Column, first_of_cell: bool | Column) -> Column:
     )
 
 
-def _tag_name(token: Column) -> Column:
-    return F.lower(F.regexp_extract(token, r"^(/?[A-Za-z][A-Za-z0-9]*)", 1))
-
-
 def _segment_tokens(segment: Column, k: Column) -> Column:
     """Tokens of one cell segment, as ``struct<cell, text, closes>`` in order.
 
@@ -142,7 +140,7 @@ def _segment_tokens(segment: Column, k: Column) -> Column:
             decode_entities(
                 F.when((k == 0) & (j == 0), t).otherwise(_token_text(t, (k > 0) & (j == 0)))
             ).alias("text"),
-            ((j > 0) & _tag_name(t).isin(*_CELL_CLOSERS)).alias("closes"),
+            ((j > 0) & t.rlike(_CLOSER_TOKEN)).alias("closes"),
         ),
     )
 

@@ -54,3 +54,9 @@ def test_quarter_form_comes_from_its_latest_report(spark):
     out = panel.quarterly_net_assets(panel.holdings_by_date(holdings)).collect()
     assert [(r.quarter_end_date, r.holdings_filing_type, r.average_net_assets) for r in out] == [
         (D("2020-03-31"), "NPORT-P/A", 20.0)]
+
+
+def test_upper_case_table_tags_close_cells(spark):
+    body = ("<P>Acme Growth Fund</P><TABLE><TR><TD>Net Assets</TD><TD>$</TD><TD>2,000</TD></TR>"
+            "<TR><TD>Total</TD><THEAD>9,999</THEAD></TR></TABLE>")
+    assert _nq(spark, HEADER, body) == {"S000000001": 2000.0, "S000000002": None}
