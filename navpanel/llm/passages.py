@@ -181,8 +181,10 @@ def _aligned(chains: DataFrame, documents: DataFrame, words: int) -> DataFrame:
                 other_starts, other_ends, there = _words(row["there"])
                 c = int(np.searchsorted(other_starts, row["source_start"] - row["source_lead"]))
                 d = int(np.searchsorted(other_ends, row["source_end"] - row["source_lead"])) + 1
-                a -= _common_words(here[:a][::-1], there[:c][::-1])
-                b += _common_words(here[b:], there[d:])
+                first = row["lead"] > 0  # a cut may go through the word at either edge
+                last = len(here) - (len(row["here"]) == row["end"] - row["lead"] + MARGIN)
+                a -= _common_words(here[first:a][::-1], there[:c][::-1])
+                b += _common_words(here[b:last], there[d:])
                 rows.append((b - a, row["lead"] + int(starts[a]), row["lead"] + int(ends[b - 1])))
             n, start, end = zip(*rows) if rows else ((), (), ())
             found = pa.RecordBatch.from_arrays(

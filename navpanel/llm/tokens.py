@@ -19,13 +19,15 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from navpanel.llm.words import slices
+
 #: The vocabulary's rule for splitting a text before any merge.
 _SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: The same rule for texts of ASCII and Latin letters, for the faster standard module.
 _SPLIT_LATIN = r"'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+"
 _LATIN = re.compile("[\t\n\r -~¡-©«-±´¶-¸»¿-ɏ‐-‧€]*")
 #: Words whose tokens are remembered, at most.
-REMEMBERED = 800_000
+REMEMBERED = 400_000
 #: Longer runs of one kind of character are encoded by stretches.
 LONG_WORD = 256
 
@@ -222,7 +224,7 @@ def _over_texts(documents: DataFrame, tokenizer_file: str, use, schema: str) ->
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = StreamingBpe(definition.value)
-        for batch in batches:
+        for batch in chain.from_iterable(map(slices, batches)):
             rows = [use(tokenizer, text.as_py() or "") for text in batch["text"]]
             columns = [pa.array(list(c)) for c in zip(*rows)] if rows else []
             if columns:
