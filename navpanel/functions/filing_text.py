@@ -19,7 +19,8 @@ from navpanel.functions.text import (
 ACCEPTANCE_TAG = "<ACCEPTANCE-DATETIME>"
 _ACCESSION = r"(?s)ACCESSION NUMBER:(.*?)CONFORMED"
 _LINE_BLANKS = r"^[ \t\r\n]+|[ \t\r\n]+$"
-_NET_ASSETS_TAG = r"(?i)<netassets(?:\s[^>]*)?>"
+# The element's text, or none when the element is empty ('<netAssets/>').
+_NET_ASSETS = r"(?i)<netassets(?:\s[^>]*?)?(?:/>|>([^<]*))"
 # A table cell opens at '<td' followed by a blank, '>' or '/'.
 _CELL_OPEN = r"(?i)<td(?=[\s>/])"
 # Tags that end the text of an open cell.
@@ -55,7 +56,7 @@ def accession_number(header: Column) -> Column:
 def header_date(header: Column, marker: str) -> Column:
     """The ``yyyyMMdd`` date written after the first ``marker``, past any white space."""
     pos = F.instr(header, marker)
-    tail = header.substr(pos + len(marker), F.lit(256))
+    tail = header.substr(pos + len(marker), F.length(header))
     digits = F.regexp_extract(tail, r"^\s*([0-9]{8})", 1)
     return F.when((pos > 0) & (digits != ""), F.try_to_date(digits, "yyyyMMdd"))
 
@@ -78,17 +79,25 @@ def declared_series(content: Column) -> Column:
                 strip_blanks(F.regexp_extract(p, r"(?i)<series-name>([^<\r\n]*)", 1)),
             ),
         )
-        return let(names, lambda names: _occurrences(after_tags, names))
+        return let(names, lambda names: _occurrences(content, pieces, after_tags, names))
 
     return let(F.slice(pieces, 2, F.greatest(F.size(pieces) - 1, F.lit(0))), from_tags)
 
 
-def _occurrences(after_tags: Column, names: Column) -> Column:
+def _occurrences(content: Column, pieces: Column, after_tags: Column, names: Column) -> Column:
     n = F.size(after_tags)
+    tag = "<SERIES-ID>"
+
+    def id_after(piece: Column, i: Column) -> Column:
+        """The 10 characters after the tag, which may reach into the next tag."""
+        start = F.length(F.array_join(F.slice(pieces, 1, i + 1), tag)) + len(tag) + 1
+        short = content.substr(start, F.lit(10))
+        return F.when(F.length(piece) >= 10, piece.substr(1, 10)).when(F.length(short) == 10, short)
+
     occurrences = F.transform(
         after_tags,
         lambda p, i: F.struct(
-            F.when(F.length(p) >= 10, p.substr(1, 10)).alias("series_id"),
+            id_after(p, i).alias("series_id"),
             F.try_element_at(
                 F.filter(F.slice(names, i + 1, n), lambda x: x.isNotNull()), F.lit(1)
             ).alias("series_name"),
@@ -111,8 +120,7 @@ def _occurrences(after_tags: Column, names: Column) -> Column:
 
 def nport_net_assets(content: Column) -> Column:
     """Number in the first ``netAssets`` element (any case, attributes allowed)."""
-    text = F.regexp_extract(content, _NET_ASSETS_TAG + r"([^<]*)", 1)
-    return F.when(content.rlike(_NET_ASSETS_TAG), decimal_value(strip_blanks(text)))
+    return decimal_value(strip_blanks(F.regexp_extract(content, _NET_ASSETS, 1)))
 
 
 def _token_text(token: Column, first_of_cell: bool | Column) -> Column:
@@ -158,7 +166,7 @@ def nq_net_assets(content: Column, series: Column) -> Column:
     ``series`` is ``array<struct<series_id, series_name>>``; the result is
     ``array<struct<series_id, net_assets, raw_cell>>`` in the same order.
 
-    The text is read as its ordered text nodes (header included, entities decoded)
+    The text is read as its ordered text nodes (header included, entities decoded, comments left out)
     and its table cells.  It is split at every cell opening, so segment ``k`` holds
     the nodes that follow the k-th opened cell: the cells opening after a node of
     segment ``k`` are cells ``k+1, k+2, ...``.  For each series:
@@ -247,5 +255,6 @@ def nq_net_assets(content: Column, series: Column) -> Column:
 
         return let(nodes, with_nodes)
 
-    segments = F.split(content, _CELL_OPEN)
+    shown = F.when(F.instr(content, "<!--") > 0, F.regexp_replace(content, r"(?s)<!--.*?-->", "")).otherwise(content)
+    segments = F.split(shown, _CELL_OPEN)
     return let(F.transform(segments, lambda seg, k: _segment_tokens(seg, k)), per_document)

@@ -2,26 +2,21 @@
 
 from __future__ import annotations
 
+import json
+from html.entities import name2codepoint
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from navpanel.constants import MISSING_TOKENS
 
-_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
-# Named HTML entities decoded in filing bodies, each with its character.
-# '&amp;' is decoded last so that '&amp;lt;' becomes the text '&lt;'.
-HTML_ENTITIES = (
-    ("&nbsp;", "\u00a0"), ("&reg;", "®"), ("&copy;", "©"),
-    ("&trade;", "™"), ("&mdash;", "—"), ("&ndash;", "–"),
-    ("&lsquo;", "‘"), ("&rsquo;", "’"), ("&ldquo;", "“"),
-    ("&rdquo;", "”"), ("&hellip;", "…"), ("&bull;", "•"),
-    ("&middot;", "·"), ("&sect;", "§"), ("&para;", "¶"),
-    ("&deg;", "°"), ("&cent;", "¢"), ("&pound;", "£"),
-    ("&euro;", "€"), ("&yen;", "¥"), ("&lt;", "<"), ("&gt;", ">"),
-    ("&quot;", '"'), ("&apos;", "'"), ("&#38;", "&"), ("&#160;", "\u00a0"),
-    ("&#8212;", "—"), ("&#174;", "®"), ("&amp;", "&"),
-)
+_REFERENCE = r"^(#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|[A-Za-z][A-Za-z0-9]*);"
+# The standard named characters, and numbers 128 to 159 as the Windows characters they stand for on web pages.
+_CHARACTERS = {name: chr(code) for name, code in name2codepoint.items()} | {"apos": "'"} | {
+    f"#{code}": bytes([code]).decode("cp1252") for code in range(128, 160) if code not in (129, 141, 143, 144, 157)
+}
 
 
 def null_if_missing(c: Column) -> Column:
@@ -50,7 +45,7 @@ def strip_leading_zeros(c: Column) -> Column:
 
 def whole_number(c: Column) -> Column:
     """All-digit text as a bigint, leading zeros ignored; null otherwise."""
-    return F.when(c.rlike(r"^[0-9]+$"), c.try_cast("bigint"))
+    return F.when(c.rlike(r"^[0-9]+\z"), c.try_cast("bigint"))
 
 
 def digits_number(c: Column) -> Column:
@@ -58,9 +53,24 @@ def digits_number(c: Column) -> Column:
     return F.regexp_replace(c, r"[^0-9]", "").try_cast("double")
 
 
+def _character(reference: Column) -> Column:
+    """The character that a reference such as 'amp', '#39' or '#x27' stands for; null if none."""
+    known = F.from_json(F.lit(json.dumps(_CHARACTERS)), "map<string,string>")  # one constant in the plan
+    code = F.when(reference.rlike("^#[xX]"), F.conv(reference.substr(3, 6), 16, 10)).when(
+        reference.startswith("#"), reference.substr(2, 7)).cast("int")
+    valid = code.between(1, 0xD7FF) | code.between(0xE000, 0x10FFFF)
+    return F.coalesce(
+        F.try_element_at(known, reference), F.when(valid, F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")))
+
+
 def decode_entities(c: Column) -> Column:
-    """Decode the named HTML entities of :data:`HTML_ENTITIES` in a text."""
-    out = c
-    for entity, char in HTML_ENTITIES:
-        out = F.replace(out, F.lit(entity), F.lit(char))
-    return F.when(F.instr(c, "&") > 0, out).otherwise(c)
+    """Decode named and numeric character references, each once: '&amp;lt;' gives '&lt;'."""
+
+    def decoded(piece: Column) -> Column:
+        reference = F.regexp_extract(piece, _REFERENCE, 1)
+        character = F.when(reference != "", _character(reference))
+        return F.when(character.isNull(), F.concat(F.lit("&"), piece)).otherwise(
+            F.concat(character, piece.substr(F.length(reference) + 2, F.length(piece))))
+
+    pieces = F.transform(F.split(c, "&"), lambda piece, i: F.when(i == 0, piece).otherwise(decoded(piece)))
+    return F.when(F.instr(c, "&") > 0, F.array_join(pieces, "")).otherwise(c)

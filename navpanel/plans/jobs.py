@@ -139,12 +139,14 @@ def prospectus_load(inputs: FundInputs, wh: Warehouse, load_id: int | None = Non
 
 
 def write_panel_csv(panel: DataFrame, path: str) -> None:
-    """The panel as CSV files: header line, no row number, ISO dates, empty nulls."""
+    """The panel as CSV files: header line, no row number, ISO dates, empty nulls, outer blanks kept."""
     (
         panel.write.mode("overwrite")
         .option("header", True)
         .option("escape", '"')
         .option("nullValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("dateFormat", "yyyy-MM-dd")
         .csv(path)
     )

@@ -11,6 +11,7 @@ from __future__ import annotations
 import csv
 import io
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,15 @@ NUM_MEMBER_COLUMNS = ("adsh", "tag", "version", "series", "class", "value", "foo
 _BATCH_ROWS = 50_000
 
 
+def _damage(blob: bytes) -> str | None:
+    """Why a zip cannot be read, or null when every member passes its checksum."""
+    try:
+        member = zipfile.ZipFile(io.BytesIO(blob)).testzip()
+    except (zipfile.BadZipFile, zlib.error, OSError, EOFError, RuntimeError) as problem:
+        return f"{type(problem).__name__}: {problem}"
+    return None if member is None else f"damaged member: {member}"
+
+
 def _member_rows(member: str, columns: tuple[str, ...], exact: bool):
     """Executor-side generator: Arrow batches of one member of each zip in a batch."""
     import pyarrow as pa
@@ -38,12 +48,9 @@ def _member_rows(member: str, columns: tuple[str, ...], exact: bool):
         for batch in batches:
             for path, blob in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
                 archive = path.rstrip("/").rsplit("/", 1)[-1]
-                try:
-                    zf = zipfile.ZipFile(io.BytesIO(blob))
-                    if zf.testzip() is not None:
-                        continue
-                except (zipfile.BadZipFile, OSError, EOFError):
+                if _damage(blob) is not None:
                     continue
+                zf = zipfile.ZipFile(io.BytesIO(blob))
                 wanted = [
                     n for n in zf.namelist()
                     if (n.rsplit("/", 1)[-1] == member if exact else member in n.rsplit("/", 1)[-1])
@@ -81,14 +88,31 @@ def read_archive_members(
     leave it in bounded Arrow batches.
     """
     run, schema = _member_rows(member, columns, exact)
-    files = (
+    return _zips(spark, path).mapInArrow(run, schema)
+
+
+def _zips(spark: SparkSession, path: str) -> DataFrame:
+    return (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", "*.zip")
         .option("recursiveFileLookup", "true")
         .load(path)
         .select("path", "content")
     )
-    return files.mapInArrow(run, schema)
+
+
+def archive_rejects(spark: SparkSession, path: str) -> DataFrame:
+    """``archive`` and ``reason`` of every zip below ``path`` that cannot be read."""
+
+    def run(batches: Iterator) -> Iterator:
+        import pyarrow as pa
+
+        for batch in batches:
+            names = [p.rstrip("/").rsplit("/", 1)[-1] for p in batch.column("path").to_pylist()]
+            reasons = [_damage(blob.as_py()) for blob in batch.column("content")]
+            yield pa.RecordBatch.from_arrays([pa.array(names, pa.string()), pa.array(reasons, pa.string())], ["archive", "reason"])
+
+    return _zips(spark, path).mapInArrow(run, "archive string, reason string").where("reason is not null")
 
 
 def read_archives(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
