@@ -23,10 +23,9 @@ _LINE_BLANKS = r"^[ \t\r\n]+|[ \t\r\n]+$"
 _NET_ASSETS = r"(?i)<netassets(?:\s[^>]*?)?(?:/>|>([^<]*))"
 # A table cell opens at '<td' followed by a blank, '>' or '/'.
 _CELL_OPEN = r"(?i)<td(?=[\s>/])"
-# Tags that end the text of an open cell.
-_CELL_CLOSERS = ("/td", "tr", "/tr", "table", "/table", "th", "/th")
-# A token opening with one of those tag names, in any letter case, and no longer name.
-_CLOSER_TOKEN = "(?i)^(?:" + "|".join(_CELL_CLOSERS) + ")(?![A-Za-z0-9])"
+# Tags that end the text of an open cell, unless they belong to a table inside it; in any
+# letter case, and no longer name.
+_BOUNDARY_TOKEN = "(?i)^(?:/td|/?tr|/?th|/?table)(?![A-Za-z0-9])"
 _SKIPPED_LABELS = ("percentage of net assets", "percentages shown are based on net assets")
 
 
@@ -135,10 +134,11 @@ def _token_text(token: Column, first_of_cell: bool | Column) -> Column:
 
 
 def _segment_tokens(segment: Column, k: Column) -> Column:
-    """Tokens of one cell segment, as ``struct<cell, text, closes>`` in order.
+    """Tokens of one cell segment, as ``struct<cell, text, opens, nesting>`` in order.
 
-    ``text`` is the decoded text the token carries; ``closes`` marks a tag,
-    after the segment's first token, that ends the text of an open cell.
+    ``text`` is the decoded text the token carries and ``opens`` marks the cell's own
+    tag.  ``nesting`` is 1 for a tag that opens a table, -1 for one that closes a table,
+    0 for other tags that end a cell and null for all other tokens.
     """
     tokens = F.split(segment, "<")
     return F.transform(
@@ -148,18 +148,48 @@ def _segment_tokens(segment: Column, k: Column) -> Column:
             decode_entities(
                 F.when((k == 0) & (j == 0), t).otherwise(_token_text(t, (k > 0) & (j == 0)))
             ).alias("text"),
-            ((j > 0) & t.rlike(_CLOSER_TOKEN)).alias("closes"),
+            ((k > 0) & (j == 0)).alias("opens"),
+            F.when(
+                (j > 0) & t.rlike(_BOUNDARY_TOKEN),
+                F.when(t.rlike("(?i)^table"), 1).when(t.rlike("(?i)^/table"), -1).otherwise(0),
+            ).alias("nesting"),
         ),
     )
 
 
-def _cell_text(tokens: Column) -> Column:
-    """Joined text of the cell a segment opens: its tokens up to the first closing tag."""
-    stop = F.array_position(F.transform(tokens, lambda x: x["closes"]), True)
-    kept = F.when(stop > 0, F.slice(tokens, 1, stop - 1)).otherwise(tokens)
+def _up_to(tokens: Column, stop: Column) -> Column:
+    """Joined text of the tokens before position ``stop``; of all of them when it is 0."""
+    kept = F.when(stop > 0, F.slice(tokens, 1, F.greatest(stop - 1, F.lit(0)))).otherwise(tokens)
     return F.array_join(F.transform(kept, lambda x: x["text"]), "")
 
 
+def _text_around_tables(tokens: Column) -> Column:
+    """Text of the cell that ``tokens`` open, tables inside it included."""
+
+    def step(state: Column, token: Column) -> Column:
+        ends = (state["depth"] == 0) & (
+            (token["opens"] & (state["at"] > 0)) | F.coalesce(token["nesting"] < 1, F.lit(False)))
+        return F.struct(
+            (state["depth"] + F.coalesce(token["nesting"], F.lit(0))).alias("depth"),
+            (state["at"] + 1).alias("at"),
+            F.when((state["stop"] == 0) & ends, state["at"] + 1).otherwise(state["stop"]).alias("stop"),
+        )
+
+    start = F.struct(F.lit(0).alias("depth"), F.lit(0).alias("at"), F.lit(0).alias("stop"))
+    return _up_to(tokens, F.aggregate(tokens, start, step)["stop"])
+
+
+def _cell_text(segments: Column, tokens: Column, k: Column) -> Column:
+    """Joined text of the cell that segment ``k`` opens, up to the tag that ends the cell.
+
+    Most cells end within their segment.  Only a cell that holds a table reads on.
+    """
+    stop = F.array_position(F.transform(tokens, lambda x: x["nesting"].isNotNull()), True).cast("int")
+    holds_table = F.coalesce(F.try_element_at(tokens, F.greatest(stop, F.lit(1)))["nesting"] == 1, F.lit(False))
+    onwards = F.flatten(F.slice(segments, k + 1, F.size(segments)))
+    return F.when(holds_table, let(onwards, _text_around_tables)).otherwise(_up_to(tokens, stop))
+
+
 def nq_net_assets(content: Column, series: Column) -> Column:
     """Net assets of each series found in the free-form HTML of an N-Q text.
 
@@ -223,7 +253,7 @@ def nq_net_assets(content: Column, series: Column) -> Column:
             lambda n: n["text"] != "",
         )
         # Joined text of each cell by cell number; null before the first cell.
-        cells = F.transform(tokens, lambda toks, k: F.when(k > 0, _cell_text(toks)))
+        cells = F.transform(tokens, lambda toks, k: F.when(k > 0, _cell_text(tokens, toks, k)))
 
         def with_nodes(nodes: Column) -> Column:
             rank = F.when(

@@ -2,8 +2,7 @@
 
 Each job maps filing texts to fact rows with column expressions evaluated on the
 row holding the text (see :mod:`navpanel.functions.filing_text`), so texts are
-never grouped or joined by key; only a scan narrower than the cluster is spread
-before parsing (see :func:`listed_documents`).
+never grouped or joined by key.
 """
 
 from __future__ import annotations
@@ -13,8 +12,8 @@ from pyspark.sql import functions as F
 
 from navpanel.constants import NPORT_FORMS, NQ_FORMS
 from navpanel.functions import filing_text as ft
-from navpanel.operators.selection import series_filter
-from navpanel.session import broadcast_if_small, spread_over_cores
+from navpanel.operators.selection import watched_series_ids
+from navpanel.session import broadcast_if_small
 from navpanel.sources.filings import holdings_lines
 
 
@@ -41,41 +40,66 @@ def filing_series(filings: DataFrame) -> DataFrame:
     return series_names(filings).select("txt_endpoint", "series_id")
 
 
-def nport_net_assets(scanned: DataFrame) -> DataFrame:
-    """Net assets of each NPORT-P text, by the index's form."""
-    rows = scanned.where(F.col("filing_type").isin(*NPORT_FORMS)).select(
-        "txt_endpoint", "filing_type", "content"
-    )
-    return rows.dropDuplicates(["txt_endpoint", "filing_type"]).select(
-        "txt_endpoint", "filing_type", ft.nport_net_assets(F.col("content")).alias("net_assets")
-    )
+def nport_net_assets(index_rows: DataFrame, filings: DataFrame) -> DataFrame:
+    """Net assets of each NPORT-P text, by the index's form.
+
+    The number is read where the text lies, so the join moves paths and numbers only.
+    """
+    lines = index_rows.where(F.col("filing_type").isin(*NPORT_FORMS)).select("txt_endpoint", "filing_type").distinct()
+    read = filings.select("txt_endpoint", ft.nport_net_assets(F.col("content")).alias("net_assets"))
+    return lines.join(read, "txt_endpoint").select("txt_endpoint", "filing_type", "net_assets")
 
 
-def listed_documents(lines: DataFrame, filings: DataFrame) -> DataFrame:
+def listed_documents(lines: DataFrame, filings: DataFrame, text_partitions: int | None = None) -> DataFrame:
     """One row per landed text that ``lines`` list, flagged by the forms listing it.
 
     Only the small table of listed paths is shuffled or broadcast; the texts
-    stay where they are read unless the scan has fewer partitions than cores.
+    stay where they are read.  ``text_partitions`` deals the listed texts to that
+    many tasks first, which pays when they lie in fewer files than there are cores.
     """
     flags = lines.groupBy("txt_endpoint").agg(
         F.max(F.col("filing_type").isin(*NQ_FORMS)).alias("listed_nq"),
         F.max(F.col("filing_type").isin(*NPORT_FORMS)).alias("listed_nport"),
     )
     docs = filings.select("txt_endpoint", "content").join(broadcast_if_small(flags), "txt_endpoint")
-    return spread_over_cores(docs, filings, "txt_endpoint")
+    return docs.repartition(text_partitions, "txt_endpoint") if text_partitions else docs
 
 
-def parse_documents(docs: DataFrame) -> DataFrame:
-    """One row per listed text and declared series with everything the loads need.
+def _ids(series: DataFrame) -> F.Column:
+    """The distinct fund ids of a watchlist as one array."""
+    return watched_series_ids(series).agg(F.collect_set("_watched_series")).scalar()
+
+
+def parse_documents(docs: DataFrame, watch_series: DataFrame, all_series: bool = False,
+                    only_series: DataFrame | None = None) -> DataFrame:
+    """One row per listed text and watched series it declares, with everything the loads need.
 
     Columns: txt_endpoint, adsh, filing_date, period_end_date, nport_net_assets,
-    series_id, series_name, nq_net_assets, raw_cell.  Texts declaring no series
-    keep one row with a null series.  The N-Q search runs only for texts an N-Q
-    line lists, the NPORT-P read only for texts an NPORT-P line lists.
+    name_missing, series_id, series_name, nq_net_assets, raw_cell.  The watchlist is applied to
+    the declared ids before any search of the body: texts without a watched fund are
+    not searched, the others only for watched funds.  The list is configuration, at
+    most the ids of all registered funds, and reaches every task as one array.  The
+    N-Q search runs only for texts an N-Q line lists, the NPORT-P read only for
+    texts an NPORT-P line lists.  ``name_missing`` tells whether any watched series of
+    the text lacks a name.  ``only_series`` limits the rows and the search to some of
+    the watched funds.
     """
     content = F.col("content")
+    declared = ft.declared_series(content)
+    if not all_series:
+        docs = docs.withColumn("_watched", _ids(watch_series))
+        declared = F.filter(declared, lambda s: F.array_contains(F.col("_watched"), s["series_id"]))
+    if only_series is not None:
+        docs = docs.withColumn("_only", _ids(only_series))
     header = ft.header_text(content)
-    def per_series(series: F.Column) -> F.Column:
+
+    def wanted(series: F.Column) -> F.Column:
+        unnamed = F.exists(series, lambda s: F.coalesce(s["series_name"], F.lit("")) == "")
+        if only_series is not None:
+            series = F.filter(series, lambda s: F.array_contains(F.col("_only"), s["series_id"]))
+        return ft.let(series, lambda kept: per_series(kept, unnamed))
+
+    def per_series(series: F.Column, unnamed: F.Column) -> F.Column:
         no_search = F.transform(
             series,
             lambda s: F.struct(
@@ -84,12 +108,13 @@ def parse_documents(docs: DataFrame) -> DataFrame:
                 F.lit(None).cast("string").alias("raw_cell"),
             ),
         )
-        found = F.when(F.col("listed_nq"), ft.nq_net_assets(content, series)).otherwise(no_search)
+        found = F.when(F.col("listed_nq") & (F.size(series) > 0), ft.nq_net_assets(content, series)).otherwise(no_search)
         return ft.let(
             found,
             lambda found: F.transform(
                 series,
                 lambda s, i: F.struct(
+                    unnamed.alias("name_missing"),
                     s["series_id"].alias("series_id"),
                     s["series_name"].alias("series_name"),
                     F.element_at(found, i + 1)["net_assets"].alias("nq_net_assets"),
@@ -98,25 +123,25 @@ def parse_documents(docs: DataFrame) -> DataFrame:
             ),
         )
 
-    merged = ft.let(ft.declared_series(content), per_series)
+    merged = ft.let(declared, wanted)
     return docs.select(
         "txt_endpoint",
         ft.accession_number(header).alias("adsh"),
         ft.header_date(header, "FILED AS OF DATE:").alias("filing_date"),
         ft.header_date(header, "PERIOD OF REPORT:").alias("period_end_date"),
         F.when(F.col("listed_nport"), ft.nport_net_assets(content)).alias("nport_net_assets"),
-        F.explode_outer(merged).alias("s"),
+        F.explode(merged).alias("s"),
     ).select(
         "txt_endpoint", "adsh", "filing_date", "period_end_date", "nport_net_assets",
-        "s.series_id", "s.series_name", "s.nq_net_assets", "s.raw_cell",
+        "s.name_missing", "s.series_id", "s.series_name", "s.nq_net_assets", "s.raw_cell",
     )
 
 
 def nq_net_assets(index_rows: DataFrame, filings: DataFrame, watch_series: DataFrame,
-                  all_series: bool = False) -> DataFrame:
+                  all_series: bool = False, text_partitions: int | None = None) -> DataFrame:
     """Net assets of each watched series in the HTML of each N-Q index line's text."""
     lines = holdings_lines(index_rows, NQ_FORMS)
-    parsed = series_filter(parse_documents(listed_documents(lines, filings)), watch_series, all_series)
+    parsed = parse_documents(listed_documents(lines, filings, text_partitions), watch_series, all_series)
     keys = lines.select("txt_endpoint", "filing_type").distinct()
     return keys.join(parsed, "txt_endpoint").select(
         "txt_endpoint", "filing_type", "series_id",

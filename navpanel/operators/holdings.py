@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from navpanel.constants import NPORT_FORMS, NQ_FORMS
 from navpanel.operators.filings import listed_documents, parse_documents
-from navpanel.operators.selection import series_filter
 
 HOLDINGS_ROW_COLUMNS = (
     "txt_endpoint", "adsh", "filing_type", "filing_date", "period_end_date",
@@ -22,7 +21,6 @@ class HoldingsExtract:
     rows: DataFrame        # holdings_rows layout
     rejects: DataFrame     # txt_endpoint, filing_type, reason
     candidates: DataFrame  # per index line and watched series, with its reason or null
-    parsed: DataFrame      # per text and declared series (see parse_documents)
 
 
 def _reason() -> F.Column:
@@ -37,21 +35,18 @@ def _reason() -> F.Column:
 
 
 def holdings_candidates(selected: DataFrame, filings: DataFrame, watch_series: DataFrame,
-                        all_series: bool = False, parsed: DataFrame | None = None) -> DataFrame:
+                        all_series: bool = False, text_partitions: int | None = None,
+                        only_series: DataFrame | None = None) -> DataFrame:
     """One row per distinct selected index line and watched series its text declares.
 
     Each row carries the text's header fields, both net-assets readings and the
     reject ``reason`` of its (text, form), null when it gives holdings.  The
-    filing texts are parsed once: the per-text flag is a window over the parsed
-    rows of that text, not an aggregate joined back.
+    filing texts are parsed once.  ``only_series`` keeps some of the watched funds.
     """
     lines = selected.select("txt_endpoint", "filing_type", "source_quarter").distinct()
-    if parsed is None:
-        parsed = parse_documents(listed_documents(selected, filings))
-    watched = series_filter(parsed, watch_series, all_series)
-    unnamed = F.col("series_name").isNull() | (F.col("series_name") == "")
-    flagged = watched.withColumn("name_missing", F.max(unnamed).over(Window.partitionBy("txt_endpoint")))
-    return lines.join(flagged, "txt_endpoint").withColumn("reason", _reason()).select(
+    parsed = parse_documents(
+        listed_documents(selected, filings, text_partitions), watch_series, all_series, only_series)
+    return lines.join(parsed, "txt_endpoint").withColumn("reason", _reason()).select(
         "txt_endpoint", "filing_type", "source_quarter", "adsh", "filing_date", "period_end_date",
         "series_id", "nport_net_assets", "nq_net_assets", "reason",
     )
@@ -72,7 +67,7 @@ def split_candidates(candidates: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def extract_holdings(selected: DataFrame, filings: DataFrame, watch_series: DataFrame,
-                     all_series: bool = False, parsed: DataFrame | None = None) -> HoldingsExtract:
+                     all_series: bool = False, text_partitions: int | None = None) -> HoldingsExtract:
     """Holdings rows and rejects for ``selected`` index lines (form and company filtered).
 
     A candidate is a (text, form) whose text landed and declares a watched
@@ -83,8 +78,6 @@ def extract_holdings(selected: DataFrame, filings: DataFrame, watch_series: Data
     NPORT-P value or the N-Q search.  A job that writes both rows and rejects
     should stage ``candidates`` once and split the staged copy.
     """
-    if parsed is None:
-        parsed = parse_documents(listed_documents(selected, filings))
-    candidates = holdings_candidates(selected, filings, watch_series, all_series, parsed)
+    candidates = holdings_candidates(selected, filings, watch_series, all_series, text_partitions)
     rows, rejects = split_candidates(candidates)
-    return HoldingsExtract(rows=rows, rejects=rejects, candidates=candidates, parsed=parsed)
+    return HoldingsExtract(rows=rows, rejects=rejects, candidates=candidates)

@@ -24,7 +24,7 @@ def latest_per_key(df: DataFrame, key: list[str], order: list[str], columns: lis
     return df.groupBy(*key).agg(winner.alias("_w")).select("_w.*")
 
 
-def _holdings_order(load: str) -> list[str]:
+def holdings_order(load: str) -> list[str]:
     return ["source_quarter", "filing_date", "filing_type", "adsh", load, "net_assets"]
 
 
@@ -32,7 +32,7 @@ def stored_holdings_current(stored: DataFrame) -> DataFrame:
     """Current holdings table of the stored log, with the winning load id."""
     cols = [*HOLDINGS_COLUMNS, "load_id"]
     kept = stored.where(F.col("series_id").isNotNull() & F.col("period_end_date").isNotNull())
-    return latest_per_key(kept, ["series_id", "period_end_date"], _holdings_order("load_id"), cols)
+    return latest_per_key(kept, ["series_id", "period_end_date"], holdings_order("load_id"), cols)
 
 
 def holdings_upsert(stored: DataFrame, current: DataFrame, current_load: int = CURRENT_LOAD) -> DataFrame:
@@ -45,7 +45,7 @@ def holdings_upsert(stored: DataFrame, current: DataFrame, current_load: int = C
         current.select(*HOLDINGS_COLUMNS, F.lit(current_load).cast("bigint").alias("_load"))
     )
     kept = both.where(F.col("series_id").isNotNull() & F.col("period_end_date").isNotNull())
-    return latest_per_key(kept, ["series_id", "period_end_date"], _holdings_order("_load"),
+    return latest_per_key(kept, ["series_id", "period_end_date"], holdings_order("_load"),
                           list(HOLDINGS_COLUMNS))
 
 

@@ -24,12 +24,16 @@ from navpanel.constants import (
 )
 from navpanel.functions.dates import archive_date, index_file_quarter
 from navpanel.operators import calendar, prospectus, upsert
-from navpanel.operators.holdings import split_candidates
+from navpanel.operators.holdings import holdings_candidates, split_candidates
+from navpanel.operators.selection import archive_incremental, index_incremental, series_filter
 from navpanel.plans.panel_plan import PanelPlan, build_panel
 from navpanel.plans.warehouse import Warehouse
 from navpanel.sources.filings import missing_filings
 from navpanel.sources.tables import FundInputs
 
+# One filing as an index file of one quarter lists it.
+FILING_KEY = ("txt_endpoint", "filing_type", "source_quarter")
+
 PANEL_SCHEMA = T.StructType(
     [
         T.StructField(c, T.LongType() if c == "cik_impute" else T.DateType() if c == "quarter_end_date"
@@ -76,6 +80,45 @@ def _dates(wh: Warehouse, start_year: int) -> DataFrame:
     return calendar.dates_dimension(wh.spark, parts, start_year)
 
 
+def _outcomes(lines: DataFrame, rejects: DataFrame, missing: DataFrame) -> DataFrame:
+    """What became of each selected filing: a reject reason, 'missing_text', or null once read."""
+    columns = [*FILING_KEY, "filing_date", "reason"]
+    no_reason, no_date = F.lit(None).cast("string"), F.lit(None).cast("date")
+    every = (
+        lines.withColumn("reason", no_reason).select(*columns)
+        .unionByName(missing.withColumn("reason", F.lit("missing_text")).select(*columns))
+        .unionByName(rejects.withColumn("filing_date", no_date).select(*columns))
+    )
+    return every.groupBy(*FILING_KEY).agg(F.min("filing_date").alias("filing_date"), F.max("reason").alias("reason"))
+
+
+def open_rejects(log: DataFrame) -> DataFrame:
+    """Filings whose latest outcome is a reject or a missing text."""
+    columns = [*FILING_KEY, "filing_date", "reason", "load_id"]
+    return upsert.latest_per_key(log, list(FILING_KEY), ["load_id", "reason"], columns).where("reason is not null")
+
+
+def _load_candidates(wh: Warehouse, load_id: int, candidates: DataFrame, lines: DataFrame,
+                     missing: DataFrame, start_year: int) -> DataFrame:
+    """Append the candidates' holdings and every filing's outcome, publish the tables, commit."""
+    staged = wh.stage("holdings_candidates", candidates, load_id)
+    rejected = staged.where(F.col("reason").isNotNull()).select(*FILING_KEY, "reason")
+    wh.append("rejects", _outcomes(lines, rejected, missing), load_id)
+    wh.append("holdings", split_candidates(staged)[0].select(*HOLDINGS_COLUMNS), load_id)
+    wh.commit("log", ["holdings", "rejects"], load_id)
+    wh.publish("holdings", upsert.stored_holdings_current(wh.log("holdings")).select(*HOLDINGS_COLUMNS),
+               load_id)
+    wh.publish("rejects", open_rejects(wh.log("rejects")), load_id)
+    wh.publish("dates", _dates(wh, start_year), load_id)
+    wh.commit("table", ["holdings", "rejects", "dates"], load_id)
+    return wh.table("holdings")
+
+
+def _names(files: DataFrame, column: str) -> list[str]:
+    """Names of the chosen quarterly files, four a year, so that scans can skip the others."""
+    return [row[0] for row in files.select(column).collect()]
+
+
 def holdings_load(inputs: FundInputs, wh: Warehouse, load_id: int | None = None,
                   mark: dt.date | None = None, full_refresh: bool = False,
                   start_year: int = PROSPECTUS_START_YEAR, **options) -> DataFrame:
@@ -85,19 +128,42 @@ def holdings_load(inputs: FundInputs, wh: Warehouse, load_id: int | None = None,
         mark = marks(wh, start_year).holdings
     index = inputs.filing_index
     if not full_refresh:
-        index = index.where(index_file_quarter(F.col("source_file")) >= F.lit(mark))
+        index = index.where(F.col("source_file").isin(_names(index_incremental(index, mark), "source_file")))
     plan = PanelPlan(inputs.replace(filing_index=index), start_year=start_year, **options)
-    staged = wh.stage("holdings_candidates", plan.holdings_extract.candidates, load_id)
-    rows, rejects = split_candidates(staged)
-    wh.append("rejects", rejects, load_id)
-    wh.append("missing", missing_filings(plan.selected, inputs.filings), load_id)
-    wh.append("holdings", rows.select(*HOLDINGS_COLUMNS), load_id)
-    wh.commit("log", ["holdings", "rejects", "missing"], load_id)
-    wh.publish("holdings", upsert.stored_holdings_current(wh.log("holdings")).select(*HOLDINGS_COLUMNS),
-               load_id)
-    wh.publish("dates", _dates(wh, start_year), load_id)
-    wh.commit("table", ["holdings", "dates"], load_id)
-    return wh.table("holdings")
+    return _load_candidates(wh, load_id, plan.holdings_extract.candidates, plan.selected,
+                            missing_filings(plan.selected, inputs.filings), start_year)
+
+
+def rejects_retry(wh: Warehouse, late_filings: DataFrame, watch_series: DataFrame,
+                  start_year: int = PROSPECTUS_START_YEAR, all_series: bool = False) -> DataFrame:
+    """Load the filings that earlier loads rejected or missed and whose texts have landed since.
+
+    Only texts of such filings are read.  Loaded filings leave the rejects table; those
+    that fail again stay with their new reason.  Returns the published holdings table.
+    """
+    load_id = wh.next_load_id()
+    lines = open_rejects(wh.log("rejects")).select(*FILING_KEY, "filing_date").join(
+        late_filings.select("txt_endpoint"), "txt_endpoint", "left_semi")
+    candidates = holdings_candidates(lines, late_filings, watch_series, all_series)
+    return _load_candidates(wh, load_id, candidates, lines, lines.limit(0), start_year)
+
+
+def holdings_backfill(inputs: FundInputs, wh: Warehouse, start_year: int = PROSPECTUS_START_YEAR,
+                      **options) -> DataFrame:
+    """Load the whole history of watched funds that the holdings log does not know yet.
+
+    Incremental loads never read the index files before the mark, so a fund put on the
+    watchlist lacks its past.  Every index file is read, but texts are searched for the
+    new funds only.  Returns the published holdings table.
+    """
+    load_id = wh.next_load_id()
+    known = wh.log("holdings").select("series_id").distinct()
+    new_funds = inputs.watch_series.join(known, "series_id", "left_anti")
+    plan = PanelPlan(inputs, start_year=start_year, **options)
+    candidates = holdings_candidates(plan.selected, inputs.filings, inputs.watch_series, plan.all_series,
+                                     plan.text_partitions, only_series=new_funds)
+    missing = missing_filings(plan.selected, inputs.filings)
+    return _load_candidates(wh, load_id, candidates, missing, missing, start_year)
 
 
 def prospectus_load(inputs: FundInputs, wh: Warehouse, load_id: int | None = None,
@@ -106,31 +172,35 @@ def prospectus_load(inputs: FundInputs, wh: Warehouse, load_id: int | None = Non
                     **options) -> DataFrame:
     """Load prospectus rows from archives at or past the mark; return the published table.
 
-    The new archives are pivoted once; the pivot feeds both the prospectus log
-    and an entities log, and the entities table is the latest row per class of
-    that log, so each class shows its latest fund and company however old the
-    archives a run reads.  Only the first load into a warehouse without an
-    entities log pivots every archive for it.
+    The new archives are pivoted once, for all funds.  The watched ones go to the
+    prospectus log; all go to an entities log.  The entities table is the latest row
+    per class of that log for the funds watched now, so it also names the classes of a
+    fund that joined the watchlist after its last archive was read.  Only the first
+    load into a warehouse without an entities log pivots every archive for it.
     """
     load_id = load_id or wh.next_load_id()
     if mark is None:
         mark = marks(wh, start_year).prospectus
     subs, nums = inputs.submissions, inputs.num_facts
     if not full_refresh:
-        subs = subs.where(archive_date(F.col("archive")) >= F.lit(mark))
-        nums = nums.where(archive_date(F.col("archive")) >= F.lit(mark))
-    new = PanelPlan(inputs.replace(submissions=subs, num_facts=nums), start_year=start_year, **options)
+        names = _names(archive_incremental(subs, nums, mark), "archive")
+        subs, nums = subs.where(F.col("archive").isin(names)), nums.where(F.col("archive").isin(names))
+    every_fund = options | {"all_series": True}
+    all_series = options.get("all_series", False)
+    new = PanelPlan(inputs.replace(submissions=subs, num_facts=nums), start_year=start_year, **every_fund)
     pivot = wh.stage("prospectus_pivot", new.pivot, load_id)
     if full_refresh or not wh.committed("log", "entities"):
-        entity_rows = PanelPlan(inputs, start_year=start_year, **options).entity_rows
+        entity_rows = PanelPlan(inputs, start_year=start_year, **every_fund).entity_rows
     else:
         entity_rows = prospectus.entity_rows(pivot)
-    wh.append("prospectus", prospectus.prospectus_rows(pivot).select(*PROSPECTUS_COLUMNS, "series_id"), load_id)
+    watched = series_filter(pivot, inputs.watch_series, all_series, column="series")
+    wh.append("prospectus", prospectus.prospectus_rows(watched).select(*PROSPECTUS_COLUMNS, "series_id"), load_id)
     wh.append("entities", entity_rows, load_id)
     wh.commit("log", ["prospectus", "entities"], load_id)
     table = wh.prospectus_current().select(*PROSPECTUS_COLUMNS)
     wh.publish("prospectus", table, load_id)
-    wh.publish("entities", upsert.entities_upsert(wh.log("entities")), load_id)
+    wh.publish("entities", upsert.entities_upsert(
+        series_filter(wh.log("entities"), inputs.watch_series, all_series)), load_id)
     wh.publish("dates", _dates(wh, start_year), load_id)
     wh.commit("table", ["prospectus", "entities", "dates"], load_id)
     wh.publish("quarters", calendar.quarters_dimension(wh.table("prospectus"), drop_partial_quarter), load_id)
@@ -203,6 +273,6 @@ def incremental_refresh(inputs: FundInputs, wh: Warehouse, split: dt.date = dt.d
 
 
 __all__ = [
-    "HOLDINGS_FLOOR", "Marks", "full_run", "holdings_load", "incremental_refresh", "marks",
-    "prospectus_load", "read_panel_csv", "through_quarter", "warehouse_for", "write_panel_csv",
+    "HOLDINGS_FLOOR", "Marks", "full_run", "holdings_backfill", "holdings_load", "incremental_refresh", "marks",
+    "open_rejects", "prospectus_load", "read_panel_csv", "rejects_retry", "through_quarter", "warehouse_for", "write_panel_csv",
 ]

@@ -7,7 +7,7 @@ the loads, which feed it the published tables instead.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -31,7 +31,7 @@ class PanelPlan:
     all_series: bool = False
     start_year: int = PROSPECTUS_START_YEAR
     drop_partial_quarter: bool = False
-    extra: dict = field(default_factory=dict)
+    text_partitions: int | None = None  # deal listed texts to so many tasks before parsing
 
     # Holdings side -----------------------------------------------------------
     @cached_property
@@ -44,7 +44,8 @@ class PanelPlan:
 
     @cached_property
     def holdings_extract(self) -> HoldingsExtract:
-        return extract_holdings(self.selected, self.inputs.filings, self.inputs.watch_series, self.all_series)
+        return extract_holdings(self.selected, self.inputs.filings, self.inputs.watch_series,
+                                self.all_series, self.text_partitions)
 
     @property
     def holdings_rows(self) -> DataFrame:

@@ -10,8 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from navpanel.constants import NPORT_FORMS
-from navpanel.operators import calendar, filings as filing_ops, upsert
+from navpanel.operators import calendar, filings as filing_ops, fund_groups, holdings_audit, upsert
 from navpanel.operators.selection import (
     archive_incremental as choose_archives,
     cik_filter as keep_watched_companies,
@@ -26,7 +25,7 @@ from navpanel.operators.selection import (
 )
 from navpanel.plans.panel_plan import PanelPlan, build_panel, panel_stages
 from navpanel.sources import archives, filings as filing_sources, index
-from navpanel.sources.tables import FundInputs
+from navpanel.sources.tables import FundInputs, read_table
 
 
 def _plan(spark: SparkSession, folder: str, **options) -> PanelPlan:
@@ -138,8 +137,7 @@ def series_filter(spark: SparkSession, folder: str) -> DataFrame:
 
 def nport_net_assets(spark: SparkSession, folder: str) -> DataFrame:
     p = _plan(spark, folder)
-    scanned = filing_sources.filing_scan(p.index_rows, p.inputs.filings, NPORT_FORMS)
-    return filing_ops.nport_net_assets(scanned)
+    return filing_ops.nport_net_assets(p.index_rows, p.inputs.filings)
 
 
 def nq_net_assets(spark: SparkSession, folder: str) -> DataFrame:
@@ -316,3 +314,43 @@ def panel_csv(spark: SparkSession, folder: str) -> DataFrame:
     path = fresh_folder(spark, "panel-csv")
     jobs.write_panel_csv(fund_panel(spark, folder), path)
     return jobs.read_panel_csv(spark, path).orderBy("series_id", "quarter_end_date")
+
+
+def rejects_retry(spark: SparkSession, folder: str) -> DataFrame:
+    """Holdings table after reloading rejected and missing filings whose texts landed late."""
+    from navpanel.plans import jobs
+    from navpanel.plans.warehouse import Warehouse
+    from navpanel.session import fresh_folder
+
+    logs = {"holdings": read_table(spark, folder, "stored_holdings"), "rejects": read_table(spark, folder, "stored_rejects")}
+    return jobs.rejects_retry(Warehouse(spark, fresh_folder(spark, "rejects-retry"), logs),
+                              read_table(spark, folder, "late_filings"), read_table(spark, folder, "watch_series"))
+
+
+# Comparisons and checks -------------------------------------------------------------------
+
+def index_group_panel(spark: SparkSession, folder: str) -> DataFrame:
+    return fund_groups.index_group_panel(fund_panel(spark, folder), read_table(spark, folder, "watch_series"))
+
+
+def index_fee_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    return fund_groups.index_fee_ranking(fund_panel(spark, folder), read_table(spark, folder, "watch_series"))
+
+
+def fee_elasticity(spark: SparkSession, folder: str) -> DataFrame:
+    return fund_groups.fee_elasticity(fund_panel(spark, folder))
+
+
+def holdings_versions(spark: SparkSession, folder: str) -> DataFrame:
+    p = _plan(spark, folder)
+    return holdings_audit.holdings_versions(p.inputs.stored_holdings, p.holdings_rows)
+
+
+def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    p = _plan(spark, folder)
+    return holdings_audit.load_reconciliation(p.selected, p.inputs.filings, p.holdings_extract.candidates)
+
+
+def holdings_class_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    return holdings_audit.holdings_class_rollup(
+        holdings_rows(spark, folder), read_table(spark, folder, "class_net_assets"))

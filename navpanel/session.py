@@ -56,17 +56,3 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
     ``max_rows + 1`` rows, so a large side is not counted in full.
     """
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
-def spread_over_cores(df: DataFrame, source: DataFrame, key: str) -> DataFrame:
-    """Hash-spread ``df`` over every core when its input scan has fewer partitions.
-
-    CPU-heavy row work (parsing filing texts) runs one task per scan partition;
-    a few large files or row groups would leave most cores idle.  A scan of many
-    files already has enough partitions and is left alone, so no shuffle of texts
-    is added where it would not pay.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if source.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, key)

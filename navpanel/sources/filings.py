@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from navpanel.constants import HOLDINGS_FORMS
+from navpanel.session import broadcast_if_small
 
 LINE_KEY = ("txt_endpoint", "filing_type", "filing_date", "source_quarter")
 
@@ -16,8 +17,11 @@ def holdings_lines(index_rows: DataFrame, forms=HOLDINGS_FORMS) -> DataFrame:
 
 
 def filing_scan(index_rows: DataFrame, filings: DataFrame, forms=HOLDINGS_FORMS) -> DataFrame:
-    """Each holdings-form index line with the text landed at its path."""
-    lines = holdings_lines(index_rows, forms)
+    """Each holdings-form index line with the text landed at its path.
+
+    The lines are broadcast while their count is small, so the texts stay in place.
+    """
+    lines = broadcast_if_small(holdings_lines(index_rows, forms))
     return lines.join(filings.select("txt_endpoint", "content"), "txt_endpoint", "inner").select(
         *LINE_KEY, "content"
     )

@@ -41,7 +41,7 @@ def _holdings_merge(inputs: FundInputs, wh: Warehouse, first_id: int, options: d
         rows_in = selected_lines(index_scan(batch), inputs.watch_ciks,
                                  all_companies=options.get("all_companies", False))
         candidates = holdings_candidates(rows_in, inputs.filings, inputs.watch_series,
-                                         options.get("all_series", False))
+                                         options.get("all_series", False), options.get("text_partitions"))
         rows, rejects = split_candidates(wh.stage("holdings_candidates", candidates, load_id))
         wh.append("holdings", rows.select(*HOLDINGS_COLUMNS), load_id)
         wh.append("rejects", rejects, load_id)

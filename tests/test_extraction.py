@@ -67,13 +67,13 @@ def test_repeated_series_id_keeps_first(spark):
 @pytest.mark.parametrize("kind", ["lf", "crlf"])
 def test_nq_net_assets(spark, name, body, first, second, kind):
     text = variants(HEADER)[kind] + "<DOCUMENT>\n<TEXT>\n<html><body>" + body + "</body></html>\n"
-    got = {r.series_id: r.nq_net_assets for r in parse_documents(docs(spark, text)).collect()}
+    got = {r.series_id: r.nq_net_assets for r in parse_documents(docs(spark, text), None, all_series=True).collect()}
     assert got == {"S000000001": first, "S000000002": second}
 
 
 def test_nq_raw_cell_kept(spark):
     text = HEADER + "<p>Acme Growth Fund</p><table><tr><td>Net Assets</td><td>$1,234.56</td></tr></table>"
-    row = [r for r in parse_documents(docs(spark, text)).collect() if r.series_id == "S000000001"][0]
+    row = [r for r in parse_documents(docs(spark, text), None, all_series=True).collect() if r.series_id == "S000000001"][0]
     assert row.raw_cell == "$1,234.56" and row.nq_net_assets == 123456.0
 
 
@@ -91,7 +91,7 @@ NPORT_BODY = "<fundInfo><totAssets>20.00</totAssets><netAssets>12.50</netAssets>
     ],
 )
 def test_nport_net_assets(spark, body, expected):
-    row = parse_documents(docs(spark, HEADER + body, nq=False, nport=True)).first()
+    row = parse_documents(docs(spark, HEADER + body, nq=False, nport=True), None, all_series=True).first()
     assert row.nport_net_assets == expected
 
 

@@ -37,6 +37,38 @@ def test_full_refresh_equals_upsert(spark, inputs, tmp_path):
     assert same(pros, PanelPlan(inputs).prospectus)
 
 
+def test_rejects_do_not_grow_on_a_rerun(spark, inputs, tmp_path):
+    wh = jobs.warehouse_for(inputs, str(tmp_path / "wh"))
+    jobs.holdings_load(inputs, wh, full_refresh=True)
+    first = wh.table("rejects").drop("load_id")
+    jobs.holdings_load(inputs, wh, full_refresh=True)
+    assert first.count() > 0 and same(wh.table("rejects").drop("load_id"), first)
+
+
+def test_late_texts_are_loaded_by_a_retry(spark, inputs, tmp_path):
+    late = inputs.filings.where("crc32(txt_endpoint) % 2 = 0")
+    early = inputs.replace(filings=inputs.filings.where("crc32(txt_endpoint) % 2 = 1"))
+    wh = jobs.warehouse_for(inputs, str(tmp_path / "wh"))
+    jobs.holdings_load(early, wh, full_refresh=True)
+    retried = jobs.rejects_retry(wh, late, inputs.watch_series)
+    full = jobs.warehouse_for(inputs, str(tmp_path / "full"))
+    assert same(retried, jobs.holdings_load(inputs, full, full_refresh=True))
+    assert same(wh.table("rejects").drop("load_id"), full.table("rejects").drop("load_id"))
+
+
+def test_funds_that_join_the_watchlist(spark, inputs, tmp_path):
+    """Their history is backfilled and all their classes are named, as if always watched."""
+    before = inputs.replace(watch_series=inputs.watch_series.where("series_id not like '%1'"),
+                            stored_holdings=inputs.stored_holdings.limit(0))
+    wh = jobs.warehouse_for(before, str(tmp_path / "wh"))
+    jobs.holdings_load(before, wh, full_refresh=True)
+    jobs.prospectus_load(before, wh)
+    after = before.replace(watch_series=inputs.watch_series)
+    assert same(jobs.holdings_backfill(after, wh), PanelPlan(after).holdings)
+    jobs.prospectus_load(after, wh)
+    assert same(wh.table("entities"), PanelPlan(after).entities)
+
+
 def test_restart_after_stop_gives_same_panel(spark, inputs, tmp_path):
     clean = jobs.full_run(inputs, jobs.warehouse_for(inputs, str(tmp_path / "clean")))
     wh = jobs.warehouse_for(inputs, str(tmp_path / "stopped"))

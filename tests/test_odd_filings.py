@@ -63,3 +63,15 @@ def test_damaged_archives_are_reported_and_others_read(spark, tmp_path):
     assert read_archives(spark, str(tmp_path))[0].groupBy("archive").count().collect() == [("2014-03-31.zip", 500)]
     rejects = {r["archive"]: r["reason"] for r in archive_rejects(spark, str(tmp_path)).collect()}
     assert set(rejects) == {"2014-06-30.zip", "2014-09-30.zip"} and all(rejects.values())
+
+
+@pytest.mark.parametrize("cells, expected", [
+    ("<td><table><tr><td>note</td></tr></table>2,000</td>", 2000.0),
+    ("<td>x<table><tr><td>1</td><td>2</td></tr><tr><th>3</th></tr></table></td><td>4,000</td>", 4000.0),
+    ("<td><table><tr><td><table><tr><td>1</td></tr></table></td></tr></table>5,000<td>6</td>", 15000.0),
+    ("<td><table><tr><td>note</table><td>7,000", 7000.0),
+])
+def test_cells_that_hold_tables(spark, cells, expected):
+    body = f"Acme Fund<p>Acme Fund</p><table><tr><td>Net Assets</td>{cells}</tr></table>"
+    series = F.array(F.struct(F.lit("S1").alias("series_id"), F.lit("Acme Fund").alias("series_name")))
+    assert value(spark, body, lambda c: nq_net_assets(c, series))[0]["net_assets"] == expected

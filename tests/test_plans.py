@@ -3,6 +3,10 @@
 import os
 
 from navpanel import reports
+from navpanel.operators.filings import nport_net_assets
+from navpanel.plans.panel_plan import PanelPlan
+from navpanel.sources.filings import filing_scan
+from navpanel.sources.tables import FundInputs
 
 
 def plan_text(df):
@@ -38,26 +42,13 @@ def exchanges_carrying(df, column):
     return found
 
 
-def _inputs_with_wide_filings(spark, data_root, tmp_path, parts):
-    from navpanel.sources.tables import FundInputs
-
+def test_texts_move_only_when_asked_to(spark, data_root):
     inputs = FundInputs.from_folder(spark, os.path.join(data_root, "sf0.001"))
-    path = str(tmp_path / f"filings{parts}")
-    inputs.filings.repartition(parts).write.parquet(path)
-    return inputs.replace(filings=spark.read.parquet(path))
-
-
-def test_holdings_rows_do_not_shuffle_texts_of_a_wide_scan(spark, data_root, tmp_path):
-    from navpanel.plans.panel_plan import PanelPlan
-
-    cores = spark.sparkContext.defaultParallelism
-    plan = PanelPlan(_inputs_with_wide_filings(spark, data_root, tmp_path, cores * 2))
-    assert exchanges_carrying(plan.holdings_rows, "content") == []
-
-
-def test_texts_of_a_narrow_scan_are_spread_once(spark, data_root):
-    df = reports.holdings_rows(spark, os.path.join(data_root, "sf0.001"))
-    assert len(exchanges_carrying(df, "content")) == 1
+    assert exchanges_carrying(PanelPlan(inputs).holdings_rows, "content") == []
+    assert len(exchanges_carrying(PanelPlan(inputs, text_partitions=3).holdings_rows, "content")) == 1
+    plan = PanelPlan(inputs)
+    assert exchanges_carrying(nport_net_assets(plan.index_rows, inputs.filings), "content") == []
+    assert exchanges_carrying(filing_scan(plan.index_rows, inputs.filings), "content") == []
 
 
 def test_fact_scan_receives_the_tag_filter(spark, data_root):

@@ -16,7 +16,7 @@ def _nq(spark, header, body):
         for r in parse_documents(spark.createDataFrame(
             [("f.txt", header + body, True, False)],
             "txt_endpoint string, content string, listed_nq boolean, listed_nport boolean",
-        )).collect()
+        ), None, all_series=True).collect()
     }
 
 
