@@ -2,8 +2,7 @@
 
 Word runs chosen by their hashes (*seeds*) are joined to the first text that has them.
 The seeds that two texts share in the same order form chains, scored by the words they
-cover less a cost for gaps; the best chain up to each seed is looked up in a Fenwick
-tree.  Each chain's ends are then aligned word by word.
+cover less a cost for gaps.  Each chain's ends are then aligned word by word.
 """
 
 from __future__ import annotations
@@ -62,33 +61,22 @@ def _seeds(documents: DataFrame) -> DataFrame:
 def best_chains(here: np.ndarray, there: np.ndarray, least: float) -> list[list[int]]:
     """Chains of matches that move forward in both texts, best first, each match in one.
 
-    ``here`` (ascending) and ``there`` are word places.  A Fenwick tree over ``there`` holds
-    the best score of any chain that ends at or before a place; as the gap cost is linear,
-    what a chain costs to extend splits into a part for each end.
+    ``here`` (ascending) and ``there`` are word places.  Every match that lies at most
+    LONGEST_GAP words back in both texts is tried as the one before; these are few, as a
+    place has one match.  So a long chain further back never hides a nearer one.
     """
-    order = np.lexsort((-there, here))
-    rank = np.unique(there, return_inverse=True)[1] + 1
-    x, y, rank = here.tolist(), there.tolist(), rank.tolist()
-    size = max(rank)
-    tree: list[tuple[float, int]] = [(-1e18, -1)] * (size + 1)
-    score, before = [0.0] * len(x), [-1] * len(x)
-    for i in order.tolist():
-        best, at = (-1e18, -1), rank[i] - 1
-        while at > 0:
-            if tree[at] > best:
-                best = tree[at]
-            at &= at - 1
-        score[i], j = float(SEED), best[1]
-        if j >= 0 and x[i] > x[j] and max(x[i] - x[j], y[i] - y[j]) <= LONGEST_GAP:
-            new = min(SEED, x[i] - x[j], y[i] - y[j])
-            gained = score[j] + new - GAP_COST * (abs((x[i] - x[j]) - (y[i] - y[j])) + max(0, x[i] - x[j] - SEED))
-            if gained > score[i]:
-                score[i], before[i] = gained, j
-        entry, at = (score[i] + GAP_COST * (x[i] + y[i]), i), rank[i]
-        while at <= size:
-            if entry > tree[at]:
-                tree[at] = entry
-            at += at & -at
+    x, y = here.tolist(), there.tolist()
+    score, before = [float(SEED)] * len(x), [-1] * len(x)
+    oldest = 0
+    for i in range(len(x)):
+        while x[i] - x[oldest] > LONGEST_GAP:
+            oldest += 1
+        for j in range(oldest, i):  # of equal ones the first, which is least shifted
+            on, over = x[i] - x[j], y[i] - y[j]
+            if on > 0 and 0 < over <= LONGEST_GAP:
+                gained = score[j] + min(SEED, on, over) - GAP_COST * (abs(on - over) + max(0, on - SEED))
+                if gained > score[i]:
+                    score[i], before[i] = gained, j
     used, chains = [False] * len(x), []
     for i in sorted(range(len(x)), key=score.__getitem__, reverse=True):
         if score[i] < least:

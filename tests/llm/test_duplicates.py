@@ -85,6 +85,14 @@ def test_a_chain_moves_forward_in_both_texts():
     assert best_chains(here, there, 7.0) == [[0, 1, 3, 4]]
 
 
+def test_a_long_passage_does_not_hide_the_next_one(spark):
+    chance = random.Random(5)
+    long, short = _words(chance, 500, 10**9), _words(chance, 80, 10**9)
+    texts = [(i, " ".join(long + _words(chance, 100, 10**9) + short)) for i in (1, 2)]
+    found = repeated_passages(_documents(spark, texts)).orderBy("start").collect()
+    assert [(r["doc_id"], r["source_id"], r["n_words"]) for r in found] == [(2, 1, 500), (2, 1, 80)]
+
+
 def test_passages_are_found_and_cut_at_word_ends(spark):
     chance = random.Random(3)
     passage = _words(chance, 70, 10**9)
