@@ -3,6 +3,9 @@
 Word runs chosen by their hashes (*seeds*) are joined to the first text that has them.
 The seeds that two texts share in the same order form chains, scored by the words they
 cover less a cost for gaps.  Each chain's ends are then aligned word by word.
+
+Where the seeds of a passage lead to different texts, each with a fragment of it, no chain
+spans it.  So runs of the full length that no chain covers are looked up as a whole.
 """
 
 from __future__ import annotations
@@ -12,7 +15,8 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from navpanel.llm.shared import stored
@@ -28,6 +32,8 @@ GAP_COST = 0.1
 LONGEST_GAP = 60
 #: Bytes beyond a chain's ends that are read to align them.
 MARGIN = 400
+#: Tables that rule out hashes have two to the power of this many bits (16 MB).
+MARKS = 27
 
 
 def _seeds(documents: DataFrame) -> DataFrame:
@@ -58,6 +64,69 @@ def _seeds(documents: DataFrame) -> DataFrame:
     return texts.mapInArrow(choose, "seed long, doc_id long, word int, start int, end int")
 
 
+def _marks(hashes: DataFrame) -> np.ndarray:
+    """A table of 2**MARKS bits with one set for each hash: bounded, however many there are."""
+    place = F.col(hashes.columns[0]).bitwiseAND((1 << MARKS) - 1)
+    bits = hashes.groupBy(F.shiftright(place, 6).alias("at")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast({hashes.columns[0]} & 63 as int))")).alias("bits"))
+    found, marks = bits.toArrow(), np.zeros(1 << MARKS - 6, np.int64)
+    marks[found["at"].to_numpy()] = found["bits"].to_numpy()
+    return marks.view(np.uint64)
+
+
+def _marked(marks: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether each hash may be among those marked; never false for one that is."""
+    place = hashes & np.uint64((1 << MARKS) - 1)
+    return (marks[(place >> np.uint64(6)).astype(np.int64)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
+def _whole_runs(documents: DataFrame, first: DataFrame, found: DataFrame, words: int) -> DataFrame:
+    """Stretches whose runs of ``words`` words all stand in one earlier text, outside ``found``.
+
+    Each run leads to the first text that has all of it.  A run can only be shared if the
+    least seed of every NEAR neighbours in it is, which rules out most places unread.
+    """
+    context = documents.sparkSession.sparkContext
+    seeds = context.broadcast(_marks(first.select("seed")))
+
+    def runs_of(wanted: Broadcast | None):
+        def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in chain.from_iterable(map(slices, batches)):
+                data, offsets = text_bytes(batch["text"])
+                starts, ends, (hashes,), firsts = scan(data, offsets, ALPHANUMERIC)
+                runs, short = sequence_hashes(hashes, words), sequence_hashes(hashes, SEED)
+                text = np.repeat(np.arange(len(batch)), np.diff(firsts))
+                open_ = text[: len(runs)] == text[len(text) - len(runs) :]
+                windows = words - SEED - NEAR + 2
+                if len(runs) and windows > 0:
+                    least = np.lib.stride_tricks.sliding_window_view(short, NEAR).min(axis=1)
+                    missing = np.concatenate(([0], np.cumsum(~_marked(seeds.value, least))))
+                    open_ &= missing[windows:][: len(runs)] == missing[: len(runs)]
+                if wanted is not None:
+                    open_ &= _marked(wanted.value, runs)
+                place = np.flatnonzero(open_)
+                of = text[place]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(runs[place].view(np.int64)), batch["doc_id"].take(pa.array(of)), pa.array((place - firsts[of]).astype(np.int32)),
+                     pa.array(starts[place] - offsets[of]), pa.array(ends[place + words - 1] - offsets[of])],
+                    ["run", "doc_id", "word", "start", "end"])
+
+        texts = documents.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+        return texts.mapInArrow(choose, "run long, doc_id long, word int, start long, end long")
+
+    covered = found.select(F.lit(None).cast("long").alias("run"), "doc_id", F.lit(None).cast("int").alias("word"), "start", "end")
+    before = Window.partitionBy("doc_id").orderBy("start", F.col("run").isNotNull())
+    reach = F.coalesce(F.max(F.when(F.col("run").isNull(), F.col("end"))).over(before), F.lit(0))
+    missed = runs_of(None).union(covered).withColumn("reach", reach).where("run is not null and end > reach").drop("reach")
+    missed = stored(missed, "runs-outside-chains")
+    holders = runs_of(context.broadcast(_marks(missed.select("run")))).groupBy("run").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last"))
+    holders = stored(holders.where("source_id < last").drop("last"), "first-holders")  # a plain table, so that a common run's join can be split
+    shared = missed.join(holders, "run").where("source_id < doc_id")
+    order = Window.partitionBy("doc_id", "source_id").orderBy("word")
+    stretch = F.sum(F.when(F.col("word") - F.lag("word").over(order) <= 1, 0).otherwise(1)).over(order)
+    return shared.withColumn("stretch", stretch).groupBy("doc_id", "source_id", "stretch").agg(
+        F.min("start").alias("start"), F.max("end").alias("end"), (F.max("word") - F.min("word") + words).cast("long").alias("n_words")).drop("stretch")
+
+
 def best_chains(here: np.ndarray, there: np.ndarray, least: float) -> list[list[int]]:
     """Chains of matches that move forward in both texts, best first, each match in one.
 
@@ -201,19 +270,21 @@ def repeated_passages(documents: DataFrame, words: int = 50) -> DataFrame:
     it), ``start`` and ``end`` (UTF-8 byte offsets in the text of ``doc_id``) and ``n_words``.
 
     Each seed leads to its first document only, so a passage in n documents gives n - 1
-    rows.  Null, empty and shorter texts have none; a passage repeated in one document
+    rows.  Where fragments of a passage stand in several earlier documents, the rows of its
+    parts may overlap; every run of ``words`` equal words is within a row.  Null, empty and shorter texts have none; a passage repeated in one document
     alone does not count.  Rows with a null doc_id are left out, and rows with equal
     doc_id are one document.  Other columns are ignored.
     """
     seeds = stored(_seeds(documents), "seeds")
     place = F.struct("doc_id", "word", "start", "end")
     first = seeds.groupBy("seed").agg(F.min(place).alias("first"), F.max("doc_id").alias("last"))
-    first = first.where("first.doc_id < last").select("seed", "first")
+    first = stored(first.where("first.doc_id < last").select("seed", "first"), "shared-seeds")
     matches = seeds.join(first, "seed").where("doc_id > first.doc_id").select(
         "doc_id", "word", "start", "end", F.col("first.doc_id").alias("source_id"), F.col("first.word").alias("source_word"),
         F.col("first.start").alias("source_start"), F.col("first.end").alias("source_end"))
     chains = stored(_chained(matches, words - 2 * NEAR), "chains")
-    return _aligned(chains, documents, words).distinct()
+    found = stored(_aligned(chains, documents, words).distinct(), "passages")
+    return found.unionByName(_whole_runs(documents, first, found, words))
 
 
 def without_repeated_passages(documents: DataFrame, words: int = 50) -> DataFrame:

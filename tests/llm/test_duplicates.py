@@ -93,6 +93,19 @@ def test_a_long_passage_does_not_hide_the_next_one(spark):
     assert [(r["doc_id"], r["source_id"], r["n_words"]) for r in found] == [(2, 1, 500), (2, 1, 80)]
 
 
+def test_a_passage_whose_fragments_stand_in_earlier_texts(spark):
+    chance = random.Random(6)
+    passage = _words(chance, 60, 10**9)
+    around = lambda: _words(chance, 40, 10**9)
+    fragments = [(i + 1, " ".join(around() + passage[i * 10 : i * 10 + 20] + around())) for i in range(5)]
+    before, after = around(), around()
+    documents = _documents(spark, [*fragments, (8, " ".join(around() + passage + around())), (9, " ".join(before + passage + after))])
+    found = repeated_passages(documents).collect()
+    assert [(r["doc_id"], r["source_id"], r["n_words"]) for r in found] == [(9, 8, 60)]
+    kept = {r["doc_id"]: r["text"] for r in without_repeated_passages(documents).collect()}
+    assert kept[9].split() == before + after
+
+
 def test_passages_are_found_and_cut_at_word_ends(spark):
     chance = random.Random(3)
     passage = _words(chance, 70, 10**9)
