@@ -24,6 +24,8 @@ from navpanel.llm.words import ALPHANUMERIC, prefix, scan, slices, suffix, text_
 BUCKETS = 1 << 18
 #: A document is tagged in runs of this many words, which cover all of it.
 RUN = 64
+#: Bytes of text that are tagged at a time.
+SLICE = 1 << 20
 #: Forms of a word that the field looks at.
 FORMS = (whole, prefix(4), prefix(5), prefix(6), suffix(4))
 #: Log-likelihood ratio from which a word form can explain toxic documents.
@@ -167,6 +169,18 @@ def learn_from(texts: pa.Array, toxic: np.ndarray) -> ToxicityField:
     return model
 
 
+def _scores(model: ToxicityField, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Each text's score, then the chance of each word, its byte range and each text's first word."""
+    starts, ends, forms, firsts = _word_forms(texts)
+    places, runs = _places(firsts)
+    chances = model.marginals((forms & np.uint64(BUCKETS - 1)).astype(np.int64), places, runs)
+    scores = np.zeros(len(texts))
+    filled = np.flatnonzero(np.diff(firsts))
+    if len(filled):
+        scores[filled] = np.maximum.reduceat(chances, firsts[filled])
+    return scores, chances, starts, ends, firsts
+
+
 def toxicity(documents: DataFrame, model: ToxicityField) -> DataFrame:
     """``doc_id``, ``score`` and ``spans`` of every row, from its whole text alone.
 
@@ -179,14 +193,8 @@ def toxicity(documents: DataFrame, model: ToxicityField) -> DataFrame:
     span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chain.from_iterable(map(slices, batches)):
-            starts, ends, forms, firsts = _word_forms(batch["text"])
-            places, runs = _places(firsts)
-            chances = shared.value.marginals((forms & np.uint64(BUCKETS - 1)).astype(np.int64), places, runs)
-            scores = np.zeros(len(batch))
-            filled = np.flatnonzero(np.diff(firsts))
-            if len(filled):
-                scores[filled] = np.maximum.reduceat(chances, firsts[filled])
+        for batch in chain.from_iterable(slices(b, size=SLICE) for b in batches):
+            scores, chances, starts, ends, firsts = _scores(shared.value, batch["text"])
             data, offsets = text_bytes(batch["text"])
             spans: list[list[dict]] = [[] for _ in range(len(batch))]
             for i in np.flatnonzero(scores > 0.5):
@@ -200,6 +208,15 @@ def toxicity(documents: DataFrame, model: ToxicityField) -> DataFrame:
 
 
 def without_toxic(documents: DataFrame, model: ToxicityField, threshold: float = 0.7) -> DataFrame:
-    """Remove the documents that score ``threshold`` or more."""
-    toxic = toxicity(documents, model).where(F.col("score") >= threshold).select("doc_id")
-    return documents.join(toxic, "doc_id", "left_anti")
+    """Remove the rows whose text scores ``threshold`` or more; all columns stay.
+
+    Rows are dropped where they are scored, so texts are neither joined nor shuffled and
+    rows that share a doc_id are judged each by its own text.
+    """
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chain.from_iterable(slices(b, size=SLICE) for b in batches):
+            yield batch.filter(pa.array(_scores(shared.value, batch["text"])[0] < threshold))
+
+    return documents.mapInArrow(keep, documents.schema)
