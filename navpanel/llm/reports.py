@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from navpanel.llm import contamination as decontamination
-from navpanel.llm import html_text, jaccard, language, neighbours, passages, sharding, token_counts, tokens, toxicity
+from navpanel.llm import html_text, jaccard, language, neighbours, passages, sharding, token_counts, token_store, tokens, toxicity
+from navpanel.session import fresh_folder
 from navpanel.sources.tables import read_table
 
 
@@ -83,3 +84,10 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """A place in one of eight equal shards for every document, and its shard among nine."""
     placed = sharding.assign_shards(read_table(spark, folder, "documents"), [1.0] * 8, added=1.0)
     return placed.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", F.col("slot").cast("long").alias("slot"), "grown_shard")
+
+
+def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Place, length and checksum of every document in a token store, read back from it."""
+    path = fresh_folder(spark, "token-store")
+    token_store.write_tokens(read_table(spark, folder, "documents"), _tokenizer_file("word_bpe_49k.json"), 2, path)
+    return token_store.stored_documents(spark, path)
