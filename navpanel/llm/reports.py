@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from navpanel.llm import contamination as decontamination
-from navpanel.llm import html_text, jaccard, language, neighbours, passages, sharding, token_counts, token_store, tokens, toxicity
+from navpanel.llm import html_text, jaccard, language, neighbours, passages, sharding, token_counts, token_store, tokens, toxicity, whitening
 from navpanel.session import fresh_folder
 from navpanel.sources.tables import read_table
 
@@ -91,3 +91,15 @@ def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     path = fresh_folder(spark, "token-store")
     token_store.write_tokens(read_table(spark, folder, "documents"), _tokenizer_file("word_bpe_49k.json"), 2, path)
     return token_store.stored_documents(spark, path)
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector on the eight leading components, scaled to unit variance."""
+    vectors = read_table(spark, folder, "embeddings")
+    fitted = whitening.fit_whitening(vectors)
+    rows = whitening.whiten(vectors, fitted)
+    error = whitening.identity_error(rows, fitted)
+    explained = F.array(*[F.lit(float(share)) for share in fitted.explained])
+    return rows.select("vec_id", F.col("deviation").cast("long").alias("deviation"), F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(fitted.n).cast("long").alias("n"), "deviation", "whitened",
+        F.get(explained, "at").alias("explained"), F.lit(error).alias("identity_error"))
