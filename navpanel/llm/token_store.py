@@ -14,9 +14,9 @@ reading only the small columns.
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,17 +25,24 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from navpanel.llm.words import slices
+from navpanel.llm.words import BLANK_SEPARATED, scan, slices, text_bytes
 
 #: Token ids of a block.
 BLOCK = 1 << 16
-#: Longer texts are encoded in pieces of about this many characters, cut before white space.
-PIECE = 1 << 20
+#: Texts are encoded in pieces of about this many bytes.
+PIECE = 1 << 21
+#: Words whose ids are remembered, at most, but for those of one piece.
+REMEMBERED = 2_000_000
 #: Bits that a plane takes from each id: 1 for bit planes, 8 for byte planes.
 PLANE_BITS = 8
 
 _KINDS = {"long": pa.int64(), "double": pa.float64(), "string": pa.string(), "binary": pa.binary()}
 
+#: 1 for letters and digits, 2 for punctuation but the apostrophe, 3 for the first byte of a
+#: Latin letter with a mark, and 0 for all others.
+_KINDS_OF_BYTES = np.array(
+    [1 if chr(b).isalnum() and b < 128 else 2 if 32 < b < 127 and b != 39 else 3 if 0xC3 <= b <= 0xC8 else 0 for b in range(256)], np.uint8)
+
 BLOCKS = "segment int, block int, n_ids int, doc_ids array<long>, starts array<int>, plane_bits int, planes array<binary>"
 
 
@@ -62,13 +69,95 @@ def from_planes(planes: Iterable[bytes], n: int, plane_bits: int = PLANE_BITS) -
     return np.ascontiguousarray(rows.T).view("<u4").ravel()
 
 
-def _pieces(text: str) -> Iterator[str]:
-    """A text in pieces that encode as the whole does, as tokens never reach over white space."""
-    at = 0
-    while len(text) - at > PIECE and (cut := re.compile(r"(?<=\S)\s").search(text, at + PIECE)):
-        yield text[at : cut.start()]
-        at = cut.start()
-    yield text[at:]
+class _WordEncoder:
+    """Encodes texts word by word, and each distinct word once.
+
+    Tokens of a vocabulary that drops white space never reach beyond a word, nor from
+    letters or digits to the punctuation beside them, so the ids of a text are those of its
+    parts.  The parts are found and looked up as whole arrays; only new ones, in lower
+    case, go to the tokenizer.
+    """
+
+    def __init__(self, definition: str):
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self.special = [token.content.encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self._forget()
+
+    def _forget(self) -> None:
+        self.hashes, self.places, self.sizes = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.ids = np.zeros(0, np.uint32)
+
+    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        found = [word.ids for word in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        places = len(self.ids) + np.cumsum(sizes) - sizes
+        self.ids = np.concatenate((self.ids, np.fromiter(chain.from_iterable(found), np.uint32)))
+        at = np.searchsorted(self.hashes, hashes)
+        self.hashes, self.places, self.sizes = (
+            np.insert(old, at, new) for old, new in ((self.hashes, hashes), (self.places, places), (self.sizes, sizes)))
+
+    def _cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Offsets of the texts and of all places between a letter or digit and a punctuation mark."""
+        raw = data.tobytes()
+        if any(token in raw for token in self.special):
+            return offsets
+        kind = _KINDS_OF_BYTES[data]
+        lead = np.flatnonzero(kind == 3)
+        other = (data[lead] == 0xC3) & (data[lead + 1] & 0xDF == 0x97)  # times and divided by are no letters
+        other |= (data[lead] == 0xC4) & (data[lead + 1] == 0xB0)  # a dotted capital I gives a mark of its own
+        kind[lead] = kind[lead + 1] = ~other
+        return np.union1d(offsets, np.flatnonzero(kind[1:] + kind[:-1] == 3) + 1)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, one after the other, and where each text's begin and end."""
+        data, offsets = text_bytes(texts)
+        starts, ends, (hashes,), _ = scan(data, self._cuts(data, offsets), BLANK_SEPARATED)
+        distinct, first, word = np.unique(hashes, return_index=True, return_inverse=True)
+        known = np.isin(distinct, self.hashes, assume_unique=True)
+        if len(self.hashes) + len(distinct) > REMEMBERED:
+            self._forget()
+            known[:] = False
+        new = first[~known]
+        raw = data.tobytes()
+        self._learn(distinct[~known], [raw[a:b].decode() for a, b in zip(starts[new].tolist(), ends[new].tolist())])
+        at = np.searchsorted(self.hashes, distinct)
+        places, sizes = self.places[at][word], self.sizes[at][word]
+        before = np.concatenate(([0], np.cumsum(sizes)))
+        ids = self.ids[np.arange(before[-1]) + np.repeat(places - before[:-1], sizes)]
+        return ids, before[np.searchsorted(starts, offsets)]
+
+
+_encoders: dict[str, _WordEncoder] = {}
+
+
+def _encoder(definition: str) -> _WordEncoder:
+    """The encoder of this worker process, with the words that its earlier tasks met."""
+    if definition not in _encoders:
+        _encoders.clear()
+        _encoders[definition] = _WordEncoder(definition)
+    return _encoders[definition]
+
+
+def _pieces(batch: pa.RecordBatch) -> Iterator[tuple[pa.Array, list[int | None]]]:
+    """Texts of a bounded size with the ids of the documents that begin there.
+
+    A longer text comes alone, in parts that end with whole words.
+    """
+    for some in slices(batch, size=PIECE):
+        text, doc_ids = some["text"], some["doc_id"].to_pylist()
+        if len(some) > 1 or not text[0].is_valid or len(text[0].as_py()) <= PIECE:
+            yield text, doc_ids
+            continue
+        text, at = text[0].as_py(), 0
+        while at < len(text):
+            cut = text.find(" ", at + PIECE)
+            cut = len(text) if cut < 0 else cut
+            yield pa.array([text[at:cut]]), [] if at else doc_ids
+            at = cut
 
 
 class _Segment:
@@ -81,8 +170,7 @@ class _Segment:
     def start(self, doc_id: int | None) -> None:
         self.docs.append((doc_id, self.n))
 
-    def add(self, ids: Iterable[int]) -> Iterator[pa.RecordBatch]:
-        ids = np.asarray(ids, np.uint32)
+    def add(self, ids: np.ndarray) -> Iterator[pa.RecordBatch]:
         self.held.append(ids)
         self.n += len(ids)
         while self.n >= BLOCK:
@@ -116,24 +204,20 @@ def write_tokens(documents: DataFrame, tokenizer_file: str, end_id: int, path: s
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the other cores have tasks of their own
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(definition.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        segment = _Segment(TaskContext.get().partitionId(), plane_bits)
-        for batch in batches:
-            for some in slices(batch, size=PIECE):
-                texts = [text or "" for text in some["text"].to_pylist()]
-                if len(texts) > 1:
-                    encoded = [[e.ids] for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-                else:
-                    encoded = [(tokenizer.encode_batch_fast([piece], add_special_tokens=False)[0].ids for piece in _pieces(text)) for text in texts]
-                for doc_id, parts in zip(some["doc_id"].to_pylist(), encoded):
-                    segment.start(doc_id)
-                    for ids in parts:
-                        yield from segment.add(ids)
-                    yield from segment.add([end_id])
+        encoder, end = _encoder(definition.value), np.array([end_id], np.uint32)
+        segment, open_ = _Segment(TaskContext.get().partitionId(), plane_bits), False
+        for texts, doc_ids in chain.from_iterable(map(_pieces, batches)):
+            ids, edges = encoder.encode(texts)
+            if not doc_ids:  # the last document goes on
+                yield from segment.add(ids)
+            for doc_id, a, b in zip(doc_ids, edges, edges[1:]):
+                if open_:
+                    yield from segment.add(end)
+                segment.start(doc_id)
+                open_ = True
+                yield from segment.add(ids[a:b])
+        if open_:
+            yield from segment.add(end)
         if segment.n:
             yield segment.block(segment.n)
 

@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 
 #: Vectors become whole numbers: floor(SCALE * entry) + OFFSET.
 SCALE, OFFSET = 1024, 100_000
+#: Entries from this size on, which have no exact whole number, count as not finite.
+LARGEST = 2.0**42
 #: Quadrature points on the upper half of a circle.
 POINTS = 8
 #: Eigenvalues that one circle should hold at most, unless they are equal.
@@ -129,10 +131,11 @@ class Whitening:
 def _usable(vectors: DataFrame, width: int | None = None) -> DataFrame:
     """``vec_id`` and the whole-number vector of every row whose entries are all finite."""
     entries = F.col("embedding").cast("array<double>")
-    finite = F.forall(entries, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    finite = F.forall(entries, lambda x: x.isNotNull() & (F.abs(x) < LARGEST))  # false for NaN, too
     rows = vectors.where(F.col("embedding").isNotNull() & (F.size("embedding") > 0) & finite)
     rows = rows if width is None else rows.where(F.size("embedding") == width)
-    return rows.select(F.col("vec_id").cast("long"), F.transform(entries, lambda x: F.floor(x * SCALE).cast("long") + OFFSET).alias("x"))
+    return rows.select(F.col("vec_id").cast("long"), F.transform(
+        entries, lambda x: F.when(F.abs(x) < LARGEST, F.floor(x * SCALE).cast("long") + OFFSET)).alias("x"))
 
 
 def _matrix(column: pa.Array, kind=np.int64) -> np.ndarray:
