@@ -6,6 +6,8 @@ row, so extraction never shuffles filing texts: a filing is read where it lands.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,13 +21,15 @@ from navpanel.functions.text import (
 ACCEPTANCE_TAG = "<ACCEPTANCE-DATETIME>"
 _ACCESSION = r"(?s)ACCESSION NUMBER:(.*?)CONFORMED"
 _LINE_BLANKS = r"^[ \t\r\n]+|[ \t\r\n]+$"
-# The element's text, or none when the element is empty ('<netAssets/>').
-_NET_ASSETS = r"(?i)<netassets(?:\s[^>]*?)?(?:/>|>([^<]*))"
 # A table cell opens at '<td' followed by a blank, '>' or '/'.
 _CELL_OPEN = r"(?i)<td(?=[\s>/])"
 # Tags that end the text of an open cell, unless they belong to a table inside it; in any
 # letter case, and no longer name.
 _BOUNDARY_TOKEN = "(?i)^(?:/td|/?tr|/?th|/?table)(?![A-Za-z0-9])"
+# Text in quotes may hold '<' and '>', which then end no tag.
+_QUOTED_BRACKET = r"""=\s*(?:"[^"<>]*[<>]|'[^'<>]*[<>])"""
+_ANY_TAG = r"""<(/?[A-Za-z][^\s/>]*+)(?:[^>=/]++|/(?!>)|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+(/?)>"""
+_POSITION = r"(?is)<invstorsec(?:\s[^>]*)?>(.*?)</invstorsec\s*>"
 _SKIPPED_LABELS = ("percentage of net assets", "percentages shown are based on net assets")
 
 
@@ -54,10 +58,17 @@ def accession_number(header: Column) -> Column:
 
 def header_date(header: Column, marker: str) -> Column:
     """The ``yyyyMMdd`` date written after the first ``marker``, past any white space."""
-    pos = F.instr(header, marker)
-    tail = header.substr(pos + len(marker), F.length(header))
-    digits = F.regexp_extract(tail, r"^\s*([0-9]{8})", 1)
-    return F.when((pos > 0) & (digits != ""), F.try_to_date(digits, "yyyyMMdd"))
+    digits = F.regexp_extract(header, rf"(?s)\A(?>.*?{re.escape(marker)})\s*+([0-9]{{8}})", 1)
+    return F.when(digits != "", F.try_to_date(digits, "yyyyMMdd"))
+
+
+def plain_markup(content: Column) -> Column:
+    """The text without comments, in which the first '>' after a '<' ends the tag.
+
+    Attributes are dropped where one of them holds '<' or '>' in quotes.
+    """
+    shown = F.when(F.instr(content, "<!--") > 0, F.regexp_replace(content, r"(?s)<!--.*?-->", "")).otherwise(content)
+    return let(shown, lambda text: F.when(text.rlike(_QUOTED_BRACKET), F.regexp_replace(text, _ANY_TAG, "<$1$2>")).otherwise(text))
 
 
 def declared_series(content: Column) -> Column:
@@ -119,7 +130,26 @@ def _occurrences(content: Column, pieces: Column, after_tags: Column, names: Col
 
 def nport_net_assets(content: Column) -> Column:
     """Number in the first ``netAssets`` element (any case, attributes allowed)."""
-    return decimal_value(strip_blanks(F.regexp_extract(content, _NET_ASSETS, 1)))
+    return decimal_value(strip_blanks(_first_element(plain_markup(content), "netassets")))
+
+
+def _first_element(text: Column, name: str) -> Column:
+    """Text of the first element of that name, in any letter case; empty if it has none or there is none."""
+    return F.regexp_extract(text, rf"(?i)<{name}(?:\s[^>]*?)?(?:/>|>([^<]*))", 1)
+
+
+def nport_positions(content: Column) -> Column:
+    """``array<struct<security, value_usd>>``: every position that an NPORT-P text lists.
+
+    The security is the position's first name, with references decoded, white space
+    made single blanks and letters in upper case.
+    """
+
+    def position(element: Column) -> Column:
+        name = F.regexp_replace(strip_blanks(decode_entities(_first_element(element, "name"))), r"\s+", " ")
+        return F.struct(F.upper(name).alias("security"), decimal_value(strip_blanks(_first_element(element, "valusd"))).alias("value_usd"))
+
+    return F.transform(F.regexp_extract_all(plain_markup(content), F.lit(_POSITION), 1), position)
 
 
 def _token_text(token: Column, first_of_cell: bool | Column) -> Column:
@@ -194,7 +224,7 @@ def nq_net_assets(content: Column, series: Column) -> Column:
     """Net assets of each series found in the free-form HTML of an N-Q text.
 
     ``series`` is ``array<struct<series_id, series_name>>``; the result is
-    ``array<struct<series_id, net_assets, raw_cell>>`` in the same order.
+    ``array<struct<series_id, net_assets, raw_cell, label>>`` in the same order.
 
     The text is read as its ordered text nodes (header included, entities decoded, comments left out)
     and its table cells.  It is split at every cell opening, so segment ``k`` holds
@@ -208,7 +238,8 @@ def nq_net_assets(content: Column, series: Column) -> Column:
     * labels: the first 10 later nodes containing 'net assets' in any case; labels
       about percentages of net assets are skipped but still count;
     * for each label in order, the first of the next 10 cells whose text holds a
-      comma and three digits wins; its digits joined are the value.
+      comma and three digits wins; its digits joined are the value, and ``label`` is
+      the text of the first label that led to it.
     """
     def per_series(nodes: Column, labels: Column, amounts: Column, rank: Column, s: Column) -> Column:
         name = decode_entities(s["series_name"])
@@ -219,19 +250,23 @@ def nq_net_assets(content: Column, series: Column) -> Column:
             wanted = F.filter(first_ten, lambda n: ~n["skipped"])
             found = F.transform(
                 wanted,
-                lambda n: F.try_element_at(
-                    F.filter(F.slice(amounts, n["cell"] + 2, 10), lambda c: c.isNotNull()), F.lit(1)
+                lambda n: F.struct(
+                    F.try_element_at(
+                        F.filter(F.slice(amounts, n["cell"] + 2, 10), lambda c: c.isNotNull()), F.lit(1)
+                    ).alias("cell"),
+                    n["text"].alias("label"),
                 ),
             )
             winner = F.when(
-                anchor.isNotNull(), F.try_element_at(F.filter(found, lambda c: c.isNotNull()), F.lit(1))
+                anchor.isNotNull(), F.try_element_at(F.filter(found, lambda f: f["cell"].isNotNull()), F.lit(1))
             )
             return let(
                 winner,
                 lambda w: F.struct(
                     s["series_id"].alias("series_id"),
-                    digits_number(w).alias("net_assets"),
-                    w.alias("raw_cell"),
+                    digits_number(w["cell"]).alias("net_assets"),
+                    w["cell"].alias("raw_cell"),
+                    w["label"].alias("label"),
                 ),
             )
 
@@ -265,6 +300,7 @@ def nq_net_assets(content: Column, series: Column) -> Column:
                 lambda n: F.struct(
                     n["pos"].alias("pos"),
                     n["cell"].alias("cell"),
+                    n["text"].alias("text"),
                     (F.lower(n["text"]).contains(_SKIPPED_LABELS[0])
                      | F.lower(n["text"]).contains(_SKIPPED_LABELS[1])).alias("skipped"),
                 ),
@@ -285,6 +321,5 @@ def nq_net_assets(content: Column, series: Column) -> Column:
 
         return let(nodes, with_nodes)
 
-    shown = F.when(F.instr(content, "<!--") > 0, F.regexp_replace(content, r"(?s)<!--.*?-->", "")).otherwise(content)
-    segments = F.split(shown, _CELL_OPEN)
+    segments = F.split(plain_markup(content), _CELL_OPEN)
     return let(F.transform(segments, lambda seg, k: _segment_tokens(seg, k)), per_document)

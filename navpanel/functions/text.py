@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from html.entities import name2codepoint
+from html.entities import html5
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,8 +13,10 @@ from navpanel.constants import MISSING_TOKENS
 _DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 _REFERENCE = r"^(#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|[A-Za-z][A-Za-z0-9]*);"
-# The standard named characters, and numbers 128 to 159 as the Windows characters they stand for on web pages.
-_CHARACTERS = {name: chr(code) for name, code in name2codepoint.items()} | {"apos": "'"} | {
+# All named characters, those that filings use most first, and numbers 128 to 159 as the Windows characters they stand for on web pages.
+_FREQUENT = ("nbsp", "amp", "reg", "quot", "apos", "lt", "gt", "mdash", "ndash", "rsquo", "trade", "copy")
+_NAMED = {name[:-1]: characters for name, characters in html5.items() if name.endswith(";")}
+_CHARACTERS = {name: _NAMED[name] for name in _FREQUENT} | _NAMED | {
     f"#{code}": bytes([code]).decode("cp1252") for code in range(128, 160) if code not in (129, 141, 143, 144, 157)
 }
 

@@ -71,18 +71,18 @@ def _ids(series: DataFrame) -> F.Column:
 
 
 def parse_documents(docs: DataFrame, watch_series: DataFrame, all_series: bool = False,
-                    only_series: DataFrame | None = None) -> DataFrame:
+                    only_series: DataFrame | None = None, **also: F.Column) -> DataFrame:
     """One row per listed text and watched series it declares, with everything the loads need.
 
     Columns: txt_endpoint, adsh, filing_date, period_end_date, nport_net_assets,
-    name_missing, series_id, series_name, nq_net_assets, raw_cell.  The watchlist is applied to
+    name_missing, series_id, series_name, nq_net_assets, raw_cell, label.  The watchlist is applied to
     the declared ids before any search of the body: texts without a watched fund are
     not searched, the others only for watched funds.  The list is configuration, at
     most the ids of all registered funds, and reaches every task as one array.  The
     N-Q search runs only for texts an N-Q line lists, the NPORT-P read only for
     texts an NPORT-P line lists.  ``name_missing`` tells whether any watched series of
     the text lacks a name.  ``only_series`` limits the rows and the search to some of
-    the watched funds.
+    the watched funds.  ``also`` names further columns to read from the text in the same pass.
     """
     content = F.col("content")
     declared = ft.declared_series(content)
@@ -106,6 +106,7 @@ def parse_documents(docs: DataFrame, watch_series: DataFrame, all_series: bool =
                 s["series_id"].alias("series_id"),
                 F.lit(None).cast("double").alias("net_assets"),
                 F.lit(None).cast("string").alias("raw_cell"),
+                F.lit(None).cast("string").alias("label"),
             ),
         )
         found = F.when(F.col("listed_nq") & (F.size(series) > 0), ft.nq_net_assets(content, series)).otherwise(no_search)
@@ -119,6 +120,7 @@ def parse_documents(docs: DataFrame, watch_series: DataFrame, all_series: bool =
                     s["series_name"].alias("series_name"),
                     F.element_at(found, i + 1)["net_assets"].alias("nq_net_assets"),
                     F.element_at(found, i + 1)["raw_cell"].alias("raw_cell"),
+                    F.element_at(found, i + 1)["label"].alias("label"),
                 ),
             ),
         )
@@ -130,10 +132,11 @@ def parse_documents(docs: DataFrame, watch_series: DataFrame, all_series: bool =
         ft.header_date(header, "FILED AS OF DATE:").alias("filing_date"),
         ft.header_date(header, "PERIOD OF REPORT:").alias("period_end_date"),
         F.when(F.col("listed_nport"), ft.nport_net_assets(content)).alias("nport_net_assets"),
+        *[column.alias(name) for name, column in also.items()],
         F.explode(merged).alias("s"),
     ).select(
         "txt_endpoint", "adsh", "filing_date", "period_end_date", "nport_net_assets",
-        "s.name_missing", "s.series_id", "s.series_name", "s.nq_net_assets", "s.raw_cell",
+        "s.name_missing", "s.series_id", "s.series_name", "s.nq_net_assets", "s.raw_cell", "s.label", *also,
     )
 
 

@@ -28,6 +28,7 @@ from navpanel.operators.holdings import holdings_candidates, split_candidates
 from navpanel.operators.selection import archive_incremental, index_incremental, series_filter
 from navpanel.plans.panel_plan import PanelPlan, build_panel
 from navpanel.plans.warehouse import Warehouse
+from navpanel.sources import archives
 from navpanel.sources.filings import missing_filings
 from navpanel.sources.tables import FundInputs
 
@@ -208,6 +209,28 @@ def prospectus_load(inputs: FundInputs, wh: Warehouse, load_id: int | None = Non
     return wh.table("prospectus")
 
 
+def archive_landing_load(inputs: FundInputs, wh: Warehouse, path: str, full_refresh: bool = False, **options) -> DataFrame:
+    """Load the zips landed below ``path`` from the mark on; return what became of each zip.
+
+    Zips before the mark are skipped unopened.  A damaged one is rejected with a reason and
+    adds nothing, and the others load as :func:`prospectus_load` does.  The outcomes are
+    appended to the ``archives`` log and published: ``archive``, ``status`` ('loaded',
+    'rejected' or 'skipped'), ``reason``, ``sub_rows`` and ``num_rows``.
+    """
+    load_id = wh.next_load_id()
+    mark = marks(wh, options.get("start_year", PROSPECTUS_START_YEAR)).prospectus
+    landed = archives.land_archives(wh.spark, path, None if full_refresh else mark)
+    status = F.when(F.col("read").isNull(), "skipped").when(F.col("reason").isNotNull(), "rejected").otherwise("loaded")
+    outcomes = archives.archive_files(wh.spark, path).select("archive").distinct().join(
+        landed.outcomes.withColumn("read", F.lit(True)), "archive", "left").withColumn("status", status)
+    wh.append("archives", outcomes.select("archive", "status", "reason", "sub_rows", "num_rows"), load_id)
+    prospectus_load(inputs.replace(submissions=landed.submissions, num_facts=landed.num_facts), wh, load_id, mark, full_refresh, **options)
+    wh.commit("log", ["archives"], load_id)
+    wh.publish("archives", wh.log("archives").where(F.col("load_id") == load_id).drop("load_id"), load_id)
+    wh.commit("table", ["archives"], load_id)
+    return wh.table("archives")
+
+
 def write_panel_csv(panel: DataFrame, path: str) -> None:
     """The panel as CSV files: header line, no row number, ISO dates, empty nulls, outer blanks kept."""
     (
@@ -273,6 +296,6 @@ def incremental_refresh(inputs: FundInputs, wh: Warehouse, split: dt.date = dt.d
 
 
 __all__ = [
-    "HOLDINGS_FLOOR", "Marks", "full_run", "holdings_backfill", "holdings_load", "incremental_refresh", "marks",
+    "HOLDINGS_FLOOR", "Marks", "archive_landing_load", "full_run", "holdings_backfill", "holdings_load", "incremental_refresh", "marks",
     "open_rejects", "prospectus_load", "read_panel_csv", "rejects_retry", "through_quarter", "warehouse_for", "write_panel_csv",
 ]

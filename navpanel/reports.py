@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from navpanel.operators import calendar, filings as filing_ops, fund_groups, holdings_audit, upsert
+from navpanel.operators import calendar, filings as filing_ops, fund_groups, holdings, holdings_audit, upsert
 from navpanel.operators.selection import (
     archive_incremental as choose_archives,
     cik_filter as keep_watched_companies,
@@ -153,6 +153,15 @@ def filing_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return _plan(spark, folder).filing_rejects
 
 
+def holdings_in_dollars(spark: SparkSession, folder: str) -> DataFrame:
+    return holdings.holdings_in_dollars(_plan(spark, folder).holdings_extract.candidates)
+
+
+def security_exposure(spark: SparkSession, folder: str) -> DataFrame:
+    p = _plan(spark, folder)
+    return holdings.security_exposure(p.selected, p.inputs.filings, p.inputs.watch_series)
+
+
 # Prospectus ------------------------------------------------------------------------
 
 def num_sub_join(spark: SparkSession, folder: str) -> DataFrame:

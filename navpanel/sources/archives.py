@@ -1,126 +1,144 @@
 """Prospectus archive members: the sub (submissions) and num (numeric facts) tables.
 
 Landed archives are zips named by quarter end, each holding ``sub.tsv`` and
-``num.tsv``.  :func:`read_archive_members` turns many zips into rows with
-columns bound by header name; :func:`sub_scan` and :func:`num_scan` type rows
-whose columns are still text, whether they came from zips or a Parquet copy.
+``num.tsv``.  :func:`land_archives` turns many zips into rows with columns bound by
+header name and tells what became of each zip; :func:`sub_scan` and :func:`num_scan`
+type rows whose columns are still text, whether they came from zips or a Parquet copy.
 """
 
 from __future__ import annotations
 
-import csv
+import datetime as dt
 import io
 import zipfile
 import zlib
 from collections.abc import Iterator
+from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from navpanel.functions.dates import archive_date, flexible_date
 from navpanel.functions.text import decimal_value, null_if_missing, whole_number
+from navpanel.session import fresh_folder
 
 SUB_MEMBER_COLUMNS = ("adsh", "cik", "name", "form", "filed", "effdate", "prevrpt", "instance")
 NUM_MEMBER_COLUMNS = ("adsh", "tag", "version", "series", "class", "value", "footnote")
+MEMBERS = {"sub": SUB_MEMBER_COLUMNS, "num": NUM_MEMBER_COLUMNS}
+# Rows of both members in one layout, then one row per archive with its outcome.
+_TEXTS = tuple(dict.fromkeys(("archive", "member", *SUB_MEMBER_COLUMNS, *NUM_MEMBER_COLUMNS, "reason")))
+_COUNTS = ("sub_rows", "num_rows")
+_LAYOUT = ", ".join([f"`{c}` string" for c in _TEXTS] + [f"{c} long" for c in _COUNTS])
 _BATCH_ROWS = 50_000
 
 
-def _damage(blob: bytes) -> str | None:
-    """Why a zip cannot be read, or null when every member passes its checksum."""
-    try:
-        member = zipfile.ZipFile(io.BytesIO(blob)).testzip()
-    except (zipfile.BadZipFile, zlib.error, OSError, EOFError, RuntimeError) as problem:
-        return f"{type(problem).__name__}: {problem}"
-    return None if member is None else f"damaged member: {member}"
+@dataclass
+class LandedArchives:
+    submissions: DataFrame  # rows of sub.tsv, all columns as text, with their archive
+    num_facts: DataFrame    # rows of num.tsv likewise
+    outcomes: DataFrame     # archive, reason (null once read), sub_rows, num_rows
 
 
-def _member_rows(member: str, columns: tuple[str, ...], exact: bool):
-    """Executor-side generator: Arrow batches of one member of each zip in a batch."""
-    import pyarrow as pa
+def archive_files(spark: SparkSession, path: str) -> DataFrame:
+    """``path``, ``archive`` (file name) and ``source_quarter`` of every zip below ``path``; none is opened."""
+    files = _zips(spark, path).select("path", F.regexp_extract("path", "[^/]*$", 0).alias("archive"))
+    return files.withColumn("source_quarter", archive_date(F.col("archive")))
 
-    names = ("archive", *columns)
-    schema = pa.schema([(n, pa.string()) for n in names])
 
-    def flush(buf: list[list[str | None]]):
-        return pa.RecordBatch.from_arrays([pa.array(col, pa.string()) for col in buf], schema=schema)
+def _zips(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip")
+    return files.option("recursiveFileLookup", "true").load(path)
 
-    def run(batches: Iterator) -> Iterator:
-        for batch in batches:
-            for path, blob in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
-                archive = path.rstrip("/").rsplit("/", 1)[-1]
-                if _damage(blob) is not None:
-                    continue
-                zf = zipfile.ZipFile(io.BytesIO(blob))
-                wanted = [
-                    n for n in zf.namelist()
-                    if (n.rsplit("/", 1)[-1] == member if exact else member in n.rsplit("/", 1)[-1])
-                ]
-                for name in wanted:
-                    with zf.open(name) as fh:
-                        text = io.TextIOWrapper(fh, encoding="utf-8", errors="replace", newline="")
-                        reader = csv.reader(text, delimiter="\t", quoting=csv.QUOTE_NONE)
-                        header = next(reader, None)
-                        if header is None:
-                            continue
-                        where = [header.index(c) if c in header else None for c in columns]
-                        buf: list[list[str | None]] = [[] for _ in names]
-                        for row in reader:
-                            buf[0].append(archive)
-                            for i, at in enumerate(where, start=1):
-                                buf[i].append(row[at] if at is not None and at < len(row) else None)
-                            if len(buf[0]) >= _BATCH_ROWS:
-                                yield flush(buf)
-                                buf = [[] for _ in names]
-                        if buf[0]:
-                            yield flush(buf)
-
-    return run, ", ".join(f"`{n}` string" for n in names)
-
-
-def read_archive_members(
-    spark: SparkSession, path: str, member: str, columns: tuple[str, ...], exact: bool = True
-) -> DataFrame:
-    """Rows of ``member`` in every zip below ``path``; broken zips are skipped.
-
-    Columns are bound by the member's header names, so archives whose headers
-    list columns in another order still give the same table.  Absent columns
-    are null.  A zip does not split, so each one is read by a single task; rows
-    leave it in bounded Arrow batches.
-    """
-    run, schema = _member_rows(member, columns, exact)
-    return _zips(spark, path).mapInArrow(run, schema)
 
+def _table(texts: dict[str, list], counts: dict[str, list] | None = None) -> pa.RecordBatch:
+    n = len(next(iter(texts.values())))
+    columns = [pa.array(texts.get(c, [None] * n), pa.string()) for c in _TEXTS]
+    columns += [pa.array((counts or {}).get(c, [None] * n), pa.int64()) for c in _COUNTS]
+    return pa.RecordBatch.from_arrays(columns, [*_TEXTS, *_COUNTS])
 
-def _zips(spark: SparkSession, path: str) -> DataFrame:
-    return (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", "*.zip")
-        .option("recursiveFileLookup", "true")
-        .load(path)
-        .select("path", "content")
-    )
 
+def _member_rows(archive: str, member: str, lines: Iterator[str]) -> Iterator[pa.RecordBatch]:
+    """A member's rows in bounded batches; columns that its header lacks are null."""
+    columns = MEMBERS[member]
+    header = next(lines, "").rstrip("\r\n").split("\t")
+    where = [header.index(c) if c in header else len(header) for c in columns]
+    rows: list[list[str | None]] = [[] for _ in columns]
+
+    def batch() -> pa.RecordBatch:
+        n = len(rows[0])
+        return _table({"archive": [archive] * n, "member": [member] * n} | dict(zip(columns, rows)))
+
+    for line in lines:
+        if not (line := line.rstrip("\r\n")):
+            continue
+        fields = line.split("\t")
+        for values, at in zip(rows, where):
+            values.append(fields[at] if at < len(fields) else None)
+        if len(rows[0]) == _BATCH_ROWS:
+            yield batch()
+            rows = [[] for _ in columns]
+    if rows[0]:
+        yield batch()
 
-def archive_rejects(spark: SparkSession, path: str) -> DataFrame:
-    """``archive`` and ``reason`` of every zip below ``path`` that cannot be read."""
 
-    def run(batches: Iterator) -> Iterator:
-        import pyarrow as pa
+def _archive_rows(archive: str, blob: bytes) -> Iterator[pa.RecordBatch]:
+    """Rows of both members of one zip, then its outcome.
 
+    Checksums are tested while the members are read, so a zip is unpacked only once;
+    rows that were passed on before damage showed are dropped by the outcome.
+    """
+    reason, counts = None, dict.fromkeys(_COUNTS, 0)
+    try:
+        with zipfile.ZipFile(io.BytesIO(blob)) as zipped:
+            names = {name.rsplit("/", 1)[-1]: name for name in zipped.namelist()}
+            if any(f"{member}.tsv" not in names for member in MEMBERS):
+                reason = "missing_member"
+            else:
+                for member in MEMBERS:
+                    with zipped.open(names[f"{member}.tsv"]) as file:
+                        for batch in _member_rows(archive, member, io.TextIOWrapper(file, "utf-8", "replace", newline="\n")):
+                            counts[f"{member}_rows"] += len(batch)
+                            yield batch
+    except (zipfile.BadZipFile, zlib.error, OSError, EOFError, RuntimeError, NotImplementedError):
+        reason = "corrupt" if zipfile.is_zipfile(io.BytesIO(blob)) else "not_a_zip"
+    yield _table({"archive": [archive], "member": ["outcome"], "reason": [reason]}, {c: [None if reason else n] for c, n in counts.items()})
+
+
+def land_archives(spark: SparkSession, path: str, since: dt.date | None = None) -> LandedArchives:
+    """Read both members of every zip below ``path`` in one pass; damaged zips give no rows.
+
+    With ``since``, only zips named by that date or a later one are opened.  An outcome's
+    reason is 'not_a_zip', 'missing_member' or 'corrupt' (a wrong checksum or damaged data).
+    Columns are bound by the member's header, so their order may differ between archives;
+    fields may be of any length.  A zip does not split, so one task reads it and passes its
+    rows on in bounded batches, which are written once to the shared folder.
+    """
+    if since is not None:
+        chosen = archive_files(spark, path).where(F.col("source_quarter") >= F.lit(since)).select("path")
+        path = [row[0] for row in chosen.collect()]  # four archives a year
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            names = [p.rstrip("/").rsplit("/", 1)[-1] for p in batch.column("path").to_pylist()]
-            reasons = [_damage(blob.as_py()) for blob in batch.column("content")]
-            yield pa.RecordBatch.from_arrays([pa.array(names, pa.string()), pa.array(reasons, pa.string())], ["archive", "reason"])
+            for file, blob in zip(batch["path"], batch["content"]):
+                yield from _archive_rows(file.as_py().rsplit("/", 1)[-1], blob.as_py())
 
-    return _zips(spark, path).mapInArrow(run, "archive string, reason string").where("reason is not null")
+    stage = fresh_folder(spark, "archives")
+    rows = _zips(spark, path).select("path", "content").mapInArrow(read, _LAYOUT) if path else spark.createDataFrame([], _LAYOUT)
+    rows.write.partitionBy("member").parquet(stage)
+    rows = spark.read.schema(_LAYOUT).parquet(stage)
+    outcomes = rows.where("member = 'outcome'").select("archive", "reason", *_COUNTS)
+    damaged = outcomes.where("reason is not null").select("archive")
+    sub, num = (
+        rows.where(F.col("member") == member).select(*columns, "archive").join(damaged, "archive", "left_anti").select("archive", *columns)
+        for member, columns in MEMBERS.items())
+    return LandedArchives(sub, num, outcomes)
 
 
 def read_archives(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
-    """The (submissions, num_facts) members of all archives below ``path``."""
-    return (
-        read_archive_members(spark, path, "sub.tsv", SUB_MEMBER_COLUMNS),
-        read_archive_members(spark, path, "num.tsv", NUM_MEMBER_COLUMNS),
-    )
+    """The (submissions, num_facts) members of all undamaged archives below ``path``."""
+    landed = land_archives(spark, path)
+    return landed.submissions, landed.num_facts
 
 
 def _text(name: str):

@@ -1,9 +1,10 @@
 """Landed-file readers: positional index files and zipped archive members."""
 
+import datetime as dt
 import io
 import zipfile
 
-from navpanel.sources.archives import num_scan, read_archives, sub_scan
+from navpanel.sources.archives import land_archives, num_scan, read_archives, sub_scan
 from navpanel.sources.index import index_scan, read_index_files
 
 
@@ -58,3 +59,21 @@ def test_archives_bind_by_header_and_skip_broken(spark, tmp_path):
     nums = sorted((r.adsh, r["class"], r.value, r.source_quarter.isoformat()) for r in num_scan(num).collect())
     assert nums == [("0001-21-1", "C1", 0.01, "2021-03-31"), ("0001-21-1", "C2", None, "2021-03-31"),
                     ("0002-21-1", "C1", 0.02, "2021-06-30")]
+
+
+def test_landed_archives_each_have_an_outcome(spark, tmp_path):
+    # Made-up archives: an old one, a sound one with a very long footnote, and three damaged ones.
+    members = {"sub.tsv": "adsh\tcik\r\n1\t2\r\n", "num.tsv": "adsh\ttag\tfootnote\n1\tt\t" + "x" * 140_000 + "\n\n2\tt\n"}
+    torn = bytearray(_zip(members))
+    torn[torn.index(b"xxxx")] ^= 1
+    files = {"2020-12-31": b"never opened", "2021-03-31": _zip(members), "2021-06-30": _zip({"sub.tsv": "adsh\n"}), "2021-09-30": b"no zip",
+             "2021-12-31": bytes(torn), "other": _zip(members)}
+    for name, data in files.items():
+        (tmp_path / f"{name}.zip").write_bytes(data)
+    landed = land_archives(spark, str(tmp_path), dt.date(2021, 1, 1))
+    assert {tuple(r) for r in landed.outcomes.collect()} == {
+        ("2021-03-31.zip", None, 1, 2), ("2021-06-30.zip", "missing_member", None, None), ("2021-09-30.zip", "not_a_zip", None, None),
+        ("2021-12-31.zip", "corrupt", None, None)}
+    assert [tuple(r) for r in landed.submissions.select("archive", "adsh", "cik", "name").collect()] == [("2021-03-31.zip", "1", "2", None)]
+    assert sorted((r["adsh"], len(r["footnote"] or "")) for r in landed.num_facts.collect()) == [("1", 140_000), ("2", 0)]
+    assert land_archives(spark, str(tmp_path), dt.date(2030, 1, 1)).num_facts.count() == 0
