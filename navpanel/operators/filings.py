@@ -14,6 +14,7 @@ from navpanel.constants import NPORT_FORMS, NQ_FORMS
 from navpanel.functions import filing_text as ft
 from navpanel.operators.selection import watched_series_ids
 from navpanel.session import broadcast_if_small
+from navpanel.sources.filing_texts import texts_listed
 from navpanel.sources.filings import holdings_lines
 
 
@@ -54,14 +55,15 @@ def listed_documents(lines: DataFrame, filings: DataFrame, text_partitions: int
     """One row per landed text that ``lines`` list, flagged by the forms listing it.
 
     Only the small table of listed paths is shuffled or broadcast; the texts
-    stay where they are read.  ``text_partitions`` deals the listed texts to that
+    stay where they are read, and of a table split by filed quarter only the quarters
+    that hold listed texts are read.  ``text_partitions`` deals the listed texts to that
     many tasks first, which pays when they lie in fewer files than there are cores.
     """
     flags = lines.groupBy("txt_endpoint").agg(
         F.max(F.col("filing_type").isin(*NQ_FORMS)).alias("listed_nq"),
         F.max(F.col("filing_type").isin(*NPORT_FORMS)).alias("listed_nport"),
     )
-    docs = filings.select("txt_endpoint", "content").join(broadcast_if_small(flags), "txt_endpoint")
+    docs = texts_listed(flags, filings).select("txt_endpoint", "content").join(broadcast_if_small(flags), "txt_endpoint")
     return docs.repartition(text_partitions, "txt_endpoint") if text_partitions else docs
 
 

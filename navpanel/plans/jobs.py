@@ -28,7 +28,8 @@ from navpanel.operators.holdings import holdings_candidates, split_candidates
 from navpanel.operators.selection import archive_incremental, index_incremental, series_filter
 from navpanel.plans.panel_plan import PanelPlan, build_panel
 from navpanel.plans.warehouse import Warehouse
-from navpanel.sources import archives
+from navpanel.session import broadcast_if_small
+from navpanel.sources import archives, filing_texts
 from navpanel.sources.filings import missing_filings
 from navpanel.sources.tables import FundInputs
 
@@ -209,6 +210,23 @@ def prospectus_load(inputs: FundInputs, wh: Warehouse, load_id: int | None = Non
     return wh.table("prospectus")
 
 
+def filing_text_load(wh: Warehouse, path: str, landed_after: dt.datetime | None = None) -> DataFrame:
+    """Load the texts landed as files below ``path`` into the texts table, and return it.
+
+    The table is split by filed quarter, so that later holdings loads read only the
+    quarters they need.  A text that it has already is not loaded again.
+    """
+    load_id = wh.next_load_id()
+    landed, known = filing_texts.read_text_files(wh.spark, path, landed_after), wh.texts()
+    if known is not None:
+        again = landed.select("txt_endpoint").join(known.select("txt_endpoint"), "txt_endpoint", "left_semi")
+        landed = landed.join(broadcast_if_small(again), "txt_endpoint", "left_anti")
+    split = filing_texts.with_filed_quarter(landed).hint("rebalance", "filed_quarter")
+    wh.append("texts", split, load_id, split_by="filed_quarter")
+    wh.commit("log", ["texts"], load_id)
+    return wh.texts()
+
+
 def archive_landing_load(inputs: FundInputs, wh: Warehouse, path: str, full_refresh: bool = False, **options) -> DataFrame:
     """Load the zips landed below ``path`` from the mark on; return what became of each zip.
 
@@ -296,6 +314,6 @@ def incremental_refresh(inputs: FundInputs, wh: Warehouse, split: dt.date = dt.d
 
 
 __all__ = [
-    "HOLDINGS_FLOOR", "Marks", "archive_landing_load", "full_run", "holdings_backfill", "holdings_load", "incremental_refresh", "marks",
+    "HOLDINGS_FLOOR", "Marks", "archive_landing_load", "filing_text_load", "full_run", "holdings_backfill", "holdings_load", "incremental_refresh", "marks",
     "open_rejects", "prospectus_load", "read_panel_csv", "rejects_retry", "through_quarter", "warehouse_for", "write_panel_csv",
 ]

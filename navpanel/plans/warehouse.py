@@ -2,7 +2,7 @@
 
 Layout below ``root``::
 
-    logs/<name>/load_id=<n>/      rows a load appended (holdings, prospectus, rejects, missing)
+    logs/<name>/load_id=<n>/      rows a load appended (holdings, prospectus, rejects, archives, texts)
     staging/<name>/load_id=<n>/   intermediate results a load reuses (parsed candidates)
     tables/<name>/load_id=<n>/    a table version published by load n
     commits/                      one small row per (kind, name, load_id) made visible
@@ -86,8 +86,9 @@ class Warehouse:
             out = out.unionByName(p, allowMissingColumns=True)
         return out
 
-    def append(self, name: str, df: DataFrame, load_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.root}/logs/{name}/load_id={load_id}")
+    def append(self, name: str, df: DataFrame, load_id: int, split_by: str | None = None) -> None:
+        write = df.write.partitionBy(split_by) if split_by else df.write
+        write.mode("overwrite").parquet(f"{self.root}/logs/{name}/load_id={load_id}")
 
     def stage(self, name: str, df: DataFrame, load_id: int) -> DataFrame:
         """Write an intermediate result of a load once and read it back.
@@ -121,6 +122,11 @@ class Warehouse:
         log = self.log("holdings")
         return None if log is None else upsert.stored_holdings_current(log)
 
+    def texts(self) -> DataFrame | None:
+        """All loaded filing texts, split by the quarter they were filed in."""
+        log = self.log("texts")
+        return None if log is None else log.select("txt_endpoint", "content", F.col("filed_quarter").cast("date").alias("filed_quarter"))
+
     def prospectus_current(self) -> DataFrame | None:
         log = self.log("prospectus")
         if log is None:
