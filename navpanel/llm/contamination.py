@@ -144,5 +144,5 @@ def is_contaminated() -> Column:
 
 def without_contaminated(documents: DataFrame, benchmark: DataFrame, words: int = 13) -> DataFrame:
     """Remove the documents of which benchmark passages make up a twentieth or more."""
-    bad = contamination(documents, benchmark, words).where(is_contaminated()).select("doc_id")
-    return documents.join(bad, "doc_id", "left_anti")
+    bad = stored(contamination(documents, benchmark, words).where(is_contaminated()).select("doc_id"), "contaminated")
+    return documents.join(broadcast_if_small(bad), "doc_id", "left_anti")

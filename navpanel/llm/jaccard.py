@@ -6,9 +6,10 @@ in tiles of one such shingle and one band of set sizes.  In a tile the differing
 bits of two bitmaps bound the overlap from above; only pairs that could still reach
 the threshold have their sorted arrays intersected.
 
-Copies meet as one set, and a first round joins each set to one leader per tile.
-What that round connects needs no further comparison, so a large group of near
-copies costs about one comparison per member instead of one per pair.
+Copies meet as one set, and a first round joins each set to one leader per tile: the
+set that meets most others, as the original of many near copies does.  What that round
+connects needs no further comparison, so a large group of near copies costs about one
+comparison per member instead of one per pair.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from navpanel.llm.components import components
 from navpanel.llm.shared import stored
 from navpanel.llm.words import BLANK_SEPARATED, scan, sequence_hashes, slices, text_bytes
+from navpanel.session import broadcast_if_small
 
 #: Shingle frequencies are kept for this many hash buckets, whatever the corpus size.
 BUCKETS = 1 << 18
@@ -122,6 +124,19 @@ def _rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
     return filled.mapInArrow(choose, "shingle long, set_key long, n_shingles long")
 
 
+def _tiles(rare: DataFrame) -> DataFrame:
+    """Sets by rare shingle, for shingles that different sets share.
+
+    Most rare shingles of near copies stand in exactly the same sets.  Any one of them
+    brings these sets together, so of shingles with equal members only the least stays.
+    """
+    members = [F.count(F.lit(1)).alias("members"), F.min("set_key").alias("x"), F.max("set_key").alias("y"),
+               F.sum(F.hash("set_key").cast("long")).alias("p"), F.sum(F.hash("set_key", F.lit(1)).cast("long")).alias("q")]
+    met = rare.groupBy("shingle").agg(*members).where("x < y")
+    kept = met.groupBy("members", "x", "y", "p", "q").agg(F.min("shingle").alias("shingle")).select("shingle", "members")
+    return rare.join(kept, "shingle").distinct()
+
+
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Of the pairs (a, b) of set keys, those that reach the threshold exactly."""
 
@@ -239,14 +254,15 @@ def jaccard_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
     texts.  Other columns are ignored.  An empty table gives an empty result.
     """
     sets = stored(shingle_sets(documents, words), "shingle-sets")
-    rare = _rare_shingles(sets, percent)
-    meeting = rare.groupBy("shingle").agg(F.min("set_key").alias("x"), F.max("set_key").alias("y")).where("x < y")
-    shared = stored(rare.join(meeting.select("shingle"), "shingle", "left_semi").distinct(), "shared-shingles")
+    shared = stored(_tiles(_rare_shingles(sets, percent)), "shared-shingles")
 
     band = F.floor(F.log("n_shingles") / np.log(100 / percent)).alias("band")
-    banded = shared.select("shingle", band, F.col("set_key").alias("a"))
-    leaders = banded.groupBy("shingle", "band").agg(F.min("a").alias("b"))
-    first = stored(banded.join(leaders, ["shingle", "band"]).where("a > b").select("a", "b").distinct(), "leader-pairs")
+    central = shared.groupBy("set_key").agg(F.sum("members").alias("met"))
+    banded = shared.join(central, "set_key").select("shingle", band, "met", F.col("set_key").alias("a"))
+    leaders = banded.groupBy("shingle", "band").agg(F.max_by("a", F.struct("met", "a")).alias("b"))
+    pair = F.struct(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).alias("pair")
+    first = banded.join(leaders, ["shingle", "band"]).where("a != b").select(pair).select("pair.*").distinct()
+    first = stored(first, "leader-pairs")
     links = stored(_similar(first, sets, percent), "leader-links")
     labels = stored(components(links, "a", "b"), "leader-groups")
 
@@ -265,5 +281,5 @@ def jaccard_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
 def without_near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Keep one document of each group of near duplicates: the one with the least doc_id."""
     groups = jaccard_groups(documents, words, percent)
-    extra = groups.where("doc_id != component_id").select("doc_id")
-    return documents.join(extra, "doc_id", "left_anti")
+    extra = stored(groups.where("doc_id != component_id").select("doc_id").distinct(), "extra-copies")
+    return documents.join(broadcast_if_small(extra), "doc_id", "left_anti")

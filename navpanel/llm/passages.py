@@ -2,10 +2,12 @@
 
 Word runs chosen by their hashes (*seeds*) are joined to the first text that has them.
 The seeds that two texts share in the same order form chains, scored by the words they
-cover less a cost for gaps.  Each chain's ends are then aligned word by word.
+cover less a cost for gaps; a Fenwick tree over the places in the source finds the best
+chain that a seed can go on from.  Each chain's ends are then aligned word by word.
 
-Where the seeds of a passage lead to different texts, each with a fragment of it, no chain
-spans it.  So runs of the full length that no chain covers are looked up as a whole.
+Short seeds may lead to earlier texts that have mere fragments of a passage, so longer
+seeds lead to their own first texts as well.  Runs of the full length that no chain covers
+are looked up as a whole.
 """
 
 from __future__ import annotations
@@ -26,16 +28,34 @@ from navpanel.session import broadcast_if_small
 #: Words of a seed, and of how many neighbouring runs at least one is a seed.  Any run of
 #: SEED + NEAR - 1 equal words has a seed in common.
 SEED, NEAR = 6, 12
-#: Chain score lost for each word between two seeds on either side.
-GAP_COST = 0.1
+#: The same for the longer seeds.
+LONG_SEED, LONG_NEAR = 16, 24
+#: Chain score lost for each word that a chain goes on by, in either text.
+GAP_COST = 0.05
 #: A chain ends where the next seed lies further off than this many words.
 LONGEST_GAP = 60
-#: Bytes beyond a chain's ends that are read to align them.
-MARGIN = 400
+#: Words beyond a chain's ends that are read to align them, and bytes at least.
+MARGIN_WORDS, MARGIN = 60, 400
 #: Tables that rule out hashes have two to the power of this many bits (16 MB).
 MARKS = 27
 
 
+#: Stands for runs that would reach beyond their text.
+NO_RUN = np.uint64((1 << 64) - 1)
+
+
+def _least_of_neighbours(runs: np.ndarray, near: int) -> np.ndarray:
+    """Which runs are the least of any ``near`` neighbouring ones."""
+    padded = np.concatenate((runs, np.full(near, NO_RUN)))
+    least = runs.copy()
+    for i in range(1, near):
+        np.minimum(least, padded[i : i + len(runs)], out=least)
+    chosen = np.zeros(len(runs) + near, bool)
+    for i in range(near):
+        chosen[i : i + len(runs)] |= padded[i : i + len(runs)] == least
+    return chosen[: len(runs)]
+
+
 def _seeds(documents: DataFrame) -> DataFrame:
     """Hash, place (in words) and byte range of the seeds of every whole text."""
 
@@ -43,25 +63,20 @@ def _seeds(documents: DataFrame) -> DataFrame:
         for batch in chain.from_iterable(map(slices, batches)):
             data, offsets = text_bytes(batch["text"])
             starts, ends, (words,), firsts = scan(data, offsets, ALPHANUMERIC)
-            runs = sequence_hashes(words, SEED)
             text = np.repeat(np.arange(len(batch)), np.diff(firsts))
-            runs[text[: len(runs)] != text[len(text) - len(runs) :]] = np.uint64((1 << 64) - 1)  # reaches into the next text
-            padded = np.concatenate((runs, np.full(NEAR, (1 << 64) - 1, np.uint64)))
-            least = runs.copy()
-            for i in range(1, NEAR):
-                np.minimum(least, padded[i : i + len(runs)], out=least)
-            chosen = np.zeros(len(runs) + NEAR, bool)
-            for i in range(NEAR):
-                chosen[i : i + len(runs)] |= padded[i : i + len(runs)] == least
-            place = np.flatnonzero(chosen[: len(runs)] & (runs != np.uint64((1 << 64) - 1)))
-            of = text[place]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(runs[place].view(np.int64)), batch["doc_id"].take(pa.array(of)), pa.array((place - firsts[of]).astype(np.int32)),
-                 pa.array((starts[place] - offsets[of]).astype(np.int32)), pa.array((ends[place + SEED - 1] - offsets[of]).astype(np.int32))],
-                ["seed", "doc_id", "word", "start", "end"])
+            for length, near in ((SEED, NEAR), (LONG_SEED, LONG_NEAR)):
+                runs = sequence_hashes(words, length)
+                runs[text[: len(runs)] != text[len(text) - len(runs) :]] = NO_RUN  # reaches into the next text
+                place = np.flatnonzero(_least_of_neighbours(runs, near) & (runs != NO_RUN))
+                of = text[place]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(runs[place].view(np.int64)), batch["doc_id"].take(pa.array(of)), pa.array((place - firsts[of]).astype(np.int32)),
+                     pa.array((starts[place] - offsets[of]).astype(np.int32)), pa.array((ends[place + length - 1] - offsets[of]).astype(np.int32)),
+                     pa.array(np.full(len(of), length == LONG_SEED))],
+                    ["seed", "doc_id", "word", "start", "end", "long"])
 
     texts = documents.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return texts.mapInArrow(choose, "seed long, doc_id long, word int, start int, end int")
+    return texts.mapInArrow(choose, "seed long, doc_id long, word int, start int, end int, long boolean")
 
 
 def _marks(hashes: DataFrame) -> np.ndarray:
@@ -127,25 +142,71 @@ def _whole_runs(documents: DataFrame, first: DataFrame, found: DataFrame, words:
         F.min("start").alias("start"), F.max("end").alias("end"), (F.max("word") - F.min("word") + words).cast("long").alias("n_words")).drop("stretch")
 
 
+class _BestBetween:
+    """A Fenwick tree of (value, match) pairs by place, for the greatest between two places."""
+
+    NONE = (float("-inf"), -1)
+
+    def __init__(self, places: int):
+        self.own = [self.NONE] * (places + 1)
+        self.tree = [self.NONE] * (places + 1)
+
+    def put(self, place: int, item: tuple[float, int]) -> None:
+        """Set what stands at a place (from 1); an item that is no longer wanted gives way to ``NONE``."""
+        own, tree = self.own, self.tree
+        before, own[place] = own[place], item
+        while place < len(tree):
+            if item > tree[place]:
+                tree[place] = item
+            elif tree[place] == before:  # it was the greatest here, so look anew
+                best, child, end = own[place], place - 1, place & (place - 1)
+                while child > end:
+                    best = max(best, tree[child])
+                    child &= child - 1
+                tree[place] = best
+            else:
+                break
+            place += place & -place
+
+    def best(self, low: int, high: int) -> tuple[float, int]:
+        found = self.NONE
+        while high >= low:
+            if high & (high - 1) >= low - 1:
+                found = max(found, self.tree[high])
+                high &= high - 1
+            else:
+                found = max(found, self.own[high])
+                high -= 1
+        return found
+
+
 def best_chains(here: np.ndarray, there: np.ndarray, least: float) -> list[list[int]]:
     """Chains of matches that move forward in both texts, best first, each match in one.
 
-    ``here`` (ascending) and ``there`` are word places.  Every match that lies at most
-    LONGEST_GAP words back in both texts is tried as the one before; these are few, as a
-    place has one match.  So a long chain further back never hides a nearer one.
+    ``here`` (ascending) and ``there`` are word places.  The match before lies at most
+    LONGEST_GAP words back in both texts: the tree is asked for that stretch of the source
+    alone, and matches further back in this text are taken out of it.  So a long chain
+    further back never hides a nearer one.
     """
     x, y = here.tolist(), there.tolist()
+    places, rank = np.unique(there, return_inverse=True)
+    lows, ranks = (np.searchsorted(places, there - LONGEST_GAP) + 1).tolist(), (rank + 1).tolist()
     score, before = [float(SEED)] * len(x), [-1] * len(x)
-    oldest = 0
+    recent = _BestBetween(len(places))
+    oldest = entered = 0
     for i in range(len(x)):
+        while x[entered] < x[i]:
+            recent.put(ranks[entered], (score[entered] + GAP_COST * (x[entered] + y[entered]), entered))
+            entered += 1
         while x[i] - x[oldest] > LONGEST_GAP:
+            if recent.own[ranks[oldest]][1] == oldest:
+                recent.put(ranks[oldest], recent.NONE)
             oldest += 1
-        for j in range(oldest, i):  # of equal ones the first, which is least shifted
-            on, over = x[i] - x[j], y[i] - y[j]
-            if on > 0 and 0 < over <= LONGEST_GAP:
-                gained = score[j] + min(SEED, on, over) - GAP_COST * (abs(on - over) + max(0, on - SEED))
-                if gained > score[i]:
-                    score[i], before[i] = gained, j
+        value, j = recent.best(lows[i], ranks[i] - 1)
+        if j >= 0:
+            linked = value - GAP_COST * (x[i] + y[i]) + min(SEED, x[i] - x[j], y[i] - y[j])
+            if linked > score[i]:
+                score[i], before[i] = linked, j
     used, chains = [False] * len(x), []
     for i in sorted(range(len(x)), key=score.__getitem__, reverse=True):
         if score[i] < least:
@@ -163,23 +224,25 @@ def best_chains(here: np.ndarray, there: np.ndarray, least: float) -> list[list[
 
 def _chained(matches: DataFrame, least_words: int) -> DataFrame:
     """Chains of the matches between each text and each text that had the seeds first."""
-    names = ["doc_id", "source_id", "word", "source_word", "start", "end", "source_start", "source_end"]
+    names = ["doc_id", "source_id", "word", "source_word", "start", "end", "source_start", "source_end", "long"]
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def chains(table: pa.Table) -> pa.RecordBatch:
-            columns = {name: table[name].to_numpy() for name in names}
-            doc, source = columns["doc_id"], columns["source_id"]
-            edges = np.flatnonzero(np.concatenate(([True], (doc[1:] != doc[:-1]) | (source[1:] != source[:-1]), [True])))
+            columns = {name: table[name].to_numpy(zero_copy_only=False) for name in names}
+            doc, source, word, long = (columns[c] for c in ("doc_id", "source_id", "word", "long"))
+            apart = (doc[1:] != doc[:-1]) | (source[1:] != source[:-1]) | (word[1:] - word[:-1] > LONGEST_GAP)
+            edges = np.flatnonzero(np.concatenate(([True], apart, [True])))
+            worth = np.logical_or.reduceat(long, edges[:-1]) | (word[edges[1:] - 1] - word[edges[:-1]] + SEED >= least_words)
             ends = []
-            for a, b in zip(edges[:-1], edges[1:]):
-                if b - a > 1:
-                    for found in best_chains(columns["word"][a:b], columns["source_word"][a:b], SEED + 1):
-                        i, j = a + found[0], a + found[-1]
-                        if columns["word"][j] - columns["word"][i] + SEED >= least_words:
-                            ends.append((i, j))
-            first, last = np.array(ends, np.int64).reshape(-1, 2).T
-            picked = [doc[first], source[first], columns["start"][first], columns["end"][last], columns["source_start"][first], columns["source_end"][last]]
-            return pa.RecordBatch.from_arrays([pa.array(p) for p in picked], ["doc_id", "source_id", "start", "end", "source_start", "source_end"])
+            for a, b in zip(edges[:-1][worth], edges[1:][worth]):
+                for found in best_chains(word[a:b], columns["source_word"][a:b], SEED):
+                    i, j = a + found[0], a + found[-1]
+                    if word[j] - word[i] + SEED >= least_words or long[[a + f for f in found]].any():
+                        ends.append((i, j, word[j] - word[i] + SEED))
+            first, last, n_words = np.array(ends, np.int64).reshape(-1, 3).T
+            picked = [doc[first], source[first], columns["start"][first], columns["end"][last], columns["source_start"][first], columns["source_end"][last],
+                      np.maximum((columns["end"][last] - columns["start"][first]) // n_words * MARGIN_WORDS, MARGIN).astype(np.int32)]
+            return pa.RecordBatch.from_arrays([pa.array(p) for p in picked], ["doc_id", "source_id", "start", "end", "source_start", "source_end", "margin"])
 
         rest = None
         for batch in batches:
@@ -194,7 +257,7 @@ def _chained(matches: DataFrame, least_words: int) -> DataFrame:
             yield chains(rest)
 
     ordered = matches.select(*names).repartition("doc_id").sortWithinPartitions("doc_id", "source_id", "word")
-    return ordered.mapInArrow(link, "doc_id long, source_id long, start int, end int, source_start int, source_end int")
+    return ordered.mapInArrow(link, "doc_id long, source_id long, start int, end int, source_start int, source_end int, margin int")
 
 
 def _words(text: bytes) -> tuple[np.ndarray, np.ndarray, list[int]]:
@@ -239,7 +302,7 @@ def _aligned(chains: DataFrame, documents: DataFrame, words: int) -> DataFrame:
                 c = int(np.searchsorted(other_starts, row["source_start"] - row["source_lead"]))
                 d = int(np.searchsorted(other_ends, row["source_end"] - row["source_lead"])) + 1
                 first = row["lead"] > 0  # a cut may go through the word at either edge
-                last = len(here) - (len(row["here"]) == row["end"] - row["lead"] + MARGIN)
+                last = len(here) - (len(row["here"]) == row["end"] - row["lead"] + row["margin"])
                 a -= _common_words(here[first:a][::-1], there[:c][::-1])
                 b += _common_words(here[b:last], there[d:])
                 rows.append((b - a, row["lead"] + int(starts[a]), row["lead"] + int(ends[b - 1])))
@@ -254,9 +317,9 @@ def _aligned(chains: DataFrame, documents: DataFrame, words: int) -> DataFrame:
     texts = texts.where("text is not null").join(broadcast_if_small(involved), "doc_id", "left_semi")
 
     def cut(rows: DataFrame, key: str, start: str, end: str, lead: str, name: str) -> DataFrame:
-        first = F.greatest(F.col(start) - MARGIN, F.lit(0))
+        first = F.greatest(F.col(start) - F.col("margin"), F.lit(0))
         return rows.join(texts.select(F.col("doc_id").alias(key), "text"), key).select(
-            *rows.columns, first.alias(lead), F.substring("text", first + 1, F.col(end) - first + MARGIN).alias(name))
+            *rows.columns, first.alias(lead), F.substring("text", first + 1, F.col(end) - first + F.col("margin")).alias(name))
 
     rows = cut(cut(chains, "source_id", "source_start", "source_end", "source_lead", "there"), "doc_id", "start", "end", "lead", "here")
     return rows.mapInArrow(align, "doc_id long, source_id long, start long, end long, n_words long")
@@ -269,9 +332,9 @@ def repeated_passages(documents: DataFrame, words: int = 50) -> DataFrame:
     Returns one row per passage: ``doc_id``, ``source_id`` (the first document that has
     it), ``start`` and ``end`` (UTF-8 byte offsets in the text of ``doc_id``) and ``n_words``.
 
-    Each seed leads to its first document only, so a passage in n documents gives n - 1
-    rows.  Where fragments of a passage stand in several earlier documents, the rows of its
-    parts may overlap; every run of ``words`` equal words is within a row.  Null, empty and shorter texts have none; a passage repeated in one document
+    Each seed leads to its first document only, so a passage in n documents gives about
+    n - 1 rows.  Where fragments of a passage stand in several earlier documents, rows may
+    overlap; every run of ``words`` equal words is within a row.  Null, empty and shorter texts have none; a passage repeated in one document
     alone does not count.  Rows with a null doc_id are left out, and rows with equal
     doc_id are one document.  Other columns are ignored.
     """
@@ -280,7 +343,7 @@ def repeated_passages(documents: DataFrame, words: int = 50) -> DataFrame:
     first = seeds.groupBy("seed").agg(F.min(place).alias("first"), F.max("doc_id").alias("last"))
     first = stored(first.where("first.doc_id < last").select("seed", "first"), "shared-seeds")
     matches = seeds.join(first, "seed").where("doc_id > first.doc_id").select(
-        "doc_id", "word", "start", "end", F.col("first.doc_id").alias("source_id"), F.col("first.word").alias("source_word"),
+        "doc_id", "word", "start", "end", "long", F.col("first.doc_id").alias("source_id"), F.col("first.word").alias("source_word"),
         F.col("first.start").alias("source_start"), F.col("first.end").alias("source_end"))
     chains = stored(_chained(matches, words - 2 * NEAR), "chains")
     found = stored(_aligned(chains, documents, words).distinct(), "passages")
@@ -288,15 +351,16 @@ def repeated_passages(documents: DataFrame, words: int = 50) -> DataFrame:
 
 
 def without_repeated_passages(documents: DataFrame, words: int = 50) -> DataFrame:
-    """Cut each passage that an earlier document has; all documents and columns stay."""
+    """Cut each passage that an earlier document has; all documents and columns stay, whatever their names."""
     found = repeated_passages(documents, words).groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("cuts"))
-    text = F.col("text").cast("binary")
+    rows = documents.select(F.col("doc_id").cast("long").alias("id"), F.struct("*").alias("row"))  # so that no column can clash
+    text = F.col("row.text").cast("binary")
     kept = F.aggregate(
         "cuts", F.struct(F.lit("").cast("binary").alias("text"), F.lit(0).cast("long").alias("at")),
         lambda done, cut: F.struct(
             F.concat(done["text"], F.substring(text, (done["at"] + 1).cast("int"), F.greatest(cut["start"] - done["at"], F.lit(0)).cast("int"))).alias("text"),
             F.greatest(done["at"], cut["end"]).alias("at")),
-        lambda done: F.concat(done["text"], F.substring(text, (done["at"] + 1).cast("int"), F.octet_length("text"))).cast("string"))
-    joined = documents.join(found.select(F.col("doc_id").alias("cut_doc"), "cuts"), F.col("doc_id") == F.col("cut_doc"), "left")
-    changed = F.when(F.col("cuts").isNull(), F.col("text")).otherwise(kept)
-    return joined.select(*[changed.alias("text") if c == "text" else documents[c] for c in documents.columns])
+        lambda done: F.concat(done["text"], F.substring(text, (done["at"] + 1).cast("int"), F.octet_length(text))).cast("string"))
+    joined = rows.join(found.withColumnRenamed("doc_id", "id"), "id", "left")
+    changed = F.when(F.col("cuts").isNull(), F.col("row.text")).otherwise(kept)
+    return joined.select(*[(changed if c == "text" else F.col("row").getField(c)).alias(c) for c in documents.columns])

@@ -9,7 +9,7 @@ import pytest
 
 from navpanel.llm.components import components
 from navpanel.llm.jaccard import jaccard_groups, without_near_duplicates
-from navpanel.llm.passages import best_chains, repeated_passages, without_repeated_passages
+from navpanel.llm.passages import _BestBetween, best_chains, repeated_passages, without_repeated_passages
 
 SCHEMA = "doc_id long, text string, n_shingles string, source_id string"
 
@@ -131,3 +131,36 @@ def test_copies_of_long_texts_leave_valid_text(spark):
     long = " ".join("é" * chance.randint(1, 300) for _ in range(3)) + " " + " ".join(_words(chance, 300, 10**9)) + " " + "ü" * 900
     kept = without_repeated_passages(_documents(spark, [(1, long), (2, long)])).collect()
     assert all(r["text"].encode("utf-8") is not None for r in kept)
+
+
+def test_a_changed_passage_is_found_behind_its_fragments(spark):
+    chance = random.Random(8)
+    passage, around = _words(chance, 80, 10**9), lambda: _words(chance, 40, 10**9)
+    fragments = [(i + 1, " ".join(around() + passage[i * 11 : i * 11 + 14] + around())) for i in range(7)]
+    changed = passage[:40] + ["other"] + passage[41:]
+    documents = _documents(spark, [*fragments, (8, " ".join(around() + passage + around())), (9, " ".join(around() + changed + around()))])
+    assert (9, 8, 80) in {(r["doc_id"], r["source_id"], r["n_words"]) for r in repeated_passages(documents).collect()}
+
+
+def test_passages_of_very_long_words(spark):
+    chance = random.Random(9)
+    passage = [f"{chance.random():.17f}"[2:] * 4 for _ in range(70)]
+    documents = _documents(spark, [(i, " ".join(_words(chance, 30, 10**9) + passage + _words(chance, 30, 10**9))) for i in (1, 2)])
+    assert [(r["doc_id"], r["n_words"]) for r in repeated_passages(documents).collect()] == [(2, 70)]
+
+
+def test_cutting_keeps_columns_of_any_name(spark):
+    text = " ".join(_words(random.Random(2), 60))
+    documents = spark.createDataFrame([(i, text, i, "x", "y") for i in (1, 2)], "doc_id int, text string, cuts int, cut_doc string, `a.b` string")
+    assert {tuple(r) for r in without_repeated_passages(documents).collect()} == {(1, text, 1, "x", "y"), (2, "", 2, "x", "y")}
+
+
+def test_best_between_equals_a_search_of_all():
+    chance, size = random.Random(3), 37
+    tree, items = _BestBetween(size), {}
+    for i in range(3000):
+        place = chance.randrange(1, size + 1)
+        items[place] = _BestBetween.NONE if chance.random() < 0.3 else (chance.random(), i)
+        tree.put(place, items[place])
+        low, high = chance.randrange(1, size + 1), chance.randrange(size + 1)
+        assert tree.best(low, high) == max([v for p, v in items.items() if low <= p <= high], default=_BestBetween.NONE)
