@@ -153,7 +153,7 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
-    arrays = sets.select("set_key", "shingles").join(wanted, "set_key", "left_semi")
+    arrays = sets.select("set_key", "shingles").join(broadcast_if_small(wanted), "set_key", "left_semi")
     arrays = stored(arrays.groupBy("set_key").agg(F.first("shingles").alias("shingles")), "compared-sets")
     left = arrays.select(F.col("set_key").alias("a"), F.col("shingles").alias("left"))
     right = arrays.select(F.col("set_key").alias("b"), F.col("shingles").alias("right"))
@@ -214,7 +214,6 @@ def _unconnected_pairs(shared: DataFrame, labels: DataFrame, sets: DataFrame, pe
         .select("*", cell.alias("cell")).select("*", near.alias("near"))
         .select(F.xxhash64("shingle", "near.tile_band", "cell").alias("tile"), "near.home", "set_key", "n_shingles", "label")
     )
-    bitmaps = sets.groupBy("set_key").agg(F.first("bits").alias("bits"))
     fields = ["tile", "n_shingles", "label", "home", "set_key", "bits"]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -237,7 +236,10 @@ def _unconnected_pairs(shared: DataFrame, labels: DataFrame, sets: DataFrame, pe
             yield pairs(rest)
 
     single = tiles.groupBy("tile").agg(F.count("*").alias("rows"), F.max("home").alias("any")).where("rows > 1 and any")
-    tiles = tiles.join(single, "tile", "left_semi").join(bitmaps, "set_key").select(*fields)
+    tiles = stored(tiles.join(single, "tile", "left_semi"), "mixed-tiles")
+    wanted = broadcast_if_small(tiles.select("set_key").distinct())
+    bitmaps = sets.select("set_key", "bits").join(wanted, "set_key", "left_semi").groupBy("set_key").agg(F.first("bits").alias("bits"))
+    tiles = tiles.join(bitmaps, "set_key").select(*fields)
     return tiles.repartition("tile").sortWithinPartitions("tile").mapInArrow(compare, "a long, b long").distinct()
 
 
@@ -253,7 +255,8 @@ def jaccard_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
     texts get equal components; rows that share a doc_id are treated as separate
     texts.  Other columns are ignored.  An empty table gives an empty result.
     """
-    sets = stored(shingle_sets(documents, words), "shingle-sets")
+    sets = shingle_sets(documents, words)  # read anew where needed: storing all shingles takes more room than the texts
+    keys = stored(sets.select("doc_id", "n_shingles", "set_key"), "set-keys")
     shared = stored(_tiles(_rare_shingles(sets, percent)), "shared-shingles")
 
     band = F.floor(F.log("n_shingles") / np.log(100 / percent)).alias("band")
@@ -270,7 +273,7 @@ def jaccard_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
     links = stored(links.unionByName(_similar(pairs, sets, percent)), "links")
     labels = components(links, "a", "b").withColumnRenamed("node", "set_key")
 
-    named = sets.select("doc_id", "n_shingles", "set_key").join(labels, "set_key", "left")
+    named = keys.join(labels, "set_key", "left")
     named = stored(named.withColumn("component", F.coalesce("component", "set_key")), "grouped-sets")
     least = named.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("least"))
     return named.join(least, "component", "left").select(

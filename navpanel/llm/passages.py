@@ -187,26 +187,37 @@ def best_chains(here: np.ndarray, there: np.ndarray, least: float) -> list[list[
     LONGEST_GAP words back in both texts: the tree is asked for that stretch of the source
     alone, and matches further back in this text are taken out of it.  So a long chain
     further back never hides a nearer one.
+
+    Neighbouring matches that are equally far apart in both texts count as one stretch,
+    so an exact copy of any length is a single step.
     """
-    x, y = here.tolist(), there.tolist()
-    places, rank = np.unique(there, return_inverse=True)
-    lows, ranks = (np.searchsorted(places, there - LONGEST_GAP) + 1).tolist(), (rank + 1).tolist()
-    score, before = [float(SEED)] * len(x), [-1] * len(x)
+    on = np.diff(here)
+    first = np.flatnonzero(np.concatenate(([True], (on != np.diff(there)) | (on > LONGEST_GAP))))
+    last = np.concatenate((first[1:], [len(here)])) - 1
+    inside = np.concatenate(([0.0], np.cumsum(np.minimum(on, SEED) - 2 * GAP_COST * on)))
+    inside = (inside[last] - inside[first]).tolist()
+    x, y, end_x, end_y = here[first].tolist(), there[first].tolist(), here[last].tolist(), there[last].tolist()
+    places = np.unique(there[last])
+    lows, highs = (np.searchsorted(places, there[first] - LONGEST_GAP) + 1).tolist(), np.searchsorted(places, there[first]).tolist()
+    ranks, by_end = (np.searchsorted(places, there[last]) + 1).tolist(), np.argsort(here[last], kind="stable").tolist()
+    score, before = [0.0] * len(x), [-1] * len(x)
     recent = _BestBetween(len(places))
     oldest = entered = 0
     for i in range(len(x)):
-        while x[entered] < x[i]:
-            recent.put(ranks[entered], (score[entered] + GAP_COST * (x[entered] + y[entered]), entered))
+        while end_x[j := by_end[entered]] < x[i]:
+            recent.put(ranks[j], (score[j] + GAP_COST * (end_x[j] + end_y[j]), j))
             entered += 1
-        while x[i] - x[oldest] > LONGEST_GAP:
-            if recent.own[ranks[oldest]][1] == oldest:
-                recent.put(ranks[oldest], recent.NONE)
+        while x[i] - end_x[j := by_end[oldest]] > LONGEST_GAP:
+            if recent.own[ranks[j]][1] == j:
+                recent.put(ranks[j], recent.NONE)
             oldest += 1
-        value, j = recent.best(lows[i], ranks[i] - 1)
+        value, j = recent.best(lows[i], highs[i])
+        start = float(SEED)
         if j >= 0:
-            linked = value - GAP_COST * (x[i] + y[i]) + min(SEED, x[i] - x[j], y[i] - y[j])
-            if linked > score[i]:
-                score[i], before[i] = linked, j
+            linked = value - GAP_COST * (x[i] + y[i]) + min(SEED, x[i] - end_x[j], y[i] - end_y[j])
+            if linked > start:
+                start, before[i] = linked, j
+        score[i] = start + inside[i]
     used, chains = [False] * len(x), []
     for i in sorted(range(len(x)), key=score.__getitem__, reverse=True):
         if score[i] < least:
@@ -216,9 +227,9 @@ def best_chains(here: np.ndarray, there: np.ndarray, least: float) -> list[list[
         found = []
         while i >= 0 and not used[i]:
             used[i] = True
-            found.append(i)
+            found.append(range(first[i], last[i] + 1))
             i = before[i]
-        chains.append(found[::-1])
+        chains.append(list(chain.from_iterable(found[::-1])))
     return chains
 
 
