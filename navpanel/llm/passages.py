@@ -246,10 +246,14 @@ def _chained(matches: DataFrame, least_words: int) -> DataFrame:
             worth = np.logical_or.reduceat(long, edges[:-1]) | (word[edges[1:] - 1] - word[edges[:-1]] + SEED >= least_words)
             ends = []
             for a, b in zip(edges[:-1][worth], edges[1:][worth]):
+                kept: list[tuple[int, int]] = []  # repeated lines match in many ways; one that lies within a better one adds nothing
                 for found in best_chains(word[a:b], columns["source_word"][a:b], SEED):
                     i, j = a + found[0], a + found[-1]
+                    if any(start <= word[i] and word[j] <= end for start, end in kept):
+                        continue
                     if word[j] - word[i] + SEED >= least_words or long[[a + f for f in found]].any():
                         ends.append((i, j, word[j] - word[i] + SEED))
+                        kept.append((word[i], word[j]))
             first, last, n_words = np.array(ends, np.int64).reshape(-1, 3).T
             picked = [doc[first], source[first], columns["start"][first], columns["end"][last], columns["source_start"][first], columns["source_end"][last],
                       np.maximum((columns["end"][last] - columns["start"][first]) // n_words * MARGIN_WORDS, MARGIN).astype(np.int32)]
