@@ -249,7 +249,8 @@ def _chained(matches: DataFrame, least_words: int) -> DataFrame:
                 kept: list[tuple[int, int]] = []  # repeated lines match in many ways; one that lies within a better one adds nothing
                 for found in best_chains(word[a:b], columns["source_word"][a:b], SEED):
                     i, j = a + found[0], a + found[-1]
-                    if any(start <= word[i] and word[j] <= end for start, end in kept):
+                    near = 0 if word[j] - word[i] + SEED >= least_words else LONGEST_GAP  # a lone seed beside it is reached by aligning
+                    if any(start - near <= word[i] and word[j] <= end + near for start, end in kept):
                         continue
                     if word[j] - word[i] + SEED >= least_words or long[[a + f for f in found]].any():
                         ends.append((i, j, word[j] - word[i] + SEED))
