@@ -14,7 +14,8 @@ comparison per member instead of one per pair.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from itertools import chain
 
 import numpy as np
@@ -31,6 +32,8 @@ from navpanel.session import broadcast_if_small
 BUCKETS = 1 << 18
 #: Sets of one tile are compared in blocks of about this many.
 BLOCK = 2000
+#: Bytes of text that a worker turns into sets at a time.
+SLICE = 1 << 20
 
 SETS = "doc_id long, n_shingles long, set_key long, bits binary, shingles binary"
 
@@ -55,11 +58,14 @@ def _bitmap(hashes: np.ndarray) -> bytes:
     return np.packbits(np.bincount(hashes & np.uint64(width - 1), minlength=width) & 1).tobytes()
 
 
-def shingle_sets(documents: DataFrame, words: int) -> DataFrame:
-    """``n_shingles``, set key, bitmap and packed shingles of each text (schema ``SETS``)."""
+def shingle_sets(documents: DataFrame, words: int, then: Callable | None = None, schema: str = SETS) -> DataFrame:
+    """``n_shingles``, set key, bitmap and packed shingles of each text (schema ``SETS``).
+
+    ``then`` goes on with these batches in the same worker and gives rows of ``schema``.
+    """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chain.from_iterable(map(slices, batches)):
+        for batch in chain.from_iterable(slices(batch, size=SLICE) for batch in batches):
             data, offsets = text_bytes(batch["text"])
             _, _, (hashes,), firsts = scan(data, offsets, BLANK_SEPARATED)
             sizes, keys, bits, shingles = [], [], [], []
@@ -75,34 +81,33 @@ def shingle_sets(documents: DataFrame, words: int) -> DataFrame:
                 ["doc_id", "n_shingles", "set_key", "bits", "shingles"],
             )
 
-    return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(read, SETS)
+    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    return texts.mapInArrow((lambda batches: then(read(batches))) if then else read, schema)
 
 
-def _bucket_counts(sets: DataFrame) -> np.ndarray:
+def _bucket_counts(documents: DataFrame, words: int) -> np.ndarray:
     """Number of shingles of all sets in each hash bucket: a table of fixed size."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(BUCKETS, np.int64)
         for batch in batches:
-            for packed in batch["shingles"]:
-                total += np.bincount(_unpack(packed.as_py()) >> np.uint64(22), minlength=BUCKETS)
+            total += np.bincount(_unpack(b"".join(batch["shingles"].to_pylist())) >> np.uint64(22), minlength=BUCKETS)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["bucket", "n"])
 
-    rows = sets.select("shingles").mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
-    found = rows.toPandas()
+    found = shingle_sets(documents, words, count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
     counts = np.zeros(BUCKETS, np.uint64)
     counts[found["bucket"]] = np.minimum(found["n"], (1 << 24) - 1)
     return counts
 
 
-def _rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
+def _rare_shingles(documents: DataFrame, words: int, percent: int) -> DataFrame:
     """The shingles of each set of which two similar sets must share at least one.
 
     With all shingles in one order, rarest first, a set of n can miss at most
     n - ceil(n * percent / 100) of its own shingles in a similar set.
     """
-    counts = sets.sparkSession.sparkContext.broadcast(_bucket_counts(sets))
+    counts = documents.sparkSession.sparkContext.broadcast(_bucket_counts(documents, words))
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequency = counts.value << np.uint64(40)
@@ -120,8 +125,29 @@ def _rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
                 ["shingle", "set_key", "n_shingles"],
             )
 
-    filled = sets.where("n_shingles > 0").select("set_key", "n_shingles", "shingles")
-    return filled.mapInArrow(choose, "shingle long, set_key long, n_shingles long")
+    return shingle_sets(documents, words, choose, "shingle long, set_key long, n_shingles long")
+
+
+@dataclass
+class _Sets:
+    """The sets of all texts: their keys are stored, their contents are read anew where needed.
+
+    Storing all shingles would take more room than the texts.
+    """
+
+    documents: DataFrame
+    words: int
+    keys: DataFrame  # doc_id, n_shingles, set_key
+
+    def contents(self, wanted: DataFrame, column: str) -> DataFrame:
+        """``column`` of each set key in ``wanted``, read from one text that has the set."""
+        wanted = broadcast_if_small(wanted)
+        holders = self.keys.join(wanted, "set_key", "left_semi").groupBy("set_key").agg(F.min("doc_id").alias("holder"))
+        holders = broadcast_if_small(holders.select("holder").distinct())
+        texts = self.documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+        texts = texts.join(holders, F.col("doc_id").eqNullSafe(F.col("holder")), "left_semi")
+        found = shingle_sets(texts, self.words).select("set_key", column).join(wanted, "set_key", "left_semi")
+        return found.groupBy("set_key").agg(F.first(column).alias(column))
 
 
 def _tiles(rare: DataFrame) -> DataFrame:
@@ -137,7 +163,7 @@ def _tiles(rare: DataFrame) -> DataFrame:
     return rare.join(kept, "shingle").distinct()
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _similar(pairs: DataFrame, sets: _Sets, percent: int) -> DataFrame:
     """Of the pairs (a, b) of set keys, those that reach the threshold exactly."""
 
     def intersect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,8 +179,7 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
-    arrays = sets.select("set_key", "shingles").join(broadcast_if_small(wanted), "set_key", "left_semi")
-    arrays = stored(arrays.groupBy("set_key").agg(F.first("shingles").alias("shingles")), "compared-sets")
+    arrays = stored(sets.contents(wanted, "shingles"), "compared-sets")
     left = arrays.select(F.col("set_key").alias("a"), F.col("shingles").alias("left"))
     right = arrays.select(F.col("set_key").alias("b"), F.col("shingles").alias("right"))
     return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(intersect, "a long, b long")
@@ -194,7 +219,7 @@ def _tile_pairs(rows: list[np.ndarray], bits: list[bytes], percent: int) -> tupl
     return np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
 
 
-def _unconnected_pairs(shared: DataFrame, labels: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _unconnected_pairs(shared: DataFrame, labels: DataFrame, sets: _Sets, percent: int) -> DataFrame:
     """Pairs that meet in a tile, carry different labels and pass the bitmap bound."""
     labelled = shared.join(labels, shared["set_key"] == labels["node"], "left").select(
         "shingle", "set_key", "n_shingles", F.coalesce("component", "set_key").alias("label")
@@ -237,9 +262,7 @@ def _unconnected_pairs(shared: DataFrame, labels: DataFrame, sets: DataFrame, pe
 
     single = tiles.groupBy("tile").agg(F.count("*").alias("rows"), F.max("home").alias("any")).where("rows > 1 and any")
     tiles = stored(tiles.join(single, "tile", "left_semi"), "mixed-tiles")
-    wanted = broadcast_if_small(tiles.select("set_key").distinct())
-    bitmaps = sets.select("set_key", "bits").join(wanted, "set_key", "left_semi").groupBy("set_key").agg(F.first("bits").alias("bits"))
-    tiles = tiles.join(bitmaps, "set_key").select(*fields)
+    tiles = tiles.join(sets.contents(tiles.select("set_key").distinct(), "bits"), "set_key").select(*fields)
     return tiles.repartition("tile").sortWithinPartitions("tile").mapInArrow(compare, "a long, b long").distinct()
 
 
@@ -255,9 +278,9 @@ def jaccard_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
     texts get equal components; rows that share a doc_id are treated as separate
     texts.  Other columns are ignored.  An empty table gives an empty result.
     """
-    sets = shingle_sets(documents, words)  # read anew where needed: storing all shingles takes more room than the texts
-    keys = stored(sets.select("doc_id", "n_shingles", "set_key"), "set-keys")
-    shared = stored(_tiles(_rare_shingles(sets, percent)), "shared-shingles")
+    keys = stored(shingle_sets(documents, words).select("doc_id", "n_shingles", "set_key"), "set-keys")
+    sets = _Sets(documents, words, keys)
+    shared = stored(_tiles(_rare_shingles(documents, words, percent)), "shared-shingles")
 
     band = F.floor(F.log("n_shingles") / np.log(100 / percent)).alias("band")
     central = shared.groupBy("set_key").agg(F.sum("members").alias("met"))
