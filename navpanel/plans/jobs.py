@@ -82,7 +82,7 @@ def _dates(wh: Warehouse, start_year: int) -> DataFrame:
     return calendar.dates_dimension(wh.spark, parts, start_year)
 
 
-def _outcomes(lines: DataFrame, rejects: DataFrame, missing: DataFrame) -> DataFrame:
+def filing_outcomes(lines: DataFrame, rejects: DataFrame, missing: DataFrame) -> DataFrame:
     """What became of each selected filing: a reject reason, 'missing_text', or null once read."""
     columns = [*FILING_KEY, "filing_date", "reason"]
     no_reason, no_date = F.lit(None).cast("string"), F.lit(None).cast("date")
@@ -100,12 +100,12 @@ def open_rejects(log: DataFrame) -> DataFrame:
     return upsert.latest_per_key(log, list(FILING_KEY), ["load_id", "reason"], columns).where("reason is not null")
 
 
-def _load_candidates(wh: Warehouse, load_id: int, candidates: DataFrame, lines: DataFrame,
-                     missing: DataFrame, start_year: int) -> DataFrame:
+def load_candidates(wh: Warehouse, load_id: int, candidates: DataFrame, lines: DataFrame,
+                    missing: DataFrame, start_year: int = PROSPECTUS_START_YEAR) -> DataFrame:
     """Append the candidates' holdings and every filing's outcome, publish the tables, commit."""
     staged = wh.stage("holdings_candidates", candidates, load_id)
     rejected = staged.where(F.col("reason").isNotNull()).select(*FILING_KEY, "reason")
-    wh.append("rejects", _outcomes(lines, rejected, missing), load_id)
+    wh.append("rejects", filing_outcomes(lines, rejected, missing), load_id)
     wh.append("holdings", split_candidates(staged)[0].select(*HOLDINGS_COLUMNS), load_id)
     wh.commit("log", ["holdings", "rejects"], load_id)
     wh.publish("holdings", upsert.stored_holdings_current(wh.log("holdings")).select(*HOLDINGS_COLUMNS),
@@ -132,7 +132,7 @@ def holdings_load(inputs: FundInputs, wh: Warehouse, load_id: int | None = None,
     if not full_refresh:
         index = index.where(F.col("source_file").isin(_names(index_incremental(index, mark), "source_file")))
     plan = PanelPlan(inputs.replace(filing_index=index), start_year=start_year, **options)
-    return _load_candidates(wh, load_id, plan.holdings_extract.candidates, plan.selected,
+    return load_candidates(wh, load_id, plan.holdings_extract.candidates, plan.selected,
                             missing_filings(plan.selected, inputs.filings), start_year)
 
 
@@ -147,7 +147,7 @@ def rejects_retry(wh: Warehouse, late_filings: DataFrame, watch_series: DataFram
     lines = open_rejects(wh.log("rejects")).select(*FILING_KEY, "filing_date").join(
         late_filings.select("txt_endpoint"), "txt_endpoint", "left_semi")
     candidates = holdings_candidates(lines, late_filings, watch_series, all_series)
-    return _load_candidates(wh, load_id, candidates, lines, lines.limit(0), start_year)
+    return load_candidates(wh, load_id, candidates, lines, lines.limit(0), start_year)
 
 
 def holdings_backfill(inputs: FundInputs, wh: Warehouse, start_year: int = PROSPECTUS_START_YEAR,
@@ -165,7 +165,7 @@ def holdings_backfill(inputs: FundInputs, wh: Warehouse, start_year: int = PROSP
     candidates = holdings_candidates(plan.selected, inputs.filings, inputs.watch_series, plan.all_series,
                                      plan.text_partitions, only_series=new_funds)
     missing = missing_filings(plan.selected, inputs.filings)
-    return _load_candidates(wh, load_id, candidates, missing, missing, start_year)
+    return load_candidates(wh, load_id, candidates, missing, missing, start_year)
 
 
 def prospectus_load(inputs: FundInputs, wh: Warehouse, load_id: int | None = None,
@@ -314,6 +314,7 @@ def incremental_refresh(inputs: FundInputs, wh: Warehouse, split: dt.date = dt.d
 
 
 __all__ = [
-    "HOLDINGS_FLOOR", "Marks", "archive_landing_load", "filing_text_load", "full_run", "holdings_backfill", "holdings_load", "incremental_refresh", "marks",
+    "HOLDINGS_FLOOR", "Marks", "archive_landing_load", "filing_outcomes", "filing_text_load", "full_run", "holdings_backfill", "holdings_load",
+    "incremental_refresh", "load_candidates", "marks",
     "open_rejects", "prospectus_load", "read_panel_csv", "rejects_retry", "through_quarter", "warehouse_for", "write_panel_csv",
 ]

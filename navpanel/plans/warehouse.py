@@ -2,7 +2,7 @@
 
 Layout below ``root``::
 
-    logs/<name>/load_id=<n>/      rows a load appended (holdings, prospectus, rejects, archives, texts)
+    logs/<name>/load_id=<n>/      rows a load appended (holdings, prospectus, rejects, archives, texts, lines, arrivals)
     staging/<name>/load_id=<n>/   intermediate results a load reuses (parsed candidates)
     tables/<name>/load_id=<n>/    a table version published by load n
     commits/                      one small row per (kind, name, load_id) made visible
@@ -69,14 +69,18 @@ class Warehouse:
 
     # Logs -------------------------------------------------------------------
     def log(self, name: str) -> DataFrame | None:
-        """The base log plus every committed append, with a ``load_id`` column."""
+        """The base log plus every committed append, with a ``load_id`` column; None if there is neither."""
         parts = []
         ids = self.committed("log", name)
         if ids:
-            appended = self.spark.read.option("basePath", f"{self.root}/logs/{name}").parquet(
-                f"{self.root}/logs/{name}"
-            )
-            parts.append(appended.where(F.col("load_id").isin(ids)))
+            try:
+                appended = self.spark.read.option("basePath", f"{self.root}/logs/{name}").parquet(
+                    f"{self.root}/logs/{name}"
+                )
+                parts.append(appended.where(F.col("load_id").isin(ids)))
+            except AnalysisException as error:
+                if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":  # a split log without any rows has no files
+                    raise
         if name in self.base_logs:
             parts.append(self.base_logs[name])
         if not parts:
@@ -96,9 +100,11 @@ class Warehouse:
         Cuts the lineage where two outputs of a load share costly work, so the
         work runs once and a lost executor recomputes from the staged files.
         """
-        path = f"{self.root}/staging/{name}/load_id={load_id}"
-        df.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
+        df.write.mode("overwrite").parquet(self.path("staging", name, load_id))
+        return self.staged(name, load_id)
+
+    def staged(self, name: str, load_id: int) -> DataFrame:
+        return self.spark.read.parquet(self.path("staging", name, load_id))
 
     # Tables -----------------------------------------------------------------
     def publish(self, name: str, df: DataFrame, load_id: int) -> None:

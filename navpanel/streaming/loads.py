@@ -1,62 +1,54 @@
 """Structured Streaming versions of the holdings and prospectus loads.
 
-Index files (or archive members) are read as a file stream.  Each micro-batch
-is merged into the warehouse with ``foreachBatch``: its rows are appended to the
-log under a load id derived from the batch id, and the published table is
-rebuilt as the latest row per key of the previous table and the new rows.
-Because the winner is chosen by source quarter and filing fields, not by arrival,
-files that arrive out of order or twice give the same final table.  The stream's
-checkpoint records progress; a batch replayed after a stop rewrites its own load
-id, so nothing is lost or doubled.
+Index files, filing texts or archive members are read as file streams.  Each
+micro-batch is merged into the warehouse with ``foreachBatch``: its rows are appended
+to the log under a load id of its own, and the published table is rebuilt as the
+latest row per key.  Because the winner is chosen by source quarter and filing fields,
+not by arrival, files that arrive out of order or twice give the same final table.
+The stream's checkpoint records progress; a batch replayed after a stop rewrites its
+own load id, so nothing is lost or doubled.  Batch jobs such as a retry of rejected
+filings may run on the same warehouse between two runs of a stream.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from navpanel.constants import ENTITY_COLUMNS, HOLDINGS_COLUMNS, PROSPECTUS_COLUMNS
 from navpanel.operators import prospectus as pros
 from navpanel.operators import upsert
-from navpanel.operators.holdings import holdings_candidates, split_candidates
+from navpanel.operators.holdings import holdings_candidates
 from navpanel.operators.selection import measure_facts, num_filter, selected_lines, sub_filter
+from navpanel.plans.jobs import load_candidates
 from navpanel.plans.warehouse import Warehouse
 from navpanel.sources.archives import num_scan, sub_scan
+from navpanel.sources.filing_texts import with_filed_quarter
+from navpanel.sources.filings import missing_filings
 from navpanel.sources.index import index_scan
 from navpanel.sources.tables import FundInputs
 
 
-def _first_load_id(wh: Warehouse) -> int:
-    """Load ids of stream batches start after the base logs, which never change."""
-    top = 0
-    for df in wh.base_logs.values():
-        v = df.agg(F.max("load_id")).first()[0]
-        top = max(top, int(v or 0))
-    return top + 1
+def _batch_load_id(wh: Warehouse, stream: str, batch_id: int) -> int:
+    """The load id of a stream's batch: a new one, or its former one if the batch is replayed."""
+    name = f"{stream}-{batch_id}"
+    taken = wh.committed("batch", name)
+    if taken:
+        return taken[0]
+    load_id = wh.next_load_id()
+    wh.commit("batch", [name], load_id)
+    return load_id
 
 
-def _holdings_merge(inputs: FundInputs, wh: Warehouse, first_id: int, options: dict):
+def _holdings_merge(inputs: FundInputs, wh: Warehouse, options: dict):
     def merge(batch: DataFrame, batch_id: int) -> None:
-        load_id = first_id + batch_id
-        rows_in = selected_lines(index_scan(batch), inputs.watch_ciks,
-                                 all_companies=options.get("all_companies", False))
-        candidates = holdings_candidates(rows_in, inputs.filings, inputs.watch_series,
+        lines = selected_lines(index_scan(batch), inputs.watch_ciks,
+                               all_companies=options.get("all_companies", False))
+        candidates = holdings_candidates(lines, inputs.filings, inputs.watch_series,
                                          options.get("all_series", False), options.get("text_partitions"))
-        rows, rejects = split_candidates(wh.stage("holdings_candidates", candidates, load_id))
-        wh.append("holdings", rows.select(*HOLDINGS_COLUMNS), load_id)
-        wh.append("rejects", rejects, load_id)
-        wh.commit("log", ["holdings", "rejects"], load_id)
-        previous = wh.table("holdings_stream")
-        if previous is None:
-            previous = upsert.stored_holdings_current(inputs.stored_holdings)
-        merged = upsert.stored_holdings_current(
-            previous.select(*HOLDINGS_COLUMNS, "load_id").unionByName(
-                wh.spark.read.parquet(wh.path("logs", "holdings", load_id)).withColumn(
-                    "load_id", F.lit(load_id).cast("bigint"))
-            )
-        )
-        wh.publish("holdings_stream", merged, load_id)
-        wh.commit("table", ["holdings_stream"], load_id)
+        load_candidates(wh, _batch_load_id(wh, "holdings", batch_id), candidates, lines,
+                        missing_filings(lines, inputs.filings))
 
     return merge
 
@@ -74,21 +66,95 @@ def holdings_stream_load(inputs: FundInputs, landing: str, wh: Warehouse, checkp
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     lines = reader.parquet(landing)
     query = (
-        lines.writeStream.foreachBatch(_holdings_merge(inputs, wh, _first_load_id(wh), options))
+        lines.writeStream.foreachBatch(_holdings_merge(inputs, wh, options))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    table = wh.table("holdings_stream")
+    table = wh.table("holdings")
     if table is None:
         table = upsert.stored_holdings_current(inputs.stored_holdings)
     return table.select(*HOLDINGS_COLUMNS)
 
 
-def _prospectus_merge(inputs: FundInputs, sub_landing: str, wh: Warehouse, first_id: int, options: dict):
+FILING = ["txt_endpoint", "filing_type"]
+LINE = [*FILING, "source_quarter", "filing_date"]
+
+
+def _arrivals_merge(inputs: FundInputs, wh: Warehouse, options: dict):
+    """Load what a batch completes: its lines whose text is there, and waiting lines of its texts."""
+
+    def before(name: str, load_id: int) -> DataFrame | None:
+        log = wh.log(name)
+        return None if log is None else log.where(F.col("load_id") < load_id)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        load_id = _batch_load_id(wh, "arrivals", batch_id)
+        landed = batch.where("text is not null").select("text.*").dropDuplicates(["txt_endpoint"])
+        known, waiting = before("texts", load_id), before("lines", load_id)
+        if known is not None:
+            landed = landed.join(known.select("txt_endpoint"), "txt_endpoint", "left_anti")
+        wh.append("texts", with_filed_quarter(landed), load_id, split_by="filed_quarter")
+        lines = selected_lines(index_scan(batch.where("line is not null").select("line.*")), inputs.watch_ciks,
+                               all_companies=options.get("all_companies", False))
+        wh.append("lines", lines.select(*LINE).distinct(), load_id)
+        wh.commit("log", ["texts", "lines"], load_id)
+
+        texts = wh.texts()
+        lines = wh.log("lines").where(F.col("load_id") == load_id).select(*LINE)
+        if texts is None:
+            texts = inputs.filings.limit(0)
+        elif waiting is not None:
+            new_texts = wh.log("texts").where(F.col("load_id") == load_id).select("txt_endpoint")
+            lines = lines.unionByName(waiting.select(*LINE).join(new_texts, "txt_endpoint", "left_semi"))
+        lines = wh.stage("arrived_lines", lines.distinct(), load_id)
+        missing = missing_filings(lines, texts)
+        load_candidates(wh, load_id, holdings_candidates(lines, texts, inputs.watch_series, options.get("all_series", False)),
+                        lines, missing)
+
+        read = wh.staged("holdings_candidates", load_id).groupBy(*FILING).agg(
+            F.max("reason").alias("reason"), F.count_distinct("series_id").alias("watched"))
+        absent = missing.select(*FILING).distinct().withColumn("absent", F.lit(True))
+        outcome = (F.when(F.col("absent"), "missing").when(F.col("watched").isNull(), "no_watched_fund")
+                   .when(F.col("reason").isNotNull(), "rejected").otherwise("loaded"))
+        account = lines.select(*FILING).distinct().join(read, FILING, "left").join(absent, FILING, "left").withColumn("outcome", outcome)
+        funds = F.when(F.col("outcome") == "loaded", F.col("watched")).otherwise(F.lit(0)).cast("long").alias("funds")
+        wh.append("arrivals", account.select(*FILING, "outcome", "reason", funds), load_id)
+        wh.commit("log", ["arrivals"], load_id)
+
+    return merge
+
+
+def filing_arrival_stream(inputs: FundInputs, lines_landing: str, texts_landing: str, wh: Warehouse, checkpoint: str,
+                          max_files_per_trigger: int | None = None, **options) -> DataFrame:
+    """Load each filing once its index line and its text have both landed, in either order.
+
+    Lines and texts that wait for each other are kept in the warehouse, without a time
+    limit, so a restart goes on from them.  Holdings and rejects are published as the
+    other loads do.  Returns the account of all selected filings so far: ``txt_endpoint``,
+    ``filing_type``, ``outcome`` ('missing', 'no_watched_fund', 'rejected' or 'loaded'),
+    the reject ``reason`` and the number of ``funds`` loaded.
+    """
+    def landing(schema: T.StructType, path: str) -> DataFrame:
+        reader = wh.spark.readStream.schema(schema)
+        return (reader.option("maxFilesPerTrigger", max_files_per_trigger) if max_files_per_trigger else reader).parquet(path)
+
+    index, filings = inputs.filing_index.schema, inputs.filings.select("txt_endpoint", "content").schema
+    lines = landing(index, lines_landing).select(F.struct("*").alias("line"), F.lit(None).cast(filings).alias("text"))
+    texts = landing(filings, texts_landing).select(F.lit(None).cast(index).alias("line"), F.struct("*").alias("text"))
+    lines.union(texts).writeStream.foreachBatch(_arrivals_merge(inputs, wh, options)).option(
+        "checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+    columns = [*FILING, "outcome", "reason", "funds"]
+    log = wh.log("arrivals")
+    if log is None:
+        return wh.spark.createDataFrame([], "txt_endpoint string, filing_type string, outcome string, reason string, funds bigint")
+    return upsert.latest_per_key(log, FILING, ["load_id"], columns)
+
+
+def _prospectus_merge(inputs: FundInputs, sub_landing: str, wh: Warehouse, options: dict):
     def merge(batch: DataFrame, batch_id: int) -> None:
-        load_id = first_id + batch_id
+        load_id = _batch_load_id(wh, "prospectus", batch_id)
         spark = wh.spark
         archives = batch.select("archive").distinct()
         subs = spark.read.schema(inputs.submissions.schema).parquet(sub_landing).join(
@@ -145,7 +211,7 @@ def prospectus_stream_load(inputs: FundInputs, num_landing: str, sub_landing: st
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     facts = reader.parquet(num_landing)
     query = (
-        facts.writeStream.foreachBatch(_prospectus_merge(inputs, sub_landing, wh, _first_load_id(wh), options))
+        facts.writeStream.foreachBatch(_prospectus_merge(inputs, sub_landing, wh, options))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
