@@ -139,7 +139,7 @@ def _first_element(text: Column, name: str) -> Column:
 
 
 def nport_positions(content: Column) -> Column:
-    """``array<struct<security, value_usd>>``: every position that an NPORT-P text lists.
+    """``array<struct<security, balance, value_usd>>``: every position that an NPORT-P text lists.
 
     The security is the position's first name, with references decoded, white space
     made single blanks and letters in upper case.
@@ -147,7 +147,8 @@ def nport_positions(content: Column) -> Column:
 
     def position(element: Column) -> Column:
         name = F.regexp_replace(strip_blanks(decode_entities(_first_element(element, "name"))), r"\s+", " ")
-        return F.struct(F.upper(name).alias("security"), decimal_value(strip_blanks(_first_element(element, "valusd"))).alias("value_usd"))
+        balance, value = (decimal_value(strip_blanks(_first_element(element, tag))) for tag in ("balance", "valusd"))
+        return F.struct(F.upper(name).alias("security"), balance.alias("balance"), value.alias("value_usd"))
 
     return F.transform(F.regexp_extract_all(plain_markup(content), F.lit(_POSITION), 1), position)
 

@@ -104,20 +104,27 @@ def holdings_in_dollars(candidates: DataFrame) -> DataFrame:
         F.when(nport, F.col("nport_net_assets")).otherwise(stated * unit).alias("net_assets_dollars"))
 
 
-def security_exposure(selected: DataFrame, filings: DataFrame, watch_series: DataFrame) -> DataFrame:
-    """What the watched funds hold of each security per quarter, from their NPORT-P positions.
+def nport_reports(selected: DataFrame, filings: DataFrame, watch_series: DataFrame) -> DataFrame:
+    """The positions of one NPORT-P report per watched fund and quarter.
 
-    One report counts per fund and quarter: the latest by report period, then in the order
-    in which amendments replace originals.  ``funds`` and ``positions`` count what lists the
-    security; ``value_usd`` is null where no position states a value.  Texts are read once.
+    It is the latest by report period, then in the order in which amendments replace
+    originals.  Texts are read once.
     """
     lines = selected.where(F.col("filing_type").isin(*NPORT_FORMS))
     reports = holdings_candidates(lines, filings, watch_series, positions=nport_positions(F.col("content"))).where("reason is null")
-    counted = latest_per_key(
+    return latest_per_key(
         reports.withColumn("quarter_end_date", quarter_end(F.col("period_end_date"))), ["series_id", "quarter_end_date"],
         ["period_end_date", "source_quarter", "filing_date", "filing_type", "adsh", "nport_net_assets", "txt_endpoint"],
         ["series_id", "quarter_end_date", "positions"])
-    held = counted.select("quarter_end_date", "series_id", F.inline("positions")).where("security != ''")
+
+
+def security_exposure(reports: DataFrame) -> DataFrame:
+    """What the watched funds hold of each security per quarter, from :func:`nport_reports`.
+
+    ``funds`` and ``positions`` count what lists the security; ``value_usd`` is null where
+    no position states a value.
+    """
+    held = reports.select("quarter_end_date", "series_id", F.inline("positions")).where("security != ''")
     by_fund = held.groupBy("quarter_end_date", "security", "series_id").agg(F.count("*").alias("n"), F.sum("value_usd").alias("value"))
     return by_fund.groupBy("quarter_end_date", "security").agg(
         F.count("*").alias("funds"), F.sum("n").alias("positions"), F.sum("value").alias("value_usd"))

@@ -23,7 +23,7 @@ from navpanel.constants import (
     PROSPECTUS_START_YEAR,
 )
 from navpanel.functions.dates import archive_date, index_file_quarter
-from navpanel.operators import calendar, prospectus, upsert
+from navpanel.operators import calendar, history, prospectus, upsert
 from navpanel.operators.holdings import holdings_candidates, split_candidates
 from navpanel.operators.selection import archive_incremental, index_incremental, series_filter
 from navpanel.plans.panel_plan import PanelPlan, build_panel
@@ -313,8 +313,29 @@ def incremental_refresh(inputs: FundInputs, wh: Warehouse, split: dt.date = dt.d
     return full_run(inputs, wh, **options)
 
 
+def panel_changes(wh: Warehouse) -> DataFrame:
+    """What the last run changed in the published panel; the changes are published beside it.
+
+    After the first run, every row is an added one.
+    """
+    versions = wh.committed("table", "panel")
+    after = wh.table_version("panel", versions[-1])
+    before = wh.table_version("panel", versions[-2]) if len(versions) > 1 else after.limit(0)
+    wh.publish("panel_changes", history.panel_changes(before, after), versions[-1])
+    wh.commit("table", ["panel_changes"], versions[-1])
+    return wh.table("panel_changes")
+
+
+def entities_history(pivot: DataFrame, wh: Warehouse) -> DataFrame:
+    """Publish the periods in which share classes belonged to funds and companies."""
+    load_id = wh.next_load_id()
+    wh.publish("entities_history", history.entities_history(pivot), load_id)
+    wh.commit("table", ["entities_history"], load_id)
+    return wh.table("entities_history")
+
+
 __all__ = [
-    "HOLDINGS_FLOOR", "Marks", "archive_landing_load", "filing_outcomes", "filing_text_load", "full_run", "holdings_backfill", "holdings_load",
+    "HOLDINGS_FLOOR", "Marks", "archive_landing_load", "entities_history", "filing_outcomes", "filing_text_load", "full_run", "holdings_backfill", "holdings_load",
     "incremental_refresh", "load_candidates", "marks",
-    "open_rejects", "prospectus_load", "read_panel_csv", "rejects_retry", "through_quarter", "warehouse_for", "write_panel_csv",
+    "open_rejects", "panel_changes", "prospectus_load", "read_panel_csv", "rejects_retry", "through_quarter", "warehouse_for", "write_panel_csv",
 ]

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from navpanel.operators import calendar, filings as filing_ops, fund_groups, holdings, holdings_audit, upsert
+from navpanel.operators import calendar, filings as filing_ops, fund_groups, history, holdings, holdings_audit, portfolios, upsert
 from navpanel.operators.selection import (
     archive_incremental as choose_archives,
     cik_filter as keep_watched_companies,
@@ -158,8 +158,16 @@ def holdings_in_dollars(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def security_exposure(spark: SparkSession, folder: str) -> DataFrame:
+    return holdings.security_exposure(_nport_reports(spark, folder))
+
+
+def _nport_reports(spark: SparkSession, folder: str) -> DataFrame:
     p = _plan(spark, folder)
-    return holdings.security_exposure(p.selected, p.inputs.filings, p.inputs.watch_series)
+    return holdings.nport_reports(p.selected, p.inputs.filings, p.inputs.watch_series)
+
+
+def position_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return portfolios.position_changes(_nport_reports(spark, folder))
 
 
 # Prospectus ------------------------------------------------------------------------
@@ -325,6 +333,23 @@ def panel_csv(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.read_panel_csv(spark, path).orderBy("series_id", "quarter_end_date")
 
 
+def panel_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """What the second of two runs, split at the end of 2018, changed in the panel."""
+    from navpanel.plans import jobs
+
+    inputs, wh = _warehouse(spark, folder, "panel-changes")
+    jobs.incremental_refresh(inputs, wh)
+    return jobs.panel_changes(wh)
+
+
+def entities_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The published table of which fund and company each share class belonged to, and when."""
+    from navpanel.plans import jobs
+
+    _, wh = _warehouse(spark, folder, "entities-history")
+    return jobs.entities_history(prospectus_pivot(spark, folder), wh)
+
+
 def rejects_retry(spark: SparkSession, folder: str) -> DataFrame:
     """Holdings table after reloading rejected and missing filings whose texts landed late."""
     from navpanel.plans import jobs
@@ -350,6 +375,23 @@ def fee_elasticity(spark: SparkSession, folder: str) -> DataFrame:
     return fund_groups.fee_elasticity(fund_panel(spark, folder))
 
 
+def active_share(spark: SparkSession, folder: str) -> DataFrame:
+    from navpanel.session import shared_root
+
+    shared_root(spark)
+    values = portfolios.security_values(_nport_reports(spark, folder)).checkpoint()  # so that texts are read once
+    return portfolios.active_share(values, fund_groups.index_members(read_table(spark, folder, "watch_series")))
+
+
+def fund_flows(spark: SparkSession, folder: str) -> DataFrame:
+    stages = _stages(spark, folder)
+    return history.fund_flows(stages["quarterly_net_assets"], stages["quarterly_fund_metrics"])
+
+
+def net_assets_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return holdings_audit.net_assets_audit(holdings_upsert(spark, folder))
+
+
 def holdings_versions(spark: SparkSession, folder: str) -> DataFrame:
     p = _plan(spark, folder)
     return holdings_audit.holdings_versions(p.inputs.stored_holdings, p.holdings_rows)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from navpanel.functions.filing_text import declared_series, header_date, nport_net_assets, nq_net_assets
 from navpanel.functions.text import decimal_value, decode_entities, whole_number
-from navpanel.operators.holdings import holdings_candidates, holdings_in_dollars, security_exposure
+from navpanel.operators.holdings import holdings_candidates, holdings_in_dollars, nport_reports, security_exposure
 from navpanel.sources.archives import land_archives
 
 
@@ -123,6 +123,7 @@ def test_exposure_counts_the_last_report_of_a_quarter(spark):
     ]
     day = dt.date(2021, 3, 31)
     lines = [(name, "NPORT-P/A" if name == "new" else "NPORT-P", day, day) for name, _ in filings]
-    found = security_exposure(_lines(spark, lines), spark.createDataFrame(filings, "txt_endpoint string, content string"),
-                              spark.createDataFrame([("S000000001",), ("S000000002",)], "series_id string"))
+    reports = nport_reports(_lines(spark, lines), spark.createDataFrame(filings, "txt_endpoint string, content string"),
+                            spark.createDataFrame([("S000000001",), ("S000000002",)], "series_id string"))
+    found = security_exposure(reports)
     assert {tuple(r)[1:] for r in found.collect()} == {("ACME&CO BOND", 2, 4, 10.5), ("NOTE", 1, 1, None)}
