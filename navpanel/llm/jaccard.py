@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from navpanel.llm.components import components
-from navpanel.llm.shared import stored
+from navpanel.llm.shared import scratch, stored
 from navpanel.llm.words import BLANK_SEPARATED, scan, sequence_hashes, slices, text_bytes
 from navpanel.session import broadcast_if_small
 
@@ -306,6 +306,7 @@ def jaccard_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
 
 def without_near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Keep one document of each group of near duplicates: the one with the least doc_id."""
-    groups = jaccard_groups(documents, words, percent)
-    extra = stored(groups.where("doc_id != component_id").select("doc_id").distinct(), "extra-copies")
+    with scratch(documents.sparkSession):
+        groups = jaccard_groups(documents, words, percent)
+        extra = stored(groups.where("doc_id != component_id").select("doc_id").distinct(), "extra-copies", keep=True)
     return documents.join(broadcast_if_small(extra), "doc_id", "left_anti")

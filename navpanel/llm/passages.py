@@ -21,7 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from navpanel.llm.shared import stored
+from navpanel.llm.shared import scratch, stored
 from navpanel.llm.words import ALPHANUMERIC, scan, sequence_hashes, slices, text_bytes
 from navpanel.session import broadcast_if_small
 
@@ -354,21 +354,24 @@ def repeated_passages(documents: DataFrame, words: int = 50) -> DataFrame:
     alone does not count.  Rows with a null doc_id are left out, and rows with equal
     doc_id are one document.  Other columns are ignored.
     """
-    seeds = stored(_seeds(documents), "seeds")
-    place = F.struct("doc_id", "word", "start", "end")
-    first = seeds.groupBy("seed").agg(F.min(place).alias("first"), F.max("doc_id").alias("last"))
-    first = stored(first.where("first.doc_id < last").select("seed", "first"), "shared-seeds")
-    matches = seeds.join(first, "seed").where("doc_id > first.doc_id").select(
-        "doc_id", "word", "start", "end", "long", F.col("first.doc_id").alias("source_id"), F.col("first.word").alias("source_word"),
-        F.col("first.start").alias("source_start"), F.col("first.end").alias("source_end"))
-    chains = stored(_chained(matches, words - 2 * NEAR), "chains")
+    with scratch(documents.sparkSession):
+        seeds = stored(_seeds(documents), "seeds")
+        place = F.struct("doc_id", "word", "start", "end")
+        first = seeds.groupBy("seed").agg(F.min(place).alias("first"), F.max("doc_id").alias("last"))
+        first = stored(first.where("first.doc_id < last").select("seed", "first"), "shared-seeds", keep=True)
+        matches = seeds.join(first, "seed").where("doc_id > first.doc_id").select(
+            "doc_id", "word", "start", "end", "long", F.col("first.doc_id").alias("source_id"), F.col("first.word").alias("source_word"),
+            F.col("first.start").alias("source_start"), F.col("first.end").alias("source_end"))
+        chains = stored(_chained(matches, words - 2 * NEAR), "chains", keep=True)
     found = stored(_aligned(chains, documents, words).distinct(), "passages")
     return found.unionByName(_whole_runs(documents, first, found, words))
 
 
 def without_repeated_passages(documents: DataFrame, words: int = 50) -> DataFrame:
     """Cut each passage that an earlier document has; all documents and columns stay, whatever their names."""
-    found = repeated_passages(documents, words).groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("cuts"))
+    with scratch(documents.sparkSession):
+        cuts = F.sort_array(F.collect_set(F.struct("start", "end"))).alias("cuts")
+        found = stored(repeated_passages(documents, words).groupBy("doc_id").agg(cuts), "cuts", keep=True)
     rows = documents.select(F.col("doc_id").cast("long").alias("id"), F.struct("*").alias("row"))  # so that no column can clash
     text = F.col("row.text").cast("binary")
     kept = F.aggregate(
