@@ -67,14 +67,17 @@ def train(labelled: DataFrame, per_language: int = 500) -> LanguageModel:
     """Learn from up to ``per_language`` texts of each language, chosen by a hash of the text.
 
     ``labelled`` has ``text`` and ``lang``; rows without either are left out.  Texts count
-    whole.  Without any row the model predicts ``und``.
+    whole.  Of every language at least one text is drawn, even if it has few in many copies.
+    Without any row the model predicts ``und``.
     """
     rows = labelled.where("text is not null and lang is not null").select("lang", "text")
-    sizes = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
-    share = F.lit(0.0)
-    for lang, n in sizes.items():
-        share = F.when(F.col("lang") == lang, F.lit(min(1.0, 2.0 * per_language / n))).otherwise(share)
-    drawn = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20))
+    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 20))
+    found = rows.groupBy("lang").agg(F.count("*").alias("n"), F.min(draw).alias("least")).collect()
+    sizes = {r["lang"]: r["n"] for r in found}
+    limit = F.lit(0.0)
+    for lang, n, least in found:
+        limit = F.when(F.col("lang") == lang, F.lit(max(min(1.0, 2.0 * per_language / n) * (1 << 20), least + 1.0))).otherwise(limit)
+    drawn = rows.where(draw < limit)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}

@@ -106,3 +106,9 @@ def test_nearest_neighbours_against_all_pairs(spark):
     few = neighbours.nearest_neighbours(table.where("vec_id in (6, 7, 8)"), table.where("vec_id = 6")).orderBy("rank").collect()
     assert [r["vec_id"] for r in few] == [7, 8]
     assert neighbours.nearest_neighbours(table.limit(0), table).count() == 0
+
+
+def test_a_language_of_copies_is_learned(spark):
+    """Each language is one made-up text in so many copies that a draw by hash would often miss it."""
+    rows = spark.range(4000).selectExpr("concat('l', id % 8) as lang", "repeat(concat(chr(97 + id % 8), 'ord '), 5) as text")
+    assert language.train(rows, per_language=1).languages == [f"l{i}" for i in range(8)]
