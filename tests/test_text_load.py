@@ -5,6 +5,7 @@ import os
 
 from navpanel.plans import jobs
 from navpanel.plans.warehouse import Warehouse
+from navpanel.sources import filing_texts
 from navpanel.sources.filing_texts import texts_listed
 from navpanel.sources.tables import FundInputs
 
@@ -35,6 +36,23 @@ def test_files_load_unchanged_and_once(spark, tmp_path):
     assert jobs.filing_text_load(wh, str(landing), landed_after=later).count() == 5
 
 
+def test_names_of_files_stay_in_tasks(spark, tmp_path):
+    """What tasks send to the driver does not grow with the number of files."""
+    _land(tmp_path / "in", {f"edgar/{i % 40}/{i}": "" if i % 2 else "text" for i in range(400)} | {"_hidden/a": "x", "edgar/.b": "x"})
+    scans = filing_texts.read_text_files(spark, str(tmp_path / "in"))
+    assert {tuple(r) for r in scans.collect()} == {(f"edgar/{i % 40}/{i}", "" if i % 2 else "text") for i in range(400)}
+    assert not [f for f in scans.inputFiles() if "/in/" in f]  # no plan on the driver lists them
+
+
+def test_stores_that_only_spark_opens(spark, tmp_path):
+    _land(tmp_path / "in", {"a/b c": "text", "a/empty": "", "known": "old"})
+    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.texts.link./landed", f"file://{tmp_path}/in")
+    known = spark.createDataFrame([("known",)], "txt_endpoint string")
+    for path in (str(tmp_path / "in"), "viewfs://texts/landed"):
+        found = filing_texts.read_text_files(spark, path, known=known).collect()
+        assert sorted(tuple(r) for r in found) == [("a/b c", "text"), ("a/empty", "")]
+
+
 def test_only_quarters_with_listed_texts_are_read(spark, tmp_path):
     _land(tmp_path / "in", {f"{year}": HEADER.format(f"{year}0105") for year in range(2010, 2022)})
     texts = jobs.filing_text_load(Warehouse(spark, str(tmp_path / "wh")), str(tmp_path / "in"))
