@@ -21,6 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from navpanel.llm.marks import mark, marked
 from navpanel.llm.shared import scratch, stored
 from navpanel.llm.words import ALPHANUMERIC, scan, sequence_hashes, slices, text_bytes
 from navpanel.session import broadcast_if_small
@@ -36,8 +37,6 @@ GAP_COST = 0.05
 LONGEST_GAP = 60
 #: Words beyond a chain's ends that are read to align them, and bytes at least.
 MARGIN_WORDS, MARGIN = 60, 400
-#: Tables that rule out hashes have two to the power of this many bits (16 MB).
-MARKS = 27
 
 
 #: Stands for runs that would reach beyond their text.
@@ -56,8 +55,12 @@ def _least_of_neighbours(runs: np.ndarray, near: int) -> np.ndarray:
     return chosen[: len(runs)]
 
 
-def _seeds(documents: DataFrame) -> DataFrame:
-    """Hash, place (in words) and byte range of the seeds of every whole text."""
+def _seeds(documents: DataFrame, shared: Broadcast | None = None) -> DataFrame:
+    """Hash and text of all seeds of every whole text.
+
+    With the table of ``shared`` seeds only those, with their places (in words) and byte
+    ranges: most seeds stand in one text alone and would take more room than the texts.
+    """
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chain.from_iterable(map(slices, batches)):
@@ -68,6 +71,10 @@ def _seeds(documents: DataFrame) -> DataFrame:
                 runs = sequence_hashes(words, length)
                 runs[text[: len(runs)] != text[len(text) - len(runs) :]] = NO_RUN  # reaches into the next text
                 place = np.flatnonzero(_least_of_neighbours(runs, near) & (runs != NO_RUN))
+                if shared is None:
+                    yield pa.RecordBatch.from_arrays([pa.array(runs[place].view(np.int64)), batch["doc_id"].take(pa.array(text[place]))], ["seed", "doc_id"])
+                    continue
+                place = place[marked(shared.value, runs[place])]
                 of = text[place]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(runs[place].view(np.int64)), batch["doc_id"].take(pa.array(of)), pa.array((place - firsts[of]).astype(np.int32)),
@@ -76,32 +83,16 @@ def _seeds(documents: DataFrame) -> DataFrame:
                     ["seed", "doc_id", "word", "start", "end", "long"])
 
     texts = documents.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return texts.mapInArrow(choose, "seed long, doc_id long, word int, start int, end int, long boolean")
-
-
-def _marks(hashes: DataFrame) -> np.ndarray:
-    """A table of 2**MARKS bits with one set for each hash: bounded, however many there are."""
-    place = F.col(hashes.columns[0]).bitwiseAND((1 << MARKS) - 1)
-    bits = hashes.groupBy(F.shiftright(place, 6).alias("at")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast({hashes.columns[0]} & 63 as int))")).alias("bits"))
-    found, marks = bits.toArrow(), np.zeros(1 << MARKS - 6, np.int64)
-    marks[found["at"].to_numpy()] = found["bits"].to_numpy()
-    return marks.view(np.uint64)
-
-
-def _marked(marks: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """Whether each hash may be among those marked; never false for one that is."""
-    place = hashes & np.uint64((1 << MARKS) - 1)
-    return (marks[(place >> np.uint64(6)).astype(np.int64)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
+    return texts.mapInArrow(choose, "seed long, doc_id long" + ("" if shared is None else ", word int, start int, end int, long boolean"))
 
 
-def _whole_runs(documents: DataFrame, first: DataFrame, found: DataFrame, words: int) -> DataFrame:
+def _whole_runs(documents: DataFrame, seeds: Broadcast, found: DataFrame, words: int) -> DataFrame:
     """Stretches whose runs of ``words`` words all stand in one earlier text, outside ``found``.
 
     Each run leads to the first text that has all of it.  A run can only be shared if the
     least seed of every NEAR neighbours in it is, which rules out most places unread.
     """
     context = documents.sparkSession.sparkContext
-    seeds = context.broadcast(_marks(first.select("seed")))
 
     def runs_of(wanted: Broadcast | None):
         def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,10 +105,10 @@ def _whole_runs(documents: DataFrame, first: DataFrame, found: DataFrame, words:
                 windows = words - SEED - NEAR + 2
                 if len(runs) and windows > 0:
                     least = np.lib.stride_tricks.sliding_window_view(short, NEAR).min(axis=1)
-                    missing = np.concatenate(([0], np.cumsum(~_marked(seeds.value, least))))
+                    missing = np.concatenate(([0], np.cumsum(~marked(seeds.value, least))))
                     open_ &= missing[windows:][: len(runs)] == missing[: len(runs)]
                 if wanted is not None:
-                    open_ &= _marked(wanted.value, runs)
+                    open_ &= marked(wanted.value, runs)
                 place = np.flatnonzero(open_)
                 of = text[place]
                 yield pa.RecordBatch.from_arrays(
@@ -133,7 +124,7 @@ def _whole_runs(documents: DataFrame, first: DataFrame, found: DataFrame, words:
     reach = F.coalesce(F.max(F.when(F.col("run").isNull(), F.col("end"))).over(before), F.lit(0))
     missed = runs_of(None).union(covered).withColumn("reach", reach).where("run is not null and end > reach").drop("reach")
     missed = stored(missed, "runs-outside-chains")
-    holders = runs_of(context.broadcast(_marks(missed.select("run")))).groupBy("run").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last"))
+    holders = runs_of(context.broadcast(mark(missed.select("run")))).groupBy("run").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last"))
     holders = stored(holders.where("source_id < last").drop("last"), "first-holders")  # a plain table, so that a common run's join can be split
     shared = missed.join(holders, "run").where("source_id < doc_id")
     order = Window.partitionBy("doc_id", "source_id").orderBy("word")
@@ -354,17 +345,19 @@ def repeated_passages(documents: DataFrame, words: int = 50) -> DataFrame:
     alone does not count.  Rows with a null doc_id are left out, and rows with equal
     doc_id are one document.  Other columns are ignored.
     """
+    ids = _seeds(documents).groupBy("seed").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    shared = documents.sparkSession.sparkContext.broadcast(mark(ids.where("first < last").select("seed")))
     with scratch(documents.sparkSession):
-        seeds = stored(_seeds(documents), "seeds")
+        seeds = stored(_seeds(documents, shared), "seeds")
         place = F.struct("doc_id", "word", "start", "end")
         first = seeds.groupBy("seed").agg(F.min(place).alias("first"), F.max("doc_id").alias("last"))
-        first = stored(first.where("first.doc_id < last").select("seed", "first"), "shared-seeds", keep=True)
+        first = stored(first.where("first.doc_id < last").select("seed", "first"), "shared-seeds")
         matches = seeds.join(first, "seed").where("doc_id > first.doc_id").select(
             "doc_id", "word", "start", "end", "long", F.col("first.doc_id").alias("source_id"), F.col("first.word").alias("source_word"),
             F.col("first.start").alias("source_start"), F.col("first.end").alias("source_end"))
         chains = stored(_chained(matches, words - 2 * NEAR), "chains", keep=True)
     found = stored(_aligned(chains, documents, words).distinct(), "passages")
-    return found.unionByName(_whole_runs(documents, first, found, words))
+    return found.unionByName(_whole_runs(documents, shared, found, words))
 
 
 def without_repeated_passages(documents: DataFrame, words: int = 50) -> DataFrame:

@@ -7,6 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from navpanel.llm import passages
 from navpanel.llm.components import components
 from navpanel.llm.jaccard import jaccard_groups, without_near_duplicates
 from navpanel.llm.passages import _BestBetween, best_chains, repeated_passages, without_repeated_passages
@@ -74,6 +75,26 @@ def test_empty_tables(spark):
     assert repeated_passages(empty).count() == 0
 
 
+def _stored_rows(module, monkeypatch):
+    """Rows of every intermediate table that the module stores from now on."""
+    rows, store = {}, module.stored
+
+    def counted(df, label, **options):
+        found = store(df, label, **options)
+        rows[label] = found.count()
+        return found
+
+    monkeypatch.setattr(module, "stored", counted)
+    return rows
+
+
+def test_seeds_of_one_text_alone_are_not_stored(spark, monkeypatch):
+    chance = random.Random(6)
+    rows = _stored_rows(passages, monkeypatch)
+    assert repeated_passages(_documents(spark, [(i, " ".join(_words(chance, 300, 10**6))) for i in range(6)])).count() == 0
+    assert rows["seeds"] == 0
+
+
 def test_components_of_a_path_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(200, 200)]
     found = components(spark.createDataFrame(links, "a long, b long"), "a", "b").collect()
