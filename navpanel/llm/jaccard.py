@@ -20,10 +20,12 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from navpanel.llm.components import components
+from navpanel.llm.marks import mark, marked
 from navpanel.llm.shared import scratch, stored
 from navpanel.llm.words import BLANK_SEPARATED, scan, sequence_hashes, slices, text_bytes
 from navpanel.session import broadcast_if_small
@@ -101,13 +103,13 @@ def _bucket_counts(documents: DataFrame, words: int) -> np.ndarray:
     return counts
 
 
-def _rare_shingles(documents: DataFrame, words: int, percent: int) -> DataFrame:
+def _rare_shingles(documents: DataFrame, words: int, percent: int, counts: Broadcast, wanted: Broadcast | None = None) -> DataFrame:
     """The shingles of each set of which two similar sets must share at least one.
 
     With all shingles in one order, rarest first, a set of n can miss at most
-    n - ceil(n * percent / 100) of its own shingles in a similar set.
+    n - ceil(n * percent / 100) of its own shingles in a similar set.  ``wanted`` is a
+    table of marks that leaves out most other shingles.
     """
-    counts = documents.sparkSession.sparkContext.broadcast(_bucket_counts(documents, words))
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequency = counts.value << np.uint64(40)
@@ -119,50 +121,78 @@ def _rare_shingles(documents: DataFrame, words: int, percent: int) -> DataFrame:
                 ordered = hashes | frequency[hashes >> np.uint64(22)]
                 chosen.append(np.partition(ordered, needed - 1)[:needed] if needed < len(hashes) else ordered)
                 sizes.append(len(chosen[-1]))
-            shingle = (np.concatenate(chosen) & np.uint64((1 << 40) - 1)).view(np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(shingle)] + [pa.array(np.repeat(batch[c].to_numpy(), sizes)) for c in ("set_key", "n_shingles")],
+            shingle = np.concatenate(chosen) & np.uint64((1 << 40) - 1)
+            found = pa.RecordBatch.from_arrays(
+                [pa.array(shingle.view(np.int64))] + [pa.array(np.repeat(batch[c].to_numpy(), sizes)) for c in ("set_key", "n_shingles")],
                 ["shingle", "set_key", "n_shingles"],
             )
+            yield found if wanted is None else found.filter(pa.array(marked(wanted.value, shingle)))
 
     return shingle_sets(documents, words, choose, "shingle long, set_key long, n_shingles long")
 
 
 @dataclass
 class _Sets:
-    """The sets of all texts: their keys are stored, their contents are read anew where needed.
+    """The sets of all texts: keys and bitmaps are stored, shingles are read anew where needed.
 
     Storing all shingles would take more room than the texts.
     """
 
     documents: DataFrame
     words: int
-    keys: DataFrame  # doc_id, n_shingles, set_key
+    keys: DataFrame  # doc_id, n_shingles, set_key, bits
+
+    def bitmaps(self, wanted: DataFrame) -> DataFrame:
+        """``n_shingles`` and ``bits`` of each set key in ``wanted``."""
+        found = self.keys.join(broadcast_if_small(wanted), "set_key", "left_semi")
+        return found.groupBy("set_key").agg(F.first("n_shingles").alias("n_shingles"), F.first("bits").alias("bits"))
 
-    def contents(self, wanted: DataFrame, column: str) -> DataFrame:
-        """``column`` of each set key in ``wanted``, read from one text that has the set."""
+    def shingles(self, wanted: DataFrame) -> DataFrame:
+        """``shingles`` of each set key in ``wanted``, read from one text that has the set."""
         wanted = broadcast_if_small(wanted)
         holders = self.keys.join(wanted, "set_key", "left_semi").groupBy("set_key").agg(F.min("doc_id").alias("holder"))
         holders = broadcast_if_small(holders.select("holder").distinct())
         texts = self.documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
         texts = texts.join(holders, F.col("doc_id").eqNullSafe(F.col("holder")), "left_semi")
-        found = shingle_sets(texts, self.words).select("set_key", column).join(wanted, "set_key", "left_semi")
-        return found.groupBy("set_key").agg(F.first(column).alias(column))
+        found = shingle_sets(texts, self.words).select("set_key", "shingles").join(wanted, "set_key", "left_semi")
+        return found.groupBy("set_key").agg(F.first("shingles").alias("shingles"))
 
 
-def _tiles(rare: DataFrame) -> DataFrame:
+def _tiles(documents: DataFrame, words: int, percent: int) -> DataFrame:
     """Sets by rare shingle, for shingles that different sets share.
 
     Most rare shingles of near copies stand in exactly the same sets.  Any one of them
     brings these sets together, so of shingles with equal members only the least stays.
     """
+    context = documents.sparkSession.sparkContext
+    counts = context.broadcast(_bucket_counts(documents, words))
     members = [F.count(F.lit(1)).alias("members"), F.min("set_key").alias("x"), F.max("set_key").alias("y"),
                F.sum(F.hash("set_key").cast("long")).alias("p"), F.sum(F.hash("set_key", F.lit(1)).cast("long")).alias("q")]
-    met = rare.groupBy("shingle").agg(*members).where("x < y")
+    met = _rare_shingles(documents, words, percent, counts).groupBy("shingle").agg(*members).where("x < y")
     kept = met.groupBy("members", "x", "y", "p", "q").agg(F.min("shingle").alias("shingle")).select("shingle", "members")
+    kept = stored(kept, "kept-shingles")
+    rare = _rare_shingles(documents, words, percent, counts, context.broadcast(mark(kept.select("shingle"))))
     return rare.join(kept, "shingle").distinct()
 
 
+def _possible(pairs: DataFrame, sets: _Sets, percent: int) -> DataFrame:
+    """Of the pairs (a, b) of set keys, those whose bitmaps leave the threshold possible."""
+
+    def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            size = np.stack([batch[c].to_numpy() for c in ("a_size", "b_size")], axis=1).ravel()
+            bits = list(chain.from_iterable(zip(batch["a_bits"].to_pylist(), batch["b_bits"].to_pylist())))
+            row = np.arange(len(bits))
+            first, _ = _tile_pairs([row // 2, size, row, row >= 0], bits, percent)  # each pair is a tile of its own
+            yield batch.select(["a", "b"]).take(pa.array(first // 2))
+
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
+    bitmaps = stored(sets.bitmaps(wanted), "compared-bitmaps")
+    for key in ("a", "b"):
+        pairs = pairs.join(bitmaps.select(F.col("set_key").alias(key), F.col("n_shingles").alias(f"{key}_size"), F.col("bits").alias(f"{key}_bits")), key)
+    return pairs.select("a", "b", "a_size", "b_size", "a_bits", "b_bits").mapInArrow(bound, "a long, b long")
+
+
 def _similar(pairs: DataFrame, sets: _Sets, percent: int) -> DataFrame:
     """Of the pairs (a, b) of set keys, those that reach the threshold exactly."""
 
@@ -179,7 +209,7 @@ def _similar(pairs: DataFrame, sets: _Sets, percent: int) -> DataFrame:
             yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
-    arrays = stored(sets.contents(wanted, "shingles"), "compared-sets")
+    arrays = stored(sets.shingles(wanted), "compared-sets")
     left = arrays.select(F.col("set_key").alias("a"), F.col("shingles").alias("left"))
     right = arrays.select(F.col("set_key").alias("b"), F.col("shingles").alias("right"))
     return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(intersect, "a long, b long")
@@ -262,7 +292,7 @@ def _unconnected_pairs(shared: DataFrame, labels: DataFrame, sets: _Sets, percen
 
     single = tiles.groupBy("tile").agg(F.count("*").alias("rows"), F.max("home").alias("any")).where("rows > 1 and any")
     tiles = stored(tiles.join(single, "tile", "left_semi"), "mixed-tiles")
-    tiles = tiles.join(sets.contents(tiles.select("set_key").distinct(), "bits"), "set_key").select(*fields)
+    tiles = tiles.join(sets.bitmaps(tiles.select("set_key").distinct()).drop("n_shingles"), "set_key").select(*fields)
     return tiles.repartition("tile").sortWithinPartitions("tile").mapInArrow(compare, "a long, b long").distinct()
 
 
@@ -278,9 +308,9 @@ def jaccard_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
     texts get equal components; rows that share a doc_id are treated as separate
     texts.  Other columns are ignored.  An empty table gives an empty result.
     """
-    keys = stored(shingle_sets(documents, words).select("doc_id", "n_shingles", "set_key"), "set-keys")
+    keys = stored(shingle_sets(documents, words).select("doc_id", "n_shingles", "set_key", "bits"), "set-keys")
     sets = _Sets(documents, words, keys)
-    shared = stored(_tiles(_rare_shingles(documents, words, percent)), "shared-shingles")
+    shared = stored(_tiles(documents, words, percent), "shared-shingles")
 
     band = F.floor(F.log("n_shingles") / np.log(100 / percent)).alias("band")
     central = shared.groupBy("set_key").agg(F.sum("members").alias("met"))
@@ -288,7 +318,7 @@ def jaccard_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
     leaders = banded.groupBy("shingle", "band").agg(F.max_by("a", F.struct("met", "a")).alias("b"))
     pair = F.struct(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).alias("pair")
     first = banded.join(leaders, ["shingle", "band"]).where("a != b").select(pair).select("pair.*").distinct()
-    first = stored(first, "leader-pairs")
+    first = stored(_possible(stored(first, "leader-pairs"), sets, percent), "possible-pairs")
     links = stored(_similar(first, sets, percent), "leader-links")
     labels = stored(components(links, "a", "b"), "leader-groups")
 
@@ -296,7 +326,7 @@ def jaccard_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
     links = stored(links.unionByName(_similar(pairs, sets, percent)), "links")
     labels = components(links, "a", "b").withColumnRenamed("node", "set_key")
 
-    named = keys.join(labels, "set_key", "left")
+    named = keys.drop("bits").join(labels, "set_key", "left")
     named = stored(named.withColumn("component", F.coalesce("component", "set_key")), "grouped-sets")
     least = named.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("least"))
     return named.join(least, "component", "left").select(

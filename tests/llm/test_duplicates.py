@@ -7,7 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from navpanel.llm import passages
+from navpanel.llm import jaccard, passages
 from navpanel.llm.components import components
 from navpanel.llm.jaccard import jaccard_groups, without_near_duplicates
 from navpanel.llm.passages import _BestBetween, best_chains, repeated_passages, without_repeated_passages
@@ -88,6 +88,16 @@ def _stored_rows(module, monkeypatch):
     return rows
 
 
+def test_shingles_are_kept_only_for_sets_that_may_be_similar(spark, monkeypatch):
+    chance = random.Random(5)
+    common = _words(chance, 174, 10**6)
+    rows = _stored_rows(jaccard, monkeypatch)
+    texts = [(i, " ".join(_words(chance, 36, 10**6) + common)) for i in range(6)]
+    found = jaccard_groups(_documents(spark, texts)).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == {i: i for i in range(6)}
+    assert rows["leader-pairs"] > 0 and rows["compared-sets"] == 0
+
+
 def test_seeds_of_one_text_alone_are_not_stored(spark, monkeypatch):
     chance = random.Random(6)
     rows = _stored_rows(passages, monkeypatch)
