@@ -11,6 +11,7 @@ import codecs
 import hashlib
 import json
 import re
+import weakref
 from collections.abc import Iterable, Iterator
 from itertools import chain
 
@@ -66,7 +67,7 @@ class _KnownWords(dict):
 
     def __init__(self, tokenizer: StreamingBpe):
         super().__init__()
-        self.tokenizer = tokenizer
+        self.tokenizer = weakref.proxy(tokenizer)  # no cycle, so a tokenizer goes as soon as its task ends
 
     def __missing__(self, word: str) -> Iterable[int]:
         if len(word) > LONG_WORD:

@@ -1,9 +1,11 @@
 """Token ids, token totals, benchmark windows and shards against plain versions."""
 
+import gc
 import hashlib
 import os
 import random
 import re
+import weakref
 import zlib
 
 import pytest
@@ -40,6 +42,18 @@ def test_ids_and_decoded_text_equal_the_library(spark, tokenizer_file):
         assert tuple(digests[i])[1:] == (len(ids), sha(",".join(map(str, ids))), sha(decoded))
 
 
+def test_a_tokenizer_leaves_memory_with_its_last_user(tokenizer_file):
+    tokenizer = tokens.StreamingBpe(tokens._definition(tokenizer_file))
+    assert list(tokenizer.encode("some text"))
+    left = weakref.ref(tokenizer)
+    gc.disable()
+    try:
+        del tokenizer
+        assert left() is None
+    finally:
+        gc.enable()
+
+
 def test_token_totals_for_any_limit(spark):
     lengths = [0, 3, 3, 8, 100, 100, 250]
     rows = token_counts.length_histogram(spark.createDataFrame([(n,) for n in lengths], "n_tokens long")).orderBy("n_tokens").collect()
