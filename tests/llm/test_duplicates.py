@@ -5,12 +5,14 @@ import re
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from navpanel.llm import jaccard, passages
 from navpanel.llm.components import components
 from navpanel.llm.jaccard import jaccard_groups, without_near_duplicates
 from navpanel.llm.passages import _BestBetween, best_chains, repeated_passages, without_repeated_passages
+from navpanel.llm.shared import BATCH, scratch
 
 SCHEMA = "doc_id long, text string, n_shingles string, source_id string"
 
@@ -105,6 +107,19 @@ def test_seeds_of_one_text_alone_are_not_stored(spark, monkeypatch):
     assert rows["seeds"] == 0
 
 
+def test_workers_get_small_batches_of_long_texts(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], ["size"])
+
+    before = spark.conf.get(BATCH)
+    texts = spark.range(0, 2000, 1, 1).selectExpr("repeat(cast(id % 10 as string), 10000) text")
+    with scratch(spark):
+        found = [r["size"] for r in texts.mapInArrow(sizes, "size long").collect()]
+    assert sum(found) >= 20_000_000 and max(found) < 5_000_000
+    assert spark.conf.get(BATCH) == before
+
+
 def test_components_of_a_path_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(200, 200)]
     found = components(spark.createDataFrame(links, "a long, b long"), "a", "b").collect()
