@@ -35,6 +35,8 @@ LONG_SEED, LONG_NEAR = 16, 24
 GAP_COST = 0.05
 #: A chain ends where the next seed lies further off than this many words.
 LONGEST_GAP = 60
+#: Bytes of text that a worker hashes at a time; its arrays take many times as much.
+SLICE = 1 << 20
 #: Words beyond a chain's ends that are read to align them, and bytes at least.
 MARGIN_WORDS, MARGIN = 60, 400
 
@@ -43,16 +45,19 @@ MARGIN_WORDS, MARGIN = 60, 400
 NO_RUN = np.uint64((1 << 64) - 1)
 
 
+def _over_neighbours(pick: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
+    """The least or greatest (``pick``) of each ``width`` neighbouring values."""
+    size = 1
+    while size < width:
+        step = min(size, width - size)
+        values, size = pick(values[:-step], values[step:]), size + step
+    return values
+
+
 def _least_of_neighbours(runs: np.ndarray, near: int) -> np.ndarray:
     """Which runs are the least of any ``near`` neighbouring ones."""
-    padded = np.concatenate((runs, np.full(near, NO_RUN)))
-    least = runs.copy()
-    for i in range(1, near):
-        np.minimum(least, padded[i : i + len(runs)], out=least)
-    chosen = np.zeros(len(runs) + near, bool)
-    for i in range(near):
-        chosen[i : i + len(runs)] |= padded[i : i + len(runs)] == least
-    return chosen[: len(runs)]
+    least = _over_neighbours(np.minimum, np.concatenate((runs, np.full(near - 1, NO_RUN))), near)
+    return _over_neighbours(np.maximum, np.concatenate((np.zeros(near - 1, np.uint64), least)), near) == runs
 
 
 def _seeds(documents: DataFrame, shared: Broadcast | None = None) -> DataFrame:
@@ -63,7 +68,7 @@ def _seeds(documents: DataFrame, shared: Broadcast | None = None) -> DataFrame:
     """
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chain.from_iterable(map(slices, batches)):
+        for batch in chain.from_iterable(slices(b, size=SLICE) for b in batches):
             data, offsets = text_bytes(batch["text"])
             starts, ends, (words,), firsts = scan(data, offsets, ALPHANUMERIC)
             text = np.repeat(np.arange(len(batch)), np.diff(firsts))
@@ -86,45 +91,73 @@ def _seeds(documents: DataFrame, shared: Broadcast | None = None) -> DataFrame:
     return texts.mapInArrow(choose, "seed long, doc_id long" + ("" if shared is None else ", word int, start int, end int, long boolean"))
 
 
-def _whole_runs(documents: DataFrame, seeds: Broadcast, found: DataFrame, words: int) -> DataFrame:
+def _inside(spans: pa.ListArray, base: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text of each span in a column of span lists, and its two ends counted from ``base`` of that text on."""
+    of = np.repeat(np.arange(len(spans)), spans.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
+    low, high = (part.to_numpy(zero_copy_only=False).astype(np.int64) for part in spans.flatten().flatten())
+    return of, low + base[of], high + base[of]
+
+
+def _whole_runs(documents: DataFrame, seeds: Broadcast, stretches: DataFrame, found: DataFrame, words: int) -> DataFrame:
     """Stretches whose runs of ``words`` words all stand in one earlier text, outside ``found``.
 
-    Each run leads to the first text that has all of it.  A run can only be shared if the
-    least seed of every NEAR neighbours in it is, which rules out most places unread.
+    Each run leads to the first text that has all of it.  A run can only stand in an earlier
+    text if the least seed of every NEAR neighbours in it does: such seeds lie in one of the
+    ``stretches``, so only these are read, and most texts not at all.
     """
-    context = documents.sparkSession.sparkContext
+    context, windows = documents.sparkSession.sparkContext, words - SEED - NEAR + 2
+    texts = documents.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
 
-    def runs_of(wanted: Broadcast | None):
+    def runs_of(batch: pa.RecordBatch, wanted: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+        """Hashes of all runs and which of them several texts may share; texts, starts and ends of the words."""
+        data, offsets = text_bytes(batch["text"])
+        starts, ends, (hashes,), firsts = scan(data, offsets, ALPHANUMERIC)
+        runs, text = sequence_hashes(hashes, words), np.repeat(np.arange(len(batch)), np.diff(firsts))
+        open_ = text[: len(runs)] == text[len(text) - len(runs) :]
+        if wanted is not None:
+            open_ &= marked(wanted, runs)
+        if windows > 0 and open_.any():
+            least = _over_neighbours(np.minimum, sequence_hashes(hashes, SEED), NEAR)
+            missing = np.concatenate(([0], np.cumsum(~marked(seeds.value, least))))
+            open_ &= missing[windows:][: len(runs)] == missing[: len(runs)]
+        return runs, open_, text, starts, ends, offsets, firsts
+
+    def outside(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chain.from_iterable(slices(b, size=SLICE) for b in batches):
+            runs, open_, text, starts, ends, offsets, firsts = runs_of(batch)
+            if windows > 0:
+                of, first, last = _inside(batch["stretches"], firsts[:-1])
+                first, last = np.maximum(first - NEAR + 1, firsts[of]), np.minimum(last + SEED + NEAR - 1, firsts[of + 1]) - words + 1
+                first, last = first[first < last], last[first < last]
+                change = np.bincount(first, minlength=len(runs) + 1) - np.bincount(last, minlength=len(runs) + 1)
+                open_ &= np.cumsum(change)[: len(runs)] > 0
+            place = np.flatnonzero(open_)
+            of, start, end = _inside(batch["found"], offsets[:-1])
+            end = np.minimum(end, offsets[of + 1])  # it may lie in a longer text of the same doc_id
+            order = np.argsort(start, kind="stable")
+            reach = np.concatenate(([0], np.maximum.accumulate(end[order])))
+            place = place[ends[place + words - 1] > reach[np.searchsorted(start[order], starts[place], side="right")]]
+            of = text[place]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(runs[place].view(np.int64)), batch["doc_id"].take(pa.array(of)), pa.array((place - firsts[of]).astype(np.int32)),
+                 pa.array(starts[place] - offsets[of]), pa.array(ends[place + words - 1] - offsets[of])],
+                ["run", "doc_id", "word", "start", "end"])
+
+    def holders_of(wanted: Broadcast) -> DataFrame:
         def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in chain.from_iterable(map(slices, batches)):
-                data, offsets = text_bytes(batch["text"])
-                starts, ends, (hashes,), firsts = scan(data, offsets, ALPHANUMERIC)
-                runs, short = sequence_hashes(hashes, words), sequence_hashes(hashes, SEED)
-                text = np.repeat(np.arange(len(batch)), np.diff(firsts))
-                open_ = text[: len(runs)] == text[len(text) - len(runs) :]
-                windows = words - SEED - NEAR + 2
-                if len(runs) and windows > 0:
-                    least = np.lib.stride_tricks.sliding_window_view(short, NEAR).min(axis=1)
-                    missing = np.concatenate(([0], np.cumsum(~marked(seeds.value, least))))
-                    open_ &= missing[windows:][: len(runs)] == missing[: len(runs)]
-                if wanted is not None:
-                    open_ &= marked(wanted.value, runs)
+            for batch in chain.from_iterable(slices(b, size=SLICE) for b in batches):
+                runs, open_, text, *_ = runs_of(batch, wanted.value)
                 place = np.flatnonzero(open_)
-                of = text[place]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(runs[place].view(np.int64)), batch["doc_id"].take(pa.array(of)), pa.array((place - firsts[of]).astype(np.int32)),
-                     pa.array(starts[place] - offsets[of]), pa.array(ends[place + words - 1] - offsets[of])],
-                    ["run", "doc_id", "word", "start", "end"])
+                yield pa.RecordBatch.from_arrays([pa.array(runs[place].view(np.int64)), batch["doc_id"].take(pa.array(text[place]))], ["run", "doc_id"])
 
-        texts = documents.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-        return texts.mapInArrow(choose, "run long, doc_id long, word int, start long, end long")
+        return texts.mapInArrow(choose, "run long, doc_id long")
 
-    covered = found.select(F.lit(None).cast("long").alias("run"), "doc_id", F.lit(None).cast("int").alias("word"), "start", "end")
-    before = Window.partitionBy("doc_id").orderBy("start", F.col("run").isNotNull())
-    reach = F.coalesce(F.max(F.when(F.col("run").isNull(), F.col("end"))).over(before), F.lit(0))
-    missed = runs_of(None).union(covered).withColumn("reach", reach).where("run is not null and end > reach").drop("reach")
+    spans = stretches.groupBy("doc_id").agg(F.collect_list(F.struct("first_word", "last_word")).alias("stretches"))
+    covered = found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("found"))
+    some = texts.join(broadcast_if_small(stretches.select("doc_id").distinct()), "doc_id", "left_semi") if windows > 0 else texts
+    missed = some.join(spans, "doc_id", "left").join(covered, "doc_id", "left").mapInArrow(outside, "run long, doc_id long, word int, start long, end long")
     missed = stored(missed, "runs-outside-chains")
-    holders = runs_of(context.broadcast(mark(missed.select("run")))).groupBy("run").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last"))
+    holders = holders_of(context.broadcast(mark(missed.select("run")))).groupBy("run").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last"))
     holders = stored(holders.where("source_id < last").drop("last"), "first-holders")  # a plain table, so that a common run's join can be split
     shared = missed.join(holders, "run").where("source_id < doc_id")
     order = Window.partitionBy("doc_id", "source_id").orderBy("word")
@@ -225,9 +258,30 @@ def best_chains(here: np.ndarray, there: np.ndarray, least: float) -> list[list[
 
 
 def _chained(matches: DataFrame, least_words: int) -> DataFrame:
-    """Chains of the matches between each text and each text that had the seeds first."""
+    """Chains of the matches between each text and each text that had the seeds first.
+
+    Rows without a ``source_id`` are stretches of a text, from ``first_word`` to the seed at
+    ``last_word``, whose seeds all stand in earlier texts, whichever these are.
+    """
     names = ["doc_id", "source_id", "word", "source_word", "start", "end", "source_start", "source_end", "long"]
 
+    schema = pa.schema([("doc_id", pa.int64()), ("source_id", pa.int64()), *((c, pa.int32()) for c in (
+        "start", "end", "source_start", "source_end", "margin", "first_word", "last_word"))])
+
+    def rows(**columns: np.ndarray) -> pa.RecordBatch:
+        n = len(columns["doc_id"])
+        return pa.RecordBatch.from_arrays([pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(n, f.type) for f in schema], schema=schema)
+
+    def stretches(table: pa.Table) -> pa.RecordBatch:
+        doc, word, long = (table[c].to_numpy(zero_copy_only=False) for c in ("doc_id", "word", "long"))
+        doc, word = doc[~long], word[~long]
+        order = np.lexsort((word, doc))
+        doc, word = doc[order], word[order]
+        edges = np.flatnonzero(np.concatenate(([True], (doc[1:] != doc[:-1]) | (word[1:] - word[:-1] > NEAR), [True]))) if len(doc) else np.zeros(1, int)
+        first, last = edges[:-1], edges[1:] - 1
+        enough = word[last] - word[first] + SEED >= least_words
+        return rows(doc_id=doc[first][enough], first_word=word[first][enough], last_word=word[last][enough])
+
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def chains(table: pa.Table) -> pa.RecordBatch:
             columns = {name: table[name].to_numpy(zero_copy_only=False) for name in names}
@@ -247,9 +301,10 @@ def _chained(matches: DataFrame, least_words: int) -> DataFrame:
                         ends.append((i, j, word[j] - word[i] + SEED))
                         kept.append((word[i], word[j]))
             first, last, n_words = np.array(ends, np.int64).reshape(-1, 3).T
-            picked = [doc[first], source[first], columns["start"][first], columns["end"][last], columns["source_start"][first], columns["source_end"][last],
-                      np.maximum((columns["end"][last] - columns["start"][first]) // n_words * MARGIN_WORDS, MARGIN).astype(np.int32)]
-            return pa.RecordBatch.from_arrays([pa.array(p) for p in picked], ["doc_id", "source_id", "start", "end", "source_start", "source_end", "margin"])
+            return rows(
+                doc_id=doc[first], source_id=source[first], start=columns["start"][first], end=columns["end"][last],
+                source_start=columns["source_start"][first], source_end=columns["source_end"][last],
+                margin=np.maximum((columns["end"][last] - columns["start"][first]) // n_words * MARGIN_WORDS, MARGIN).astype(np.int32))
 
         rest = None
         for batch in batches:
@@ -259,12 +314,12 @@ def _chained(matches: DataFrame, least_words: int) -> DataFrame:
             full = int(np.argmax(doc == doc[-1])) if len(doc) else 0
             rest = table.slice(full)
             if full:
-                yield chains(table.slice(0, full))
+                yield from (chains(table.slice(0, full)), stretches(table.slice(0, full)))
         if rest is not None and len(rest):
-            yield chains(rest)
+            yield from (chains(rest), stretches(rest))
 
     ordered = matches.select(*names).repartition("doc_id").sortWithinPartitions("doc_id", "source_id", "word")
-    return ordered.mapInArrow(link, "doc_id long, source_id long, start int, end int, source_start int, source_end int, margin int")
+    return ordered.mapInArrow(link, "doc_id long, source_id long, start int, end int, source_start int, source_end int, margin int, first_word int, last_word int")
 
 
 def _words(text: bytes) -> tuple[np.ndarray, np.ndarray, list[int]]:
@@ -355,9 +410,10 @@ def repeated_passages(documents: DataFrame, words: int = 50) -> DataFrame:
         matches = seeds.join(first, "seed").where("doc_id > first.doc_id").select(
             "doc_id", "word", "start", "end", "long", F.col("first.doc_id").alias("source_id"), F.col("first.word").alias("source_word"),
             F.col("first.start").alias("source_start"), F.col("first.end").alias("source_end"))
-        chains = stored(_chained(matches, words - 2 * NEAR), "chains", keep=True)
-    found = stored(_aligned(chains, documents, words).distinct(), "passages")
-    return found.unionByName(_whole_runs(documents, shared, found, words))
+        linked = stored(_chained(matches, words - 2 * NEAR), "chains", keep=True)
+    stretches = linked.where("source_id is null").select("doc_id", "first_word", "last_word")
+    found = stored(_aligned(linked.where("source_id is not null").drop("first_word", "last_word"), documents, words).distinct(), "passages")
+    return found.unionByName(_whole_runs(documents, shared, stretches, found, words))
 
 
 def without_repeated_passages(documents: DataFrame, words: int = 50) -> DataFrame:

@@ -127,12 +127,13 @@ def scan(data: np.ndarray, offsets: np.ndarray, codes: np.ndarray, spans: tuple[
 
 def sequence_hashes(words: np.ndarray, length: int) -> np.ndarray:
     """Hash of the ``length`` words from each word on; the last ``length - 1`` have none."""
-    n = len(words) - length + 1
-    if n <= 0:
+    if len(words) < length:
         return np.zeros(0, np.uint64)
-    sums = np.zeros(n, np.uint64)
-    for i in range(length):
-        sums = sums * np.uint64(_BASE) + words[i : i + n]
+    sums, size = words, 1
+    for bit in f"{length:b}"[1:]:  # sums of twice as many words come from two neighbouring ones
+        sums, size = sums[:-size] * np.uint64(pow(_BASE, size, 1 << 64)) + sums[size:], 2 * size
+        if bit == "1":
+            sums, size = sums[:-1] * np.uint64(_BASE) + words[size:], size + 1
     return mix(sums + np.uint64(length))
 
 

@@ -107,6 +107,15 @@ def test_seeds_of_one_text_alone_are_not_stored(spark, monkeypatch):
     assert rows["seeds"] == 0
 
 
+def test_first_texts_of_a_passage_are_not_looked_up_again(spark, monkeypatch):
+    chance = random.Random(7)
+    passage = _words(chance, 300, 10**9)
+    rows = _stored_rows(passages, monkeypatch)
+    texts = [(i, " ".join(_words(chance, 60, 10**9) + passage + _words(chance, 60, 10**9))) for i in (1, 2)]
+    assert [(r["doc_id"], r["n_words"]) for r in repeated_passages(_documents(spark, texts)).collect()] == [(2, 300)]
+    assert rows["runs-outside-chains"] < 2 * passages.NEAR  # at most those that reach over the passage's ends
+
+
 def test_workers_get_small_batches_of_long_texts(spark):
     def sizes(batches):
         for batch in batches:
