@@ -12,7 +12,8 @@ import hashlib
 import json
 import re
 import weakref
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from itertools import chain
 
 import pyarrow as pa
@@ -27,10 +28,16 @@ _SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S
 #: The same rule for texts of ASCII and Latin letters, for the faster standard module.
 _SPLIT_LATIN = r"'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+"
 _LATIN = re.compile("[\t\n\r -~¡-©«-±´¶-¸»¿-ɏ‐-‧€]*")
-#: Words whose tokens are remembered, at most.
-REMEMBERED = 400_000
+#: Words, and pairs of tokens, that are remembered at once: up to so many new and so many older ones.
+REMEMBERED = 1 << 15
+#: The same where results are small, which leaves memory for more words and saves time.
+REMEMBERED_FOR_DIGESTS = 400_000
+#: Bytes of words up to which merging step by step is the fastest way.
+SHORT_WORD = 48
 #: Longer runs of one kind of character are encoded by stretches.
 LONG_WORD = 256
+#: Bytes of text whose results a task holds at a time; a longer text comes alone.
+SLICE = 1 << 19
 
 
 def byte_characters() -> dict[str, int]:
@@ -62,25 +69,45 @@ def sufficient_lookahead(merges: list[tuple[bytes, bytes]]) -> int:
     return max([0, *reach.values(), *settled.values()])
 
 
-class _KnownWords(dict):
-    """Ids of words met before; others are encoded when asked for, and long ones not kept."""
+class _Recent(dict):
+    """Results of ``find`` that were asked for of late.
 
-    def __init__(self, tokenizer: StreamingBpe):
+    Once full, all become the older ones, of which only those asked for again are kept
+    the next time.  So frequent keys stay while the many rare ones of a corpus pass.
+    """
+
+    def __init__(self, find: Callable, size: int):
         super().__init__()
-        self.tokenizer = weakref.proxy(tokenizer)  # no cycle, so a tokenizer goes as soon as its task ends
+        self.find, self.size, self.older = find, size, {}
+
+    def __missing__(self, key):
+        found = self.older.get(key)
+        if found is None:
+            found = self.find(key)
+        if len(self) >= self.size:
+            self.older = dict(self)
+            self.clear()
+        self[key] = found
+        return found
+
+
+class _KnownWords(_Recent):
+    """Ids of words met of late; long words are encoded when asked for and not kept."""
+
+    def __init__(self, find: Callable, find_long: Callable, size: int):
+        super().__init__(find, size)
+        self.find_long = find_long
 
     def __missing__(self, word: str) -> Iterable[int]:
         if len(word) > LONG_WORD:
-            return chain.from_iterable(self.tokenizer._long_word(word))
-        ids = self.tokenizer.ids
-        found = self[word] = tuple([ids[token] for token in self.tokenizer._tokens(word.encode())])
-        return found
+            return chain.from_iterable(self.find_long(word))
+        return super().__missing__(word)
 
 
 class StreamingBpe:
     """A byte-level BPE vocabulary read from a tokenizer's JSON file."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, remembered: int = REMEMBERED):
         model = json.loads(definition)
         to_byte = byte_characters()
         raw = lambda token: bytes(to_byte[c] for c in token)
@@ -96,18 +123,22 @@ class StreamingBpe:
         self.lookahead = sufficient_lookahead(merges)
         self.splits = regex.compile(_SPLIT), re.compile(_SPLIT_LATIN)
         self.stops = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
-        self.together: dict[tuple[bytes, bytes], bool] = {}
-        self.known = _KnownWords(self)
+        this = weakref.proxy(self)  # no cycle, so a tokenizer goes as soon as its task ends
+        self.together = _Recent(partial(StreamingBpe._stand_together, this), remembered)
+        self.known = _KnownWords(partial(StreamingBpe._word, this), partial(StreamingBpe._long_word, this), remembered)
 
     def _merged(self, word: bytes) -> list[bytes]:
-        """Apply the merges in order of rank: the definition of the encoding."""
-        parts = [word[i : i + 1] for i in range(len(word))]
-        while len(parts) > 1:
-            ranked = [(self.ranks.get(pair, 1 << 30), i) for i, pair in enumerate(zip(parts, parts[1:]))]
-            rank, i = min(ranked)
-            if rank == 1 << 30:
-                break
+        """Apply the merges in order of rank, of equal ones the left one first: the definition of the encoding."""
+        parts, rank_of, never = [word[i : i + 1] for i in range(len(word))], self.ranks.get, len(self.ranks)
+        ranked = [rank_of(pair, never) for pair in zip(parts, parts[1:])]
+        while ranked and (rank := min(ranked)) < never:
+            i = ranked.index(rank)
             parts[i : i + 2] = [parts[i] + parts[i + 1]]
+            del ranked[i]
+            if i < len(ranked):
+                ranked[i] = rank_of((parts[i], parts[i + 1]), never)
+            if i:
+                ranked[i - 1] = rank_of((parts[i - 1], parts[i]), never)
         return parts
 
     def _stand_together(self, pair: tuple[bytes, bytes]) -> bool:
@@ -117,8 +148,6 @@ class StreamingBpe:
         edge that comes before it would have taken its parts.  Of equal merges the left
         one comes first.
         """
-        if len(self.together) >= REMEMBERED:
-            self.together.clear()
         (left, right), ranks, made = pair, self.ranks, self.made
         before, apart = len(ranks) + 1, True
         while apart:
@@ -130,7 +159,6 @@ class StreamingBpe:
                 before, left = left_rank, made[left][2]
             else:
                 before, right = right_rank + 1, made[right][1]
-        self.together[pair] = apart
         return apart
 
     def _tokens(self, word: bytes) -> list[bytes]:
@@ -138,7 +166,7 @@ class StreamingBpe:
 
         Longest tokens are tried first; places from which no way led on are kept.
         """
-        ids, together, end, longest = self.ids, self.together.get, len(word), self.longest
+        ids, together, end, longest = self.ids, self.together.__getitem__, len(word), self.longest
         if word in ids and self._merged(word) == [word]:
             return [word]
         found: list[bytes] = []
@@ -147,10 +175,7 @@ class StreamingBpe:
             while stop > at:
                 token = word[at:stop]
                 if token in ids and (not dead or (at, stop) not in dead):
-                    if not at:
-                        break
-                    apart = together((last, token))
-                    if apart or apart is None and self._stand_together((last, token)):
+                    if not at or together((last, token)):
                         break
                 stop -= 1
             if stop > at:
@@ -164,6 +189,11 @@ class StreamingBpe:
                 last = found[-1] if found else b""
         return found
 
+    def _word(self, word: str) -> tuple[int, ...]:
+        """Ids of a word; merging takes the square of its length, so only short ones are merged step by step."""
+        raw, ids = word.encode(), self.ids
+        return tuple([ids[token] for token in (self._merged(raw) if len(raw) <= SHORT_WORD else self._tokens(raw))])
+
     def _long_word(self, word: str) -> Iterator[tuple[int, ...]]:
         """Ids of a word of any length; only tokens that nothing can change are passed on."""
         held, at, step = b"", 0, LONG_WORD + self.lookahead
@@ -201,8 +231,6 @@ class StreamingBpe:
             yield self._encode_words(words)
 
     def _encode_words(self, words: list[str]) -> list[int]:
-        if len(self.known) >= REMEMBERED:
-            self.known.clear()
         return list(chain.from_iterable(map(self.known.__getitem__, words)))
 
     def decode(self, ids: Iterator[list[int]]) -> Iterator[str]:
@@ -218,14 +246,15 @@ def _definition(path: str) -> str:
         return file.read()
 
 
-def _over_texts(documents: DataFrame, tokenizer_file: str, use, schema: str) -> DataFrame:
+def _over_texts(documents: DataFrame, tokenizer_file: str, use, schema: str, remembered: int = REMEMBERED) -> DataFrame:
     """Apply ``use(tokenizer, text)`` to each text, with one tokenizer per task."""
     definition = documents.sparkSession.sparkContext.broadcast(_definition(tokenizer_file))
     names = [c.split()[0] for c in schema.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = StreamingBpe(definition.value)
-        for batch in chain.from_iterable(map(slices, batches)):
+        pa.default_memory_pool().release_unused()  # a worker that ran other tasks still holds their arrays' memory
+        tokenizer = StreamingBpe(definition.value, remembered)
+        for batch in chain.from_iterable(slices(b, size=SLICE) for b in batches):
             rows = [use(tokenizer, text.as_py() or "") for text in batch["text"]]
             columns = [pa.array(list(c)) for c in zip(*rows)] if rows else []
             if columns:
@@ -271,4 +300,4 @@ def encoding_digests(documents: DataFrame, tokenizer_file: str) -> DataFrame:
             decoded.update(part.encode())
         return total, ids.hexdigest(), decoded.hexdigest()
 
-    return _over_texts(documents, tokenizer_file, use, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    return _over_texts(documents, tokenizer_file, use, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string", REMEMBERED_FOR_DIGESTS)

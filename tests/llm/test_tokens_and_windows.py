@@ -5,6 +5,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 import weakref
 import zlib
 
@@ -54,6 +55,25 @@ def test_a_tokenizer_leaves_memory_with_its_last_user(tokenizer_file):
         gc.enable()
 
 
+def test_memory_stays_bounded_over_many_different_words(tokenizer_file):
+    tokenizer = tokens.StreamingBpe(tokens._definition(tokenizer_file))
+    letters = random.Random(5)
+    text = " ".join("".join(letters.choices("abcdefghijklmnopqrstuvwxyz", k=9)) for _ in range(150_000))  # made up for the test
+    tracemalloc.start()
+    try:
+        assert b"".join(tokenizer.bytes[i] for ids in tokenizer.encode(text) for i in ids) == text.encode()
+        assert tracemalloc.get_traced_memory()[0] < 24e6
+    finally:
+        tracemalloc.stop()
+
+
+def test_short_and_long_words_are_cut_alike(tokenizer_file):
+    tokenizer, letters = tokens.StreamingBpe(tokens._definition(tokenizer_file)), random.Random(6)
+    for _ in range(2000):
+        word = "".join(letters.choices("aeinorst éß中1", k=letters.randint(1, 40))).encode()  # made up for the test
+        assert tokenizer._merged(word) == tokenizer._tokens(word)
+
+
 def test_token_totals_for_any_limit(spark):
     lengths = [0, 3, 3, 8, 100, 100, 250]
     rows = token_counts.length_histogram(spark.createDataFrame([(n,) for n in lengths], "n_tokens long")).orderBy("n_tokens").collect()
