incremental_refresh: select a load's index lines once

Symptom: each run of incremental_refresh scanned the filing index six times, and its cost grew with the index, although few lines are watched.
Evidence: 2,628,442 rows read for 682 panel rows, 2.3 million of them from twelve scans of the filing index.
Fix: a holdings load writes its selected index lines to the staging folder and takes candidates, missing texts and outcomes from there.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1475 -> 1193 s, shuffle 0.41 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 3.52 -> 1.45 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 105 -> 105 MB; at 6 GB of input CPU 5313 -> 4233 s, shuffle 2.36 -> 2.24 GB, spill 0.00 -> 0.00 GB, read 21.41 -> 8.70 GB, longest task 50 -> 52 s, peak JVM execution memory of a task 168 -> 336 MB; with hot keys, at 1 GB of input CPU 1480 -> 1057 s, shuffle 0.40 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 3.49 -> 1.44 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 105 -> 105 MB.

@@ -24,7 +24,7 @@ from navpanel.constants import (
 )
 from navpanel.functions.dates import archive_date, index_file_quarter
 from navpanel.operators import calendar, history, prospectus, upsert
-from navpanel.operators.holdings import holdings_candidates, split_candidates
+from navpanel.operators.holdings import extract_holdings, holdings_candidates, split_candidates
 from navpanel.operators.selection import archive_incremental, index_incremental, series_filter
 from navpanel.plans.panel_plan import PanelPlan, build_panel
 from navpanel.plans.warehouse import Warehouse
@@ -131,8 +131,9 @@ def holdings_load(inputs: FundInputs, wh: Warehouse, load_id: int | None = None,
     if not full_refresh:
         index = index.where(F.col("source_file").isin(_names(index_incremental(index, mark), "source_file")))
     plan = PanelPlan(inputs.replace(filing_index=index), start_year=start_year, **options)
-    return load_candidates(wh, load_id, plan.holdings_extract.candidates, plan.selected,
-                            missing_filings(plan.selected, inputs.filings), start_year)
+    lines = wh.stage("selected_lines", plan.selected, load_id)  # few of the index, and used several times
+    extract = extract_holdings(lines, inputs.filings, inputs.watch_series, plan.all_series, plan.text_partitions)
+    return load_candidates(wh, load_id, extract.candidates, lines, missing_filings(lines, inputs.filings), start_year)
 
 
 def rejects_retry(wh: Warehouse, late_filings: DataFrame, watch_series: DataFrame,

@@ -17,6 +17,16 @@ def same(a, b):
     return rows_of(pa, cols) == rows_of(pb, cols)
 
 
+def counting(table, read):
+    """``table``, adding to ``read`` every row that a scan of it gives."""
+    def rows(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    return table.mapInArrow(rows, table.schema)
+
+
 @pytest.fixture(scope="module")
 def inputs(spark, data_root):
     return FundInputs.from_folder(spark, os.path.join(data_root, "sf0.001"))
@@ -90,6 +100,13 @@ def test_split_runs_equal_one_run(spark, inputs, tmp_path):
         assert same(wh.table("entities"), PanelPlan(inputs).entities)
 
 
+def test_a_first_run_reads_its_inputs_to_choose_files_and_once_more(spark, inputs, tmp_path):
+    read = {name: spark.sparkContext.accumulator(0) for name in ("filing_index",)}
+    counted = inputs.replace(**{name: counting(getattr(inputs, name), n) for name, n in read.items()})
+    jobs.full_run(counted, jobs.warehouse_for(inputs, str(tmp_path / "wh")))
+    assert all(0 < n.value <= 2 * getattr(inputs, name).count() for name, n in read.items())
+
+
 def test_panel_csv_round_trip(spark, tmp_path):
     # A made-up panel row whose company holds a comma, a quote and a line break.
     row = ("N-Q", None, 7, 'Acme, "Growth"\nTrust', "S1", dt.date(2021, 3, 31), 1234.5, 4.0e-4, 4.0e-4,
