holdings_stream_load: read each batch of index files once

Symptom: every micro-batch of holdings_stream_load read its landed index files up to five times, with all their columns.
Evidence: 1,294,052 rows read when the run was stopped for 1500 MB of driver memory, before its end; each use of a batch in foreachBatch reads its files anew.
Fix: the stream itself selects the watched lines, so only the needed columns are read, and the batch's few lines are staged once for all later steps.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1498 -> 1304 s, shuffle 1.89 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 9.46 -> 4.85 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 105 -> 105 MB; at 6 GB of input CPU 7200 -> 7056 s, shuffle 14.32 -> 14.22 GB, spill 0.00 -> 0.00 GB, read 82.50 -> 53.02 GB, longest task 35 -> 37 s, peak JVM execution memory of a task 106 -> 168 MB; with hot keys, at 1 GB of input CPU 1431 -> 1225 s, shuffle 1.84 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 9.45 -> 4.83 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 105 -> 105 MB.

@@ -43,12 +43,11 @@ def _batch_load_id(wh: Warehouse, stream: str, batch_id: int) -> int:
 
 def _holdings_merge(inputs: FundInputs, wh: Warehouse, options: dict):
     def merge(batch: DataFrame, batch_id: int) -> None:
-        lines = selected_lines(index_scan(batch), inputs.watch_ciks,
-                               all_companies=options.get("all_companies", False))
+        load_id = _batch_load_id(wh, "holdings", batch_id)
+        lines = wh.stage("selected_lines", batch, load_id)  # each use of a batch reads its files anew
         candidates = holdings_candidates(lines, inputs.filings, inputs.watch_series,
                                          options.get("all_series", False), options.get("text_partitions"))
-        load_candidates(wh, _batch_load_id(wh, "holdings", batch_id), candidates, lines,
-                        missing_filings(lines, inputs.filings))
+        load_candidates(wh, load_id, candidates, lines, missing_filings(lines, inputs.filings))
 
     return merge
 
@@ -64,7 +63,8 @@ def holdings_stream_load(inputs: FundInputs, landing: str, wh: Warehouse, checkp
     reader = spark.readStream.schema(inputs.filing_index.schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    lines = reader.parquet(landing)
+    lines = selected_lines(index_scan(reader.parquet(landing)), inputs.watch_ciks,
+                           all_companies=options.get("all_companies", False))
     query = (
         lines.writeStream.foreachBatch(_holdings_merge(inputs, wh, options))
         .option("checkpointLocation", checkpoint)

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from navpanel.operators.holdings_audit import load_reconciliation
 from navpanel.plans import jobs
 from navpanel.plans.panel_plan import PanelPlan
+from navpanel.sources.index import index_scan
 from navpanel.sources.tables import FundInputs
 from navpanel.streaming import loads
-from tests.test_loads import same
+from tests.test_loads import counting, same
 
 
 @pytest.fixture(scope="module")
@@ -53,3 +54,11 @@ def test_a_retry_between_two_runs_of_a_stream(spark, inputs, tmp_path):
     jobs.rejects_retry(wh, inputs.filings.where(late), inputs.watch_series)
     inputs.filing_index.where(~half).write.mode("append").parquet(landing)
     assert same(loads.holdings_stream_load(inputs, landing, wh, progress), PanelPlan(inputs).holdings)
+
+
+def test_a_stream_reads_landed_index_lines_once(spark, inputs, tmp_path, monkeypatch):
+    landing, read = str(tmp_path / "lines"), spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(loads, "index_scan", lambda lines: counting(index_scan(lines), read))
+    inputs.filing_index.write.parquet(landing)
+    loads.holdings_stream_load(inputs, landing, jobs.warehouse_for(inputs, str(tmp_path / "wh")), str(tmp_path / "progress"))
+    assert read.value == inputs.filing_index.count()
