incremental_refresh: pivot the archives once in a first load

Symptom: the first run of incremental_refresh joined and pivoted the prospectus facts twice, once for the new archives and once for all.
Evidence: 1,096,488 rows read; the facts were scanned three times in the first run and twice in the second.
Fix: a first load pivots all archives once and takes the new archives' rows from that pivot.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1475 -> 1193 s, shuffle 0.41 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 3.52 -> 1.45 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 105 -> 105 MB; at 6 GB of input CPU 5313 -> 4233 s, shuffle 2.36 -> 2.24 GB, spill 0.00 -> 0.00 GB, read 21.41 -> 8.70 GB, longest task 50 -> 52 s, peak JVM execution memory of a task 168 -> 336 MB; with hot keys, at 1 GB of input CPU 1480 -> 1057 s, shuffle 0.40 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 3.49 -> 1.44 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 105 -> 105 MB.

@@ -178,26 +178,28 @@ def prospectus_load(inputs: FundInputs, wh: Warehouse, load_id: int | None = Non
     prospectus log; all go to an entities log.  The entities table is the latest row
     per class of that log for the funds watched now, so it also names the classes of a
     fund that joined the watchlist after its last archive was read.  Only the first
-    load into a warehouse without an entities log pivots every archive for it.
+    load into a warehouse without an entities log pivots every archive for it, and takes
+    the new archives' rows from that pivot.
     """
     load_id = load_id or wh.next_load_id()
     if mark is None:
         mark = marks(wh, start_year).prospectus
     subs, nums = inputs.submissions, inputs.num_facts
-    if not full_refresh:
-        names = _names(archive_incremental(subs, nums, mark), "archive")
+    every_archive = full_refresh or not wh.committed("log", "entities")
+    since_mark = archive_incremental(subs, nums, mark, full_refresh)
+    if not every_archive:
+        names = _names(since_mark, "archive")
         subs, nums = subs.where(F.col("archive").isin(names)), nums.where(F.col("archive").isin(names))
     every_fund = options | {"all_series": True}
     all_series = options.get("all_series", False)
-    new = PanelPlan(inputs.replace(submissions=subs, num_facts=nums), start_year=start_year, **every_fund)
-    pivot = wh.stage("prospectus_pivot", new.pivot, load_id)
-    if full_refresh or not wh.committed("log", "entities"):
-        entity_rows = PanelPlan(inputs, start_year=start_year, **every_fund).entity_rows
-    else:
-        entity_rows = prospectus.entity_rows(pivot)
-    watched = series_filter(pivot, inputs.watch_series, all_series, column="series")
+    plan = PanelPlan(inputs.replace(submissions=subs, num_facts=nums), start_year=start_year, **every_fund)
+    pivot = wh.stage("prospectus_pivot", plan.pivot, load_id)
+    new = pivot
+    if every_archive and not full_refresh:
+        new = pivot.join(since_mark.select("source_quarter"), "source_quarter", "left_semi")
+    watched = series_filter(new, inputs.watch_series, all_series, column="series")
     wh.append("prospectus", prospectus.prospectus_rows(watched).select(*PROSPECTUS_COLUMNS, "series_id"), load_id)
-    wh.append("entities", entity_rows, load_id)
+    wh.append("entities", prospectus.entity_rows(pivot), load_id)
     wh.commit("log", ["prospectus", "entities"], load_id)
     table = wh.prospectus_current().select(*PROSPECTUS_COLUMNS)
     wh.publish("prospectus", table, load_id)

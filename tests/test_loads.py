@@ -101,7 +101,7 @@ def test_split_runs_equal_one_run(spark, inputs, tmp_path):
 
 
 def test_a_first_run_reads_its_inputs_to_choose_files_and_once_more(spark, inputs, tmp_path):
-    read = {name: spark.sparkContext.accumulator(0) for name in ("filing_index",)}
+    read = {name: spark.sparkContext.accumulator(0) for name in ("filing_index", "num_facts")}
     counted = inputs.replace(**{name: counting(getattr(inputs, name), n) for name, n in read.items()})
     jobs.full_run(counted, jobs.warehouse_for(inputs, str(tmp_path / "wh")))
     assert all(0 < n.value <= 2 * getattr(inputs, name).count() for name, n in read.items())
